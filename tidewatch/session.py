@@ -1,13 +1,15 @@
 """Session settings and the shared work folder.
 
 Jobs that must cut lineage or persist intermediate tables write under the
-folder the cluster names in ``spark.checkpoint.dir``. The library never picks
-a machine-local folder on its own: callers (a cluster config, or a test) set
-that setting, and :func:`work_root` refuses to run without it.
+folder the cluster names in ``spark.checkpoint.dir``. On a cluster the library
+never picks a machine-local folder: without that setting :func:`work_root`
+refuses to run. A single-machine ``local`` session may fall back to a fresh
+temporary folder, since there the driver's disk is all the cluster has.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,10 +46,18 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; also registers it with the context."""
+    """The shared checkpoint folder; also registers it with the context.
+
+    On a cluster the folder must be named in ``spark.checkpoint.dir``. Only a
+    single-machine ``local`` session, where the driver's disk is the whole
+    cluster, falls back to a fresh temporary folder (recorded in the setting
+    so that every later job of the session uses the same one)."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tidewatch-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise ValueError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
