@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from tidewatch.sources.schemas import MEASURES
 
-_MEASURE_SELECT = ",\n           ".join(
+MEASURE_SELECT = ",\n           ".join(
     f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASURES)
 
 # The latest-vintage panel: valid releases, codes normalised, NaN as NULL, and
@@ -18,7 +18,7 @@ _MEASURE_SELECT = ",\n           ".join(
 PANEL_CTE = f"""panel AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT upper(trim(iso)) AS iso, year, release_id, vintage, crisis_jst,
-           {_MEASURE_SELECT},
+           {MEASURE_SELECT},
            row_number() OVER (PARTITION BY upper(trim(iso)), year
                               ORDER BY vintage DESC, release_id DESC) AS rn
     FROM macro_releases
