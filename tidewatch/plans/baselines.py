@@ -42,18 +42,18 @@ def fit_logit(spark: SparkSession, root: str) -> DataFrame:
     return _terms(spark, fit_logit_coefficients(training_design(spark, root)))
 
 
-def population_scales(train: DataFrame) -> np.ndarray:
+def population_scales(train: DataFrame, predictors: list[str] = PREDICTORS) -> np.ndarray:
     """Population standard deviation of each predictor over the training rows."""
-    row = train.agg(*[F.stddev_pop(c).alias(c) for c in PREDICTORS]).first()
-    return np.array([row[c] for c in PREDICTORS], dtype=float)
+    row = train.agg(*[F.stddev_pop(c).alias(c) for c in predictors]).first()
+    return np.array([row[c] for c in predictors], dtype=float)
 
 
-def lambda_max(train: DataFrame) -> float:
+def lambda_max(train: DataFrame, predictors: list[str] = PREDICTORS, label: str = "label") -> float:
     """Smallest penalty at which every standardised coefficient is zero:
     max_j |sum_i u_ij (y_i - ybar)| / n = max_j |cov(z_j, y)| / sd(z_j)."""
-    row = train.agg(*[F.try_divide(F.abs(F.covar_pop(c, F.col("label").cast("double"))),
-                                   F.stddev_pop(c)).alias(c) for c in PREDICTORS]).first()
-    return float(max(row[c] for c in PREDICTORS if row[c] is not None))
+    row = train.agg(*[F.try_divide(F.abs(F.covar_pop(c, F.col(label).cast("double"))),
+                                   F.stddev_pop(c)).alias(c) for c in predictors]).first()
+    return float(max(row[c] for c in predictors if row[c] is not None))
 
 
 def penalty_path(lam_max: float, length: int = PATH_LENGTH, ratio: float = PATH_RATIO) -> np.ndarray:
@@ -94,24 +94,26 @@ def assign_folds(df: DataFrame, k: int = FOLDS, keys=("iso", "year")) -> DataFra
     return df.withColumn("fold", F.pmod(F.xxhash64(*keys), F.lit(k)).cast("int"))
 
 
-def cross_validate_lasso(train: DataFrame, k: int = FOLDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cross_validate_lasso(train: DataFrame, k: int = FOLDS, predictors: list[str] = PREDICTORS,
+                         label: str = "label") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Held-out deviance of every (fold, penalty) pair, all fitted together.
 
-    Each fold's model standardises with its own training rows' scales.
-    Returns the path, mean deviance per penalty and its standard error."""
+    ``train`` carries ``features`` ([1, predictors...]) and the label. Each
+    fold's model standardises with its own training rows' scales. Returns the
+    path, mean deviance per penalty and its standard error."""
     folded = assign_folds(train, k).checkpoint(eager=True)
-    lams = penalty_path(lambda_max(train))
+    lams = penalty_path(lambda_max(train, predictors, label))
     sums = (folded.groupBy("fold")
             .agg(F.count(F.lit(1)).alias("n"),
-                 *[F.sum(c).alias(f"s_{c}") for c in PREDICTORS],
-                 *[F.sum(F.col(c) * F.col(c)).alias(f"q_{c}") for c in PREDICTORS])
+                 *[F.sum(c).alias(f"s_{c}") for c in predictors],
+                 *[F.sum(F.col(c) * F.col(c)).alias(f"q_{c}") for c in predictors])
             .collect())
     tot_n = sum(r["n"] for r in sums)
     scales = {}
     for r in sums:
         n = tot_n - r["n"]
         sc = []
-        for c in PREDICTORS:
+        for c in predictors:
             s = sum(x[f"s_{c}"] for x in sums) - r[f"s_{c}"]
             q = sum(x[f"q_{c}"] for x in sums) - r[f"q_{c}"]
             sc.append(np.sqrt(max(q / n - (s / n) ** 2, 0.0)))
@@ -120,8 +122,8 @@ def cross_validate_lasso(train: DataFrame, k: int = FOLDS) -> tuple[np.ndarray,
     holdout = np.array([f for f in folds for _ in lams])
     lam = np.array([l for _ in folds for l in lams])
     weights = np.array([_lasso_weights(scales[f]) for f in folds for _ in lams])
-    batch = glm.ModelBatch(np.zeros((len(lam), len(TERMS))), holdout, lam, weights)
-    res = glm.fit_batch(folded, batch, fold="fold", max_iter=100)
+    batch = glm.ModelBatch(np.zeros((len(lam), len(predictors) + 1)), holdout, lam, weights)
+    res = glm.fit_batch(folded, batch, label=label, fold="fold", max_iter=100)
     dev = (-2.0 * res.loglik_test).reshape(len(folds), len(lams))
     n_test = res.n_test.reshape(len(folds), len(lams))
     per_fold = dev / np.maximum(n_test, 1.0)
