@@ -3,45 +3,65 @@ profiles, wide-to-long and long-to-wide reshapes, calendar completion."""
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.columns import clamp
 from tidewatch.functions.distributions import student_t_two_sided
 
 
+def _pair_partials(cols: list[str], centre: np.ndarray):
+    """Per task: for every ordered pair (a, b), over rows where both are
+    non-null, the count and the sums of x_a, x_b, x_a^2, x_b^2 and x_a x_b,
+    each value centred at its pooled mean (which keeps the sums well scaled)."""
+    k = len(cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros((6, k, k))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = pdf[cols].to_numpy(dtype=float, na_value=np.nan) - centre[None, :]
+            M = (~np.isnan(X)).astype(float)
+            X0 = np.where(M > 0, X, 0.0)
+            acc[0] += M.T @ M                       # n_ab
+            acc[1] += X0.T @ M                      # sum of x_a where b is known
+            acc[2] += M.T @ X0                      # sum of x_b where a is known
+            acc[3] += (X0 * X0).T @ M               # sum of x_a^2 where b is known
+            acc[4] += M.T @ (X0 * X0)               # sum of x_b^2 where a is known
+            acc[5] += X0.T @ X0                     # sum of x_a x_b
+        a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"var_a": np.array(cols)[a.ravel()], "var_b": np.array(cols)[b.ravel()],
+                            **{f"s{i}": acc[i].ravel() for i in range(6)}})
+    return run
+
+
 def pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, each on its own complete rows.
 
-    A single aggregate pass computes, per unordered pair, the count of rows
-    where both are non-null and the centred cross-products (``regr_*``, which
-    are updated in a numerically stable way). The symmetric half is mirrored
-    afterwards. ``r`` is NULL when n < 2 or either variance is 0.
-    """
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n_{i}_{j}"),
-                 F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(cols[i]).alias("var_a"), F.lit(cols[j]).alias("var_b"),
-                 F.col(f"n_{i}_{j}").alias("n"), F.col(f"sxy_{i}_{j}").alias("sxy"),
-                 F.col(f"sxx_{i}_{j}").alias("sxx"), F.col(f"syy_{i}_{j}").alias("syy"))
-        for i, j in pairs]))
-    half = wide.select(rows.alias("p")).select("p.*")
-    mirrored = half.where(F.col("var_a") != F.col("var_b")).select(
-        F.col("var_b").alias("var_a"), F.col("var_a").alias("var_b"), "n", "sxy",
-        F.col("syy").alias("sxx"), F.col("sxx").alias("syy"))
-    both = half.unionByName(mirrored)
-    r = F.when(F.col("n") >= 2,
-               F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
-    return both.select("var_a", "var_b", F.col("n").cast("bigint").alias("n"),
-                       F.when(F.col("sxx") > 0, F.when(F.col("syy") > 0, r)).alias("r"))
+    One pass: each task reduces its rows to k x k pairwise sums with NumPy
+    (values centred at pooled means from a one-row aggregate), and Spark adds
+    the per-task partials per pair. ``r`` is NULL when n < 2 or either
+    variance is 0 on the pair's rows."""
+    means = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    centre = np.array([means[c] if means[c] is not None else 0.0 for c in cols], dtype=float)
+    schema = "var_a string, var_b string, " + ", ".join(f"s{i} double" for i in range(6))
+    partials = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
+        _pair_partials(cols, centre), schema)
+    sums = partials.groupBy("var_a", "var_b").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(6)])
+    n = F.col("s0")
+    sxx = F.col("s3") - F.col("s1") * F.col("s1") / n
+    syy = F.col("s4") - F.col("s2") * F.col("s2") / n
+    sxy = F.col("s5") - F.col("s1") * F.col("s2") / n
+    # A column constant on the pair's rows has sxx = 0 up to rounding of the sums.
+    known = (n >= 2) & (sxx > F.lit(1e-12) * F.col("s3")) & (syy > F.lit(1e-12) * F.col("s4"))
+    r = F.when(known, sxy / F.sqrt(sxx * syy))
+    r = F.when(F.col("var_a") == F.col("var_b"), F.when(known, F.lit(1.0))).otherwise(clamp(r, -1.0, 1.0))
+    return sums.select("var_a", "var_b", n.cast("bigint").alias("n"), r.alias("r"))
 
 
 def corr_significance(corr: DataFrame, alpha: float = 0.01) -> DataFrame:
