@@ -73,7 +73,9 @@ def _partition_stats(beta: np.ndarray, holdout: np.ndarray, features: str, label
             acc[:, 0] += train.sum(axis=0)
             acc[:, 1] += (ll * train).sum(axis=0)
             acc[:, 2:2 + p] += resid.T @ X
-            acc[:, 2 + p:2 + p + p * p] += np.einsum("nm,na,nb->mab", w, X, X).reshape(m, p * p)
+            # All models' Hessians in one matrix product: w' (x outer x).
+            outer = (X[:, :, None] * X[:, None, :]).reshape(len(pdf), p * p)
+            acc[:, 2 + p:2 + p + p * p] += w.T @ outer
             acc[:, 2 + p + p * p] += test.sum(axis=0)
             acc[:, 3 + p + p * p] += (ll * test).sum(axis=0)
         yield pd.DataFrame({"stats": [acc.ravel()]})
@@ -92,10 +94,10 @@ def batch_statistics(df: DataFrame, batch: ModelBatch, features: str = "features
         "stats array<double>")
     summed = (partial.select(F.posexplode("stats").alias("i", "v"))
               .groupBy("i").agg(F.sum("v").alias("v")))
-    out = np.zeros(m * width)
-    for row in summed.collect():
-        out[row["i"]] = row["v"]
-    return out.reshape(m, width)
+    # The summed statistics (models x width numbers) come back as one array.
+    packed = summed.agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("s")).select(
+        F.transform("s", lambda x: x["v"]).alias("v")).first()["v"]
+    return np.array(packed, dtype=float).reshape(m, width)
 
 
 def _split(stats: np.ndarray, p: int):
@@ -171,8 +173,13 @@ def fit_batch(df: DataFrame, batch: ModelBatch, features: str = "features", labe
     n_train, n_test, ll_test = np.zeros(m), np.zeros(m), np.zeros(m)
     it = 0
     for it in range(1, max_iter + 1):
-        stats = batch_statistics(df, ModelBatch(candidate, batch.holdout, batch.lam, batch.weights),
-                                 features, label, fold)
+        # Only models still iterating are evaluated, so late passes are cheap.
+        active = np.flatnonzero(~done)
+        sub = batch_statistics(df, ModelBatch(candidate[active], batch.holdout[active],
+                                              batch.lam[active], batch.weights[active]),
+                               features, label, fold)
+        stats = np.zeros((m, sub.shape[1]))
+        stats[active] = sub
         n, ll, grad, hess, nt, llt = _split(stats, p)
         obj = _objective(ll, n, candidate, batch.lam, batch.weights)
         for k in range(m):

@@ -39,7 +39,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import dot
 
 THETA_MAX = 5.0
 SCALE_FLOOR = 1e-3
@@ -47,11 +46,20 @@ SCALE_FLOOR = 1e-3
 
 # --- distributed statistics ------------------------------------------------------
 
+def _row_terms(p_max: int, linear: bool) -> list:
+    """Per-row terms: the elements of x, the linear predictor (unrolled, so it
+    stays inside generated code), the residual and the weight."""
+    x = [F.try_element_at(F.col("features"), F.lit(j + 1)) for j in range(p_max)]
+    b = [F.try_element_at(F.col("beta"), F.lit(j + 1)) for j in range(p_max)]
+    eta = F.lit(0.0)
+    for j in range(p_max):
+        eta = eta + F.coalesce(x[j] * b[j], F.lit(0.0))
+    return [*[x[j].alias(f"x_{j}") for j in range(p_max)], eta.alias("eta"),
+            F.col("label").cast("double").alias("y")]
+
+
 def _stat_columns(p_max: int, linear: bool):
-    x = F.col("features")
-    b = F.col("beta")
-    y = F.col("label").cast("double")
-    eta = dot(x, b)
+    eta, y = F.col("eta"), F.col("y")
     if linear:
         resid = y - eta
         ll = -0.5 * resid * resid
@@ -62,12 +70,7 @@ def _stat_columns(p_max: int, linear: bool):
         resid = y - q
         ll = y * eta - softplus
         weight = q * (1 - q)
-    xs = [F.try_element_at(x, F.lit(j + 1)) for j in range(p_max)]
-    cols = [F.count(F.lit(1)).alias("n"), F.sum(ll).alias("loglik")]
-    cols += [F.sum(resid * xs[j]).alias(f"g_{j}") for j in range(p_max)]
-    cols += [F.sum(weight * xs[a] * xs[c]).alias(f"h_{a}_{c}")
-             for a in range(p_max) for c in range(a, p_max)]
-    return cols
+    return resid.alias("r"), weight.alias("w"), ll.alias("ll")
 
 
 def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
@@ -81,7 +84,15 @@ def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
     broadcast. For the linear model the statistics are those of least squares
     (``sum x x'``, ``sum x (y - x.b)``, ``-1/2 sum (y - x.b)^2``)."""
     joined = design.join(F.broadcast(coefs), ["run_id", "time_id"])
-    return joined.groupBy("run_id", "time_id").agg(*_stat_columns(p_max, linear))
+    terms = joined.select("run_id", "time_id", *_row_terms(p_max, linear))
+    rows = terms.select("run_id", "time_id", *[f"x_{j}" for j in range(p_max)],
+                        *_stat_columns(p_max, linear))
+    x = [F.col(f"x_{j}") for j in range(p_max)]
+    r, w = F.col("r"), F.col("w")
+    return rows.groupBy("run_id", "time_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ll").alias("loglik"),
+        *[F.sum(r * x[j]).alias(f"g_{j}") for j in range(p_max)],
+        *[F.sum(w * x[a] * x[c]).alias(f"h_{a}_{c}") for a in range(p_max) for c in range(a, p_max)])
 
 
 def period_likelihood_table(stats: DataFrame, dims: DataFrame, p_max: int) -> DataFrame:
@@ -349,7 +360,7 @@ def _scales_from_dict(d: dict) -> ScaleState:
 
 
 def laplace_update(info: np.ndarray, grad: np.ndarray, beta: np.ndarray, sc: ScaleState,
-                   prior: Prior, inner: int = 60, tol: float = 1e-6, max_step: float = 2.0):
+                   prior: Prior, inner: int = 60, tol: float = 1e-4, max_step: float = 2.0):
     """With the likelihood replaced by its quadratic expansion at ``beta``,
     alternate the exact path mode (one block-tridiagonal solve) and EM updates
     of the scales. Returns the new path, scales, expected increments and the
@@ -388,8 +399,8 @@ def _inner_task(params: dict, inner: int):
     return run
 
 
-def fit_paths(design: DataFrame, specs: dict, max_outer: int = 15, inner: int = 60,
-              tol: float = 1e-4):
+def fit_paths(design: DataFrame, specs: dict, max_outer: int = 12, inner: int = 150,
+              tol: float = 1e-3):
     """Fit every run of ``specs`` (run_id -> RunSpec) on the stacked ``design``
     (``run_id, time_id, features, label``).
 
@@ -398,7 +409,7 @@ def fit_paths(design: DataFrame, specs: dict, max_outer: int = 15, inner: int =
     run that refits path and scales on those statistics. Only the paths and
     scales (runs x periods x p numbers) return to the driver, to be broadcast
     into the next pass. Returns the per-run state and the statistics of the
-    last pass (checkpointed) for drawing."""
+    last pass (a lazy DataFrame) for drawing."""
     spark = design.sparkSession
     p_max = max(s.p for s in specs.values())
     state = {rid: {"beta": np.zeros((s.T, s.p)), "scales": _scales_to_dict(initial_scales(s.p, s.prior)),
@@ -408,7 +419,9 @@ def fit_paths(design: DataFrame, specs: dict, max_outer: int = 15, inner: int =
     out_schema = "run_id long, state string, change double"
     for it in range(1, max_outer + 1):
         coefs = _coef_table(spark, {rid: st["beta"] for rid, st in state.items()})
-        stats = period_statistics(design, coefs, p_max).checkpoint(eager=True)
+        # Consumed once per pass; the last one is recomputed (deterministically,
+        # from the same small coefficient table) when drawing.
+        stats = period_statistics(design, coefs, p_max)
         params = {rid: {"spec": specs[rid], "beta": st["beta"], "scales": st["scales"]}
                   for rid, st in state.items()}
         updated = stats.groupBy("run_id").applyInPandas(_inner_task(params, inner), out_schema).collect()

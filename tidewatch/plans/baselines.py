@@ -122,8 +122,13 @@ def cross_validate_lasso(train: DataFrame, k: int = FOLDS, predictors: list[str]
     holdout = np.array([f for f in folds for _ in lams])
     lam = np.array([l for _ in folds for l in lams])
     weights = np.array([_lasso_weights(scales[f]) for f in folds for _ in lams])
-    batch = glm.ModelBatch(np.zeros((len(lam), len(predictors) + 1)), holdout, lam, weights)
-    res = glm.fit_batch(folded, batch, label=label, fold="fold", max_iter=100)
+    # Every model starts at the intercept-only fit: all penalised coefficients
+    # are zero at the top of the path, and close to it further down.
+    ybar = folded.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    start = np.zeros((len(lam), len(predictors) + 1))
+    start[:, 0] = np.log(ybar / (1 - ybar)) if 0 < ybar < 1 else 0.0
+    batch = glm.ModelBatch(start, holdout, lam, weights)
+    res = glm.fit_batch(folded, batch, label=label, fold="fold", max_iter=100, tol=1e-9)
     dev = (-2.0 * res.loglik_test).reshape(len(folds), len(lams))
     n_test = res.n_test.reshape(len(folds), len(lams))
     per_fold = dev / np.maximum(n_test, 1.0)
