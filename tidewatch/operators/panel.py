@@ -63,7 +63,12 @@ def latest_vintage(releases: DataFrame, keys=("iso", "year"),
             .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values]))
 
 
-def build_panel(raw_releases: DataFrame) -> DataFrame:
+def build_panel(raw_releases: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """Raw releases to the panel: one row per ``(iso, year)`` with the chosen
-    release's id, vintage, crisis flag and measures."""
-    return latest_vintage(clean_releases(raw_releases))
+    release's id, vintage, crisis flag and measures.
+
+    ``measures`` limits the carried measures (all by default). The winning row
+    is picked by one struct aggregate, which Catalyst cannot prune through, so
+    a job that needs few measures names them and the scan reads only those."""
+    values = PANEL_VALUE_COLUMNS if measures is None else ["release_id", "vintage", "crisis_jst", *measures]
+    return latest_vintage(clean_releases(raw_releases), values=values)

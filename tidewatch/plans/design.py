@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import chronology, design, evaluation, features, labels
-from tidewatch.plans.panel import load_bank, load_panel
+from tidewatch.plans.panel import SIGNAL_INPUTS, load_bank, load_panel
 from tidewatch.plans.sql import DESIGN_CTE
 from tidewatch.sources.schemas import MEASURES
 
 
-def panel_with_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Panel rows with all measures plus the ``jst``, ``joint`` and ``bvx`` flags."""
-    panel = load_panel(spark, root)
+def panel_with_flags(spark: SparkSession, root: str, measures: list[str] | None = None) -> DataFrame:
+    """Panel rows with ``measures`` (all by default) plus the ``jst``, ``joint``
+    and ``bvx`` flags."""
+    panel = load_panel(spark, root, measures)
     flags = chronology.crisis_flags(panel, load_bank(spark, root))
     return panel.join(flags, ["iso", "year"])
 
@@ -28,11 +29,12 @@ def credit_slope_columns() -> dict[str, F.Column]:
 
 
 def staying_rows(spark: SparkSession, root: str, extra: dict[str, F.Column] | None = None,
-                 target: str = "joint") -> DataFrame:
+                 target: str = "joint", measures: list[str] | None = None) -> DataFrame:
     """Design rows, carrying ``extra`` columns computed on the full panel first
-    (so lags see every panel row, including ones that do not stay)."""
+    (so lags see every panel row, including ones that do not stay). ``measures``
+    are the panel measures the extra columns read."""
     extra = extra or {}
-    base = panel_with_flags(spark, root)
+    base = panel_with_flags(spark, root, measures if extra else [])
     if extra:
         base = base.withColumns(extra)
     return design.design_rows(base, target=target, extra=list(extra))
@@ -78,7 +80,7 @@ FROM (SELECT DISTINCT year FROM design)"""
 def drop_constant_predictors(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-null values of each candidate measure over the modelling
     rows; a measure with fewer than two is dropped from the design."""
-    rows = staying_rows(spark, root, {m: F.col(m) for m in MEASURES})
+    rows = staying_rows(spark, root, {m: F.col(m) for m in MEASURES}, measures=MEASURES)
     return design.distinct_value_counts(rows, MEASURES)
 
 
@@ -93,7 +95,7 @@ SELECT predictor, CAST(distinct_values AS BIGINT) AS distinct_values, distinct_v
 def credit_slope_frame(spark: SparkSession, root: str) -> DataFrame:
     """Scaled two-predictor design: pooled z-scores of the credit change and
     the slope over all staying rows, complete rows only, features [1, z, z]."""
-    rows = staying_rows(spark, root, credit_slope_columns())
+    rows = staying_rows(spark, root, credit_slope_columns(), measures=SIGNAL_INPUTS)
     scaled = design.pooled_zscores(rows, {"diff_credit": "z_credit", "slope": "z_slope"})
     return (scaled.where(F.col("z_credit").isNotNull() & F.col("z_slope").isNotNull())
             .select("iso", "year", "label", "split", "z_credit", "z_slope",
@@ -135,7 +137,7 @@ FROM z WHERE z_credit IS NOT NULL AND z_slope IS NOT NULL"""
 # --- credit_signal_auc / credit_signal_roc ----------------------------------------
 
 def credit_signal_scores(spark: SparkSession, root: str) -> DataFrame:
-    rows = staying_rows(spark, root, credit_slope_columns())
+    rows = staying_rows(spark, root, credit_slope_columns(), measures=SIGNAL_INPUTS)
     return rows.where(F.col("diff_credit").isNotNull()).select(
         "iso", "year", "split", "label", F.col("diff_credit").alias("score"))
 

@@ -17,9 +17,18 @@ from tidewatch.sources.tables import read_parquet, read_table, write_table
 PANEL_COLUMNS = ["iso", "year", "release_id", "vintage", "crisis_jst", *MEASURES]
 
 
-def load_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-vintage panel built from ``<root>/macro_releases``."""
-    return build_panel(read_table(spark, root, "macro_releases"))
+def load_panel(spark: SparkSession, root: str, measures: list[str] | None = None) -> DataFrame:
+    """The latest-vintage panel built from ``<root>/macro_releases``, carrying
+    ``measures`` (all 19 by default)."""
+    return build_panel(read_table(spark, root, "macro_releases"), measures)
+
+
+# Measures each family of features reads.
+LEVEL_INPUTS = ["ltrate", "stir", "gdp", "tloans", "thh", "tbus", "money", "ca", "hpnom", "cpi"]
+DIFF_INPUTS = ["ltrate", "gdp", "tloans", "thh", "tbus", "money", "ca", "iy", "debtgdp", "lev", "ltd",
+               "noncore", "xrusd"]
+GROWTH_INPUTS = ["cpi", "rconpc", "hpnom"]
+SIGNAL_INPUTS = ["ltrate", "stir", "tloans", "gdp"]
 
 
 def load_bank(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +37,7 @@ def load_bank(spark: SparkSession, root: str) -> DataFrame:
 
 def load_flags(spark: SparkSession, root: str) -> DataFrame:
     """Panel rows with the three crisis flags ``jst``, ``joint`` and ``bvx``."""
-    return chronology.crisis_flags(load_panel(spark, root), load_bank(spark, root))
+    return chronology.crisis_flags(load_panel(spark, root, []), load_bank(spark, root))
 
 
 # --- latest_vintage_panel -------------------------------------------------
@@ -52,7 +61,7 @@ LEVELS = ["slope", "credit", "credit_hh", "credit_bus", "money_gdp", "ca_gdp", "
 
 def derive_levels(spark: SparkSession, root: str) -> DataFrame:
     """Yield-curve slope, GDP ratios and deflated prices per economy-year."""
-    panel = load_panel(spark, root)
+    panel = load_panel(spark, root, LEVEL_INPUTS)
     return features.derive_levels(panel).select("iso", "year", *LEVELS)
 
 
@@ -76,7 +85,7 @@ DIFF_COLUMNS = [f"diff_{n}" for n, _ in features.DIFF_SERIES]
 
 def two_year_differences(spark: SparkSession, root: str) -> DataFrame:
     """Two-year changes of ratio and banking indicators per economy-year."""
-    return features.two_year_differences(load_panel(spark, root))
+    return features.two_year_differences(load_panel(spark, root, DIFF_INPUTS))
 
 
 TWO_YEAR_DIFFERENCES_SQL = f"""WITH {PANEL_CTE},
@@ -111,7 +120,7 @@ FROM d"""
 def two_year_growth(spark: SparkSession, root: str) -> DataFrame:
     """Two-year growth of cpi, real consumption and real house prices,
     winsorised at each economy's own 5% and 95% quantiles."""
-    return features.two_year_growth(load_panel(spark, root))
+    return features.two_year_growth(load_panel(spark, root, GROWTH_INPUTS))
 
 
 def _winsor_sql(col: str) -> str:
@@ -139,7 +148,7 @@ FROM g WINDOW e AS (PARTITION BY iso)"""
 
 def real_equity_growth(spark: SparkSession, root: str) -> DataFrame:
     """Two-year real equity return, winsorised within each economy."""
-    return features.real_equity_growth(load_panel(spark, root))
+    return features.real_equity_growth(load_panel(spark, root, ["eq_tr", "cpi"]))
 
 
 REAL_EQUITY_GROWTH_SQL = f"""WITH {PANEL_CTE},
@@ -158,7 +167,7 @@ FROM g WINDOW e AS (PARTITION BY iso)"""
 def peer_mean_features(spark: SparkSession, root: str) -> DataFrame:
     """Global twins of the slope and the credit change: per economy-year, the
     mean over all other economies of the same year."""
-    panel = load_panel(spark, root)
+    panel = load_panel(spark, root, SIGNAL_INPUTS)
     w = labels.entity_window()
     dom = panel.select(
         "iso", "year",
@@ -184,7 +193,7 @@ GROUP BY a.iso, a.year"""
 def forward_equity_return(spark: SparkSession, root: str) -> DataFrame:
     """Equity return one and two rows ahead, clamped to its pooled 0.5% and
     99.5% quantiles: an alternative, continuous target."""
-    return features.forward_return(load_panel(spark, root))
+    return features.forward_return(load_panel(spark, root, ["eq_tr"]))
 
 
 FORWARD_EQUITY_RETURN_SQL = f"""WITH {PANEL_CTE},
@@ -217,7 +226,7 @@ FROM panel p LEFT JOIN bank b ON p.iso = b.iso AND p.year = b.year"""
 
 def pre_crisis_label(spark: SparkSession, root: str) -> DataFrame:
     """1 if a crisis (main chronology) starts in either of the next two rows."""
-    panel = load_panel(spark, root)
+    panel = load_panel(spark, root, [])
     return panel.select("iso", "year", labels.pre_event_label("crisis_jst").alias("label"))
 
 
@@ -229,7 +238,7 @@ FROM panel WINDOW w AS (PARTITION BY iso ORDER BY year)"""
 
 def post_crisis_exclusion(spark: SparkSession, root: str) -> DataFrame:
     """Rows in or within four rows after a crisis, or with unknown recent history."""
-    panel = load_panel(spark, root)
+    panel = load_panel(spark, root, [])
     return panel.select("iso", "year", (~labels.clean_history("crisis_jst")).alias("excluded"))
 
 
@@ -267,7 +276,7 @@ UNPIVOT INCLUDE NULLS (value FOR measure IN ({', '.join(MEASURES)}))"""
 def complete_periods(spark: SparkSession, root: str) -> DataFrame:
     """Every year between an economy's first and last panel year, with
     ``observed`` false where it did not report."""
-    return stats.complete_periods(load_panel(spark, root), carry=["crisis_jst", "gdp"])
+    return stats.complete_periods(load_panel(spark, root, ["gdp"]), carry=["crisis_jst", "gdp"])
 
 
 COMPLETE_PERIODS_SQL = f"""WITH {PANEL_CTE},
