@@ -9,7 +9,9 @@ share of the data. Instead:
 1. count rows per distinct ``(group, value)`` (partial aggregation map-side);
 2. range-partition those counts on ``(group, value)`` so that a large group is
    cut into contiguous chunks spread over many tasks;
-3. compute running counts inside each chunk, and per-chunk totals;
+3. compute running counts inside each chunk, and per-chunk totals, and
+   materialise that table once (chunk boundaries come from sampling, so every
+   later use must read the same chunks);
 4. turn the (small) table of chunk totals into offsets with a window over the
    chunks of each group, and add them back.
 
@@ -21,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.session import shuffle_partitions
+from tidewatch.session import checkpoint_root, shuffle_partitions
 
 
 def _window(by: list[str]):
@@ -57,6 +59,11 @@ def ranked_values(df: DataFrame, by: list[str], value: str,
         F.lead(value).over(w_sorted).alias("_next_local"),
         F.min(value).over(w_chunk).alias("_chunk_min"),
     )
+    # Chunk boundaries come from sampling the input; both branches below must
+    # see the same chunks, so the chunked counts are materialised once (in the
+    # shared checkpoint folder, which also cuts the lineage).
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
 
     chunks = (local.groupBy("_chunk", *by)
               .agg(*[F.max(f"_tot_{c}").alias(f"_tot_{c}") for c in names],
