@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import clamp
@@ -64,12 +64,17 @@ def pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
     return sums.select("var_a", "var_b", n.cast("bigint").alias("n"), r.alias("r"))
 
 
-def corr_significance(corr: DataFrame, alpha: float = 0.01) -> DataFrame:
+def corr_significance(corr: DataFrame, alpha: float = 0.01, basis: str = "rows") -> DataFrame:
     """Two-sided test of each correlation with n - 2 degrees of freedom.
 
     ``t = r * sqrt((n - 2) / (1 - r^2))``. The diagonal and |r| = 1 give
-    p = 0; p is NULL if r is NULL or n < 3."""
-    r, n = F.col("r"), F.col("n")
+    p = 0; p is NULL if r is NULL or n < 3. With ``basis="rows"`` n is the
+    pair's row count (the valid test); ``basis="matrix"`` uses the number of
+    variables instead, as when a correlation matrix itself is fed to the test."""
+    r = F.col("r")
+    if basis == "matrix":
+        corr = corr.withColumn("n", F.size(F.collect_set("var_a").over(Window.partitionBy())).cast("bigint"))
+    n = F.col("n")
     t = r * F.sqrt(F.try_divide((n - 2).cast("double"), 1 - r * r))
     p = (F.when(r.isNull() | (n < 3), F.lit(None).cast("double"))
          .when((F.col("var_a") == F.col("var_b")) | (F.abs(r) >= 1), F.lit(0.0))
@@ -115,3 +120,29 @@ def complete_periods(df: DataFrame, entity: str = "iso", time: str = "year",
     have = df.select(entity, time, *carry).withColumn("observed", F.lit(True))
     return (grid.join(have, [entity, time], "left")
             .select(entity, time, F.coalesce("observed", F.lit(False)).alias("observed"), *carry))
+
+
+def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the source columns in ``mapping`` under their new names."""
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+
+
+def select_family(df: DataFrame, prefix: str = "", suffix: str = "",
+                  keep: list[str] | tuple = ("iso", "year")) -> DataFrame:
+    """Keep the key columns and every column with the given prefix and suffix."""
+    picked = [c for c in df.columns if c not in keep and c.startswith(prefix) and c.endswith(suffix)]
+    return df.select(*keep, *picked)
+
+
+def tag_scope(df: DataFrame, cols: list[str], suffix: str = "_dom", swap_from: str | None = None) -> DataFrame:
+    """Append a scope suffix to feature names, or swap one suffix for another."""
+    def rename(c: str) -> str:
+        if swap_from and c.endswith(swap_from):
+            return c[: -len(swap_from)] + suffix
+        return c + suffix
+    return df.withColumnsRenamed({c: rename(c) for c in cols})
+
+
+def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct values of the key columns, in key order."""
+    return df.select(*cols).distinct().orderBy(*cols)

@@ -1,0 +1,35 @@
+"""Ingest of Stata (``.dta``) files, many at a time.
+
+Each file is read whole by one task (``binaryFile`` source) and decoded with
+pandas into rows of the declared schema, so a folder of thousands of files is
+spread over the cluster. A single file must fit in a task's memory (Spark's
+binary source caps one file at 2 GB).
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _decode(schema: T.StructType):
+    names = [f.name for f in schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for content in pdf["content"]:
+                frame = pd.read_stata(io.BytesIO(content), convert_categoricals=False)
+                frame = frame.reindex(columns=names)
+                yield frame
+    return run
+
+
+def read_stata(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of every ``.dta`` file under ``path`` (a file, folder or glob),
+    with the columns of ``schema``; columns absent from a file are NULL."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.dta").load(path)
+    return files.select("content").mapInPandas(_decode(schema), schema)
