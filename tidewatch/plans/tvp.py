@@ -158,11 +158,13 @@ def fit_tvp_ngg(spark: SparkSession, root: str) -> DataFrame:
     return _fit_table(spark, root, _runs(spark, root, "NGG"))
 
 
-def posterior_draws(spark: SparkSession, root: str) -> DataFrame:
+def posterior_draws(spark: SparkSession, root: str, chains: int = CHAINS, draws: int = 25) -> DataFrame:
     """Draws of coefficient paths and step sizes per run, chain and draw,
-    written partitioned by run; returns the written draws."""
+    written partitioned by kind and run; returns the written draws. The table
+    grows as runs x chains x draws x periods x variables, so the number of
+    draws per chain is a parameter."""
     runs = _runs(spark, root)
-    sampled, index, _ = fit_runs(spark, root, runs)
+    sampled, index, _ = fit_runs(spark, root, runs, chains, draws)
     out = f"{work_root(spark, 'posterior_draws')}/draws"
     sampled.write.mode("overwrite").partitionBy("kind", "run_id").parquet(out)
     return spark.read.parquet(out).select("kind", "run_id", "varname", "time_id", "chain", "draw", "value")
