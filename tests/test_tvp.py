@@ -100,3 +100,22 @@ def test_logit_tvp_recovers_planted_paths(spark):
     assert set(draws.kind) == {"beta", "theta"}
     assert len(draws[draws.kind == "beta"]) == 2 * 20 * T * p
     assert draws[draws.kind == "theta"].value.between(0, 5).all()
+
+
+def test_unit_global_scale_matches_the_plain_horseshoe():
+    rng = np.random.default_rng(5)
+    p = 4
+    st = tvp.initial_scales(p, tvp.Prior("horseshoe"))
+    incr2, start2 = rng.random(p), rng.random(p)
+    a = tvp.update_scales(st, tvp.Prior("horseshoe"), incr2, start2, 30)
+    b = tvp.update_scales(st, tvp.Prior("reghorse", tau0=1.0), incr2, start2, 30)
+    np.testing.assert_allclose(a.theta, b.theta)
+    np.testing.assert_allclose(a.start, b.start)
+    c = tvp.update_scales(st, tvp.Prior("reghorse", tau0=0.2), incr2, start2, 30)
+    assert c.tau_theta < a.tau_theta
+
+
+def test_step_sizes_respect_their_bounds():
+    st = tvp.initial_scales(3, tvp.Prior("NGG"))
+    out = tvp.update_scales(st, tvp.Prior("NGG"), np.array([1e6, 1e-12, 0.5]), np.ones(3), 20)
+    assert np.all(out.theta <= tvp.THETA_MAX) and np.all(out.theta >= tvp.SCALE_FLOOR)

@@ -29,8 +29,13 @@ def _with_direction(scores: DataFrame, by: list[str], score: str, label: str,
              .agg(F.max(F.when(F.col("_label") == 0, F.col("_med"))).alias("_m0"),
                   F.max(F.when(F.col("_label") == 1, F.col("_med"))).alias("_m1"))
              .select(*by, F.coalesce(F.col("_m0") > F.col("_m1"), F.lit(False)).alias("_flip")))
-    # One row per group: joined back on the group keys (broadcast by AQE when small).
-    joined = rows.join(flips, by, "left") if by else rows.crossJoin(F.broadcast(flips))
+    # One row per group: joined back on the group keys (broadcast by AQE when
+    # small); without groups the single row is attached on a constant key.
+    if by:
+        joined = rows.join(flips, by, "left")
+    else:
+        joined = (rows.withColumn("_k", F.lit(0))
+                  .join(F.broadcast(flips.withColumn("_k", F.lit(0))), "_k", "left").drop("_k"))
     return joined.withColumn(
         "_s", F.when(F.coalesce("_flip", F.lit(False)), -F.col("_score")).otherwise(F.col("_score")))
 

@@ -545,14 +545,10 @@ def draw_paths(stats: DataFrame, state: dict, specs: dict, seeds: dict, chains:
     Each task receives its run's per-period statistics from the last pass
     (joined to the chain numbers) and the small fitted state; the draws are
     produced on the executors."""
-    spark = stats.sparkSession
     params = {rid: {"spec": specs[rid], "beta": st["beta"], "scales": st["scales"],
                     "incr2": st["incr2"], "seed": seeds.get(rid, 2292)} for rid, st in state.items()}
-    chain_ids = spark.createDataFrame([(c,) for c in range(1, chains + 1)], "chain int")
-    # The chain table has ``chains`` rows; attaching it copies each run's
-    # statistics (runs x periods rows) once per chain.
-    per_chain = stats.join(F.broadcast(chain_ids.withColumn("_k", F.lit(0))),
-                           F.lit(0) == F.col("_k")).drop("_k")
+    # Each run's statistics (one row per period) are copied once per chain.
+    per_chain = stats.withColumn("chain", F.explode(F.sequence(F.lit(1), F.lit(chains))))
     return (per_chain.repartition(len(state) * chains, "run_id", "chain")
             .groupBy("run_id", "chain").applyInPandas(draw_task(params, draws), DRAW_SCHEMA))
 
