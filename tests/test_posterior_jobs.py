@@ -4,7 +4,6 @@ approximate quantiles, kernel densities and the partitioned model store."""
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.compare import assert_same, duckdb_frame

@@ -5,7 +5,6 @@ planted coefficient paths on data made up for the test."""
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from tidewatch.operators import tvp
 

@@ -20,7 +20,7 @@ for all folds and penalties together, instead of one fit per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,6 @@ class ModelBatch:
     holdout: np.ndarray                 # (m,)
     lam: np.ndarray                     # (m,)
     weights: np.ndarray                 # (m, p)
-    labels: list = field(default_factory=list)
 
     @property
     def size(self) -> int:
