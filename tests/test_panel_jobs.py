@@ -17,6 +17,7 @@ CASES = [
     (P.peer_mean_features, P.PEER_MEAN_FEATURES_SQL, ["iso", "year"]),
     (P.forward_equity_return, P.FORWARD_EQUITY_RETURN_SQL, ["iso", "year"]),
     (P.crisis_chronology, P.CRISIS_CHRONOLOGY_SQL, ["iso", "year"]),
+    (P.chronology_agreement, P.CHRONOLOGY_AGREEMENT_SQL, ["jst", "jc"]),
     (P.pre_crisis_label, P.PRE_CRISIS_LABEL_SQL, ["iso", "year"]),
     (P.post_crisis_exclusion, P.POST_CRISIS_EXCLUSION_SQL, ["iso", "year"]),
     (P.missing_profile, P.MISSING_PROFILE_SQL, ["column_name"]),

@@ -222,6 +222,23 @@ SELECT p.iso, p.year, p.crisis_jst AS jst,
 FROM panel p LEFT JOIN bank b ON p.iso = b.iso AND p.year = b.year"""
 
 
+def chronology_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often the two crisis chronologies agree: panel economy-years counted
+    by the pair (main flag, second flag), missing flags kept as their own cell."""
+    panel = load_panel(spark, root, [])
+    bank = load_bank(spark, root).select(F.col("iso3").alias("iso"), "year", "jc")
+    return (panel.join(bank, ["iso", "year"], "left")
+            .groupBy(F.col("crisis_jst").alias("jst"), "jc")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+CHRONOLOGY_AGREEMENT_SQL = f"""WITH {PANEL_CTE},
+{BANK_CTE}
+SELECT p.crisis_jst AS jst, b.jc, count(*) AS rows
+FROM panel p LEFT JOIN bank b ON p.iso = b.iso AND p.year = b.year
+GROUP BY ALL"""
+
+
 # --- pre_crisis_label / post_crisis_exclusion ---------------------------------
 
 def pre_crisis_label(spark: SparkSession, root: str) -> DataFrame:
