@@ -29,17 +29,20 @@ def combine_flags(*cols) -> F.Column:
     return F.greatest(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def crisis_flags(panel: DataFrame, bank: DataFrame) -> DataFrame:
+def crisis_flags(panel: DataFrame, bank: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """The three crisis flags of every panel economy-year.
 
     ``jst`` is the panel's own flag, ``joint`` the larger of it and the second
     chronology's ``jc``, and ``bvx`` the bank-equity flag ``c_b30``. Bank rows
-    without a panel row are dropped (left join from the panel).
+    without a panel row are dropped (left join from the panel). The cleaned
+    chronology has one row per economy-year, so the join keeps the panel's
+    rows one to one and ``keep`` carries further panel columns through it.
     """
     b = bank.select(F.col("iso3").alias("iso"), "year", "jc", "c_b30")
-    return (panel.select("iso", "year", "crisis_jst")
+    keep = [c for c in keep if c not in ("iso", "year")]
+    return (panel.select("iso", "year", *dict.fromkeys(["crisis_jst", *keep]))
             .join(b, ["iso", "year"], "left")
-            .select("iso", "year",
+            .select("iso", "year", *keep,
                     F.col("crisis_jst").alias("jst"),
                     combine_flags("crisis_jst", "jc").alias("joint"),
                     F.col("c_b30").alias("bvx")))

@@ -138,14 +138,16 @@ def peer_mean(df: DataFrame, cols: list[str], time: str = "year", suffix: str =
     """For each row, the mean of each column over the **other** rows of the
     same period with a non-null value (NULL if there are none).
 
-    One aggregate per period (sum and count, reduced map-side) is joined back
-    and the row's own value is taken out. The period table has one row per
-    distinct period, bounded by the calendar, so it is broadcast.
+    Sums and counts per period come from a window over the period, and the
+    row's own value is taken out. The input is a panel (one row per entity and
+    period), so a period partition holds at most one row per entity; the
+    window shuffles that frame once instead of recomputing it for a separate
+    aggregate and join.
     """
-    totals = df.groupBy(time).agg(
-        *[F.sum(c).alias(f"_s_{c}") for c in cols],
-        *[F.count(c).alias(f"_n_{c}") for c in cols])
-    joined = df.join(F.broadcast(totals), time, "left")
+    w = Window.partitionBy(time)
+    joined = df.withColumns({
+        **{f"_s_{c}": F.sum(c).over(w) for c in cols},
+        **{f"_n_{c}": F.count(c).over(w) for c in cols}})
     out = {}
     for c in cols:
         own = F.col(c)

@@ -15,8 +15,7 @@ def panel_with_flags(spark: SparkSession, root: str, measures: list[str] | None
     """Panel rows with ``measures`` (all by default) plus the ``jst``, ``joint``
     and ``bvx`` flags."""
     panel = load_panel(spark, root, measures)
-    flags = chronology.crisis_flags(panel, load_bank(spark, root))
-    return panel.join(flags, ["iso", "year"])
+    return chronology.crisis_flags(panel, load_bank(spark, root), keep=panel.columns)
 
 
 def credit_slope_columns() -> dict[str, F.Column]:
