@@ -33,23 +33,23 @@ def design_rows(flags: DataFrame, target: str = "joint", cutoff: int = 1990,
 
 
 def design_summary(rows: DataFrame) -> DataFrame:
-    """Counts of rows, positives and distinct periods, overall and per split."""
-    def summary(df: DataFrame, split) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows"),
-                      F.coalesce(F.sum("label"), F.lit(0)).cast("bigint").alias("positives"),
-                      F.countDistinct("year").alias("periods")).select(
-            F.lit(split).alias("split"), "rows", "positives", "periods")
-
-    per_split = (rows.groupBy("split")
-                 .agg(F.count(F.lit(1)).alias("rows"),
-                      F.sum("label").cast("bigint").alias("positives"),
-                      F.countDistinct("year").alias("periods")))
-    splits = F.broadcast(rows.sparkSession.createDataFrame([("train",), ("test",)], "split string"))
-    filled = (splits.join(per_split, "split", "left")
-              .select("split", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                      F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
-                      F.coalesce("periods", F.lit(0)).cast("bigint").alias("periods")))
-    return summary(rows, "all").unionByName(filled)
+    """Counts of rows, positives and distinct periods, overall and per split.
+
+    One rollup over ``split`` yields the per-split rows and the overall row in
+    a single pass; a fixed three-row list of split names keeps empty splits."""
+    summary = (rows.rollup("split")
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.sum("label").cast("bigint").alias("positives"),
+                    F.countDistinct("year").alias("periods"),
+                    F.grouping("split").alias("_total"))
+               .select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"),
+                       "rows", "positives", "periods"))
+    names = F.broadcast(rows.sparkSession.createDataFrame(
+        [("all",), ("train",), ("test",)], "split string"))
+    return (names.join(summary, "split", "left")
+            .select("split", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                    F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
+                    F.coalesce("periods", F.lit(0)).cast("bigint").alias("periods")))
 
 
 def time_index(rows: DataFrame, time: str = "year") -> DataFrame:

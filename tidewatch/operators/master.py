@@ -22,6 +22,7 @@ from tidewatch.operators.features import (
 from tidewatch.operators.labels import (
     clean_history, entity_window, in_excluded_era, pre_event_label, split_by_time,
 )
+from tidewatch.session import materialise
 
 FLAGS = ["jst", "joint", "bvx"]
 
@@ -128,7 +129,9 @@ def build_design(core: DataFrame, target: str = "joint", total_credit: bool = Tr
                          clean_history(flag).alias("_clean"))
     rows = (marked.where(F.col("_clean") & ~in_excluded_era(F.col("year")) & F.col("crisis").isNotNull())
             .drop("_clean").withColumn("split", split_by_time(F.col("year"), cutoff)))
-    rows, kept = design_ops.drop_constant(rows, preds)
+    # The labelled rows feed the constant-column check, the pooled statistics
+    # and the scaled output; written once, none of them rebuilds the panel.
+    rows, kept = design_ops.drop_constant(materialise(rows), preds)
     scaled = design_ops.pooled_zscores(rows, {p: p for p in kept}, fit_filter)
     complete = scaled.na.drop(subset=kept)
     return complete.select("iso", "year", "crisis", "split", *kept), kept

@@ -113,13 +113,18 @@ def complete_periods(df: DataFrame, entity: str = "iso", time: str = "year",
     """One row per entity and every period from its first to its last.
 
     ``observed`` tells whether a row existed; carried columns are NULL for
-    inserted periods. The calendar per entity is bounded by its span."""
+    inserted periods. One pass over an entity window: each observed row emits
+    itself and the missing periods up to the entity's next observed one, so
+    the input is neither aggregated nor joined back. Keys must be unique (one
+    row per entity and period, as in a panel)."""
     carry = carry or []
-    spans = df.groupBy(entity).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    grid = spans.select(entity, F.explode(F.sequence("_lo", "_hi")).alias(time))
-    have = df.select(entity, time, *carry).withColumn("observed", F.lit(True))
-    return (grid.join(have, [entity, time], "left")
-            .select(entity, time, F.coalesce("observed", F.lit(False)).alias("observed"), *carry))
+    nxt = F.lead(time, 1).over(Window.partitionBy(entity).orderBy(time))
+    gaps = df.select(entity, time, *carry, F.coalesce(nxt - 1, F.col(time)).alias("_last"))
+    filled = gaps.select(entity, time, *carry,
+                         F.explode(F.sequence(F.col(time), F.col("_last"))).alias("_period"))
+    observed = F.col("_period") == F.col(time)
+    return filled.select(entity, F.col("_period").alias(time), observed.alias("observed"),
+                         *[F.when(observed, F.col(c)).alias(c) for c in carry])
 
 
 def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -19,11 +19,13 @@ PATH_RATIO = 1e-4
 FOLDS = 10
 
 
-def training_design(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows of the two-signal design, written to the checkpoint folder
-    so that the iterative fits re-read a small table, not the whole lineage."""
+def training_design(spark: SparkSession, root: str, frame: DataFrame | None = None) -> DataFrame:
+    """Training rows of the two-signal design (of ``frame`` when given),
+    written to the checkpoint folder so that the iterative fits re-read a
+    small table, not the whole lineage."""
     checkpoint_root(spark)
-    train = credit_slope_frame(spark, root).where(F.col("split") == "train")
+    frame = credit_slope_frame(spark, root) if frame is None else frame
+    train = frame.where(F.col("split") == "train")
     return train.select("iso", "year", "label", *PREDICTORS, "features").checkpoint(eager=True)
 
 
@@ -157,7 +159,7 @@ def cv_lasso(spark: SparkSession, root: str) -> DataFrame:
 
 def credit_logit_scores(spark: SparkSession, root: str) -> DataFrame:
     """In-sample and out-of-sample probabilities of the plain credit-and-slope logit."""
-    beta = fit_logit_coefficients(training_design(spark, root))
     design = credit_slope_frame(spark, root)
+    beta = fit_logit_coefficients(training_design(spark, root, design))
     return design.select("iso", "year", "split", "label",
                          glm.logistic_score(F.col("features"), beta).alias("probability"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import chronology, design, evaluation, features, labels
 from tidewatch.plans.panel import SIGNAL_INPUTS, load_bank, load_panel
 from tidewatch.plans.sql import DESIGN_CTE
+from tidewatch.session import materialise
 from tidewatch.sources.schemas import MEASURES
 
 
@@ -94,7 +95,7 @@ SELECT predictor, CAST(distinct_values AS BIGINT) AS distinct_values, distinct_v
 def credit_slope_frame(spark: SparkSession, root: str) -> DataFrame:
     """Scaled two-predictor design: pooled z-scores of the credit change and
     the slope over all staying rows, complete rows only, features [1, z, z]."""
-    rows = staying_rows(spark, root, credit_slope_columns(), measures=SIGNAL_INPUTS)
+    rows = materialise(staying_rows(spark, root, credit_slope_columns(), measures=SIGNAL_INPUTS))
     scaled = design.pooled_zscores(rows, {"diff_credit": "z_credit", "slope": "z_slope"})
     return (scaled.where(F.col("z_credit").isNotNull() & F.col("z_slope").isNotNull())
             .select("iso", "year", "label", "split", "z_credit", "z_slope",

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -66,6 +66,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame that
+    reads it back, so later steps that use it more than once (a pooled
+    statistic joined back onto its own rows, say) do not recompute its
+    lineage from the raw tables, and a lost executor recomputes from here."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tidewatch/{job}/{uuid.uuid4().hex}"
