@@ -19,9 +19,9 @@ from tidewatch.operators import evaluation, glm, master, posterior, scoring, tvp
 from tidewatch.operators.design import pooled_zscores
 from tidewatch.operators.features import forward_return
 from tidewatch.plans import study
+from tidewatch.plans.design import panel_with_flags
 from tidewatch.plans.master import core_panel
-from tidewatch.plans.panel import load_panel
-from tidewatch.session import checkpoint_root, work_root
+from tidewatch.session import checkpoint_root, materialise, work_root
 from tidewatch.sources import models as store
 from tidewatch.sources.tables import read_table
 
@@ -227,13 +227,14 @@ def fit_tvp_linear(spark: SparkSession, root: str, horizon: int = 1) -> DataFram
     """Linear time-varying regression of the one-year-ahead (trimmed) equity
     return on the core predictors (total credit), horseshoe prior. One Spark
     pass gathers per-year least-squares statistics; the fit needs no more."""
-    checkpoint_root(spark)
-    core = core_panel(spark, root)
+    # The panel is built once; the predictors and the target both derive from it.
+    panel = materialise(panel_with_flags(spark, root))
+    core = master.select_core(master.build_master(panel))
     preds = master.spec_predictors(True)
-    fwd = forward_return(load_panel(spark, root)).select("iso", "year", F.col(f"fwd{horizon}").alias("y"))
-    rows = (core.join(fwd, ["iso", "year"])
-            .where(~(F.col("year").between(1914, 1918) | F.col("year").between(1933, 1945)))
-            .na.drop(subset=[*preds, "y"]))
+    fwd = forward_return(panel).select("iso", "year", F.col(f"fwd{horizon}").alias("y"))
+    rows = materialise(core.join(fwd, ["iso", "year"])
+                       .where(~(F.col("year").between(1914, 1918) | F.col("year").between(1933, 1945)))
+                       .na.drop(subset=[*preds, "y"]))
     rows = pooled_zscores(rows, {p: p for p in preds})
     index = rows.select("year").distinct().select(
         "year", F.row_number().over(Window.orderBy("year")).cast("int").alias("time_id"))
