@@ -243,28 +243,35 @@ def precision_blocks(info: np.ndarray, theta: np.ndarray, start: np.ndarray):
     return D, -qinv
 
 
+def _diagonal(E: np.ndarray) -> np.ndarray:
+    """The random-walk coupling block is diagonal (-1/theta^2); its diagonal
+    turns every product with it into an elementwise scaling."""
+    return np.diag(E).copy() if E.ndim == 2 else E
+
+
 def _forward(D: np.ndarray, E: np.ndarray):
     T = D.shape[0]
+    e = _diagonal(E)
+    ee = np.outer(e, e)                            # E X E' = X * e e'
     Sinv = np.empty_like(D)
-    S = D[0]
-    Sinv[0] = np.linalg.inv(S)
+    Sinv[0] = np.linalg.inv(D[0])
     for t in range(1, T):
-        S = D[t] - E @ Sinv[t - 1] @ E.T
-        Sinv[t] = np.linalg.inv(S)
+        Sinv[t] = np.linalg.inv(D[t] - Sinv[t - 1] * ee)
     return Sinv
 
 
 def solve_blocks(D: np.ndarray, E: np.ndarray, r: np.ndarray, Sinv=None) -> np.ndarray:
     """Solve H d = r for the block-tridiagonal H (diag D_t, off-diagonal E)."""
     Sinv = _forward(D, E) if Sinv is None else Sinv
+    e = _diagonal(E)
     T = D.shape[0]
     y = r.copy()
     for t in range(1, T):
-        y[t] = r[t] - E @ Sinv[t - 1] @ y[t - 1]
+        y[t] = r[t] - e * (Sinv[t - 1] @ y[t - 1])
     d = np.empty_like(r)
     d[T - 1] = Sinv[T - 1] @ y[T - 1]
     for t in range(T - 1, 0, -1):
-        d[t - 1] = Sinv[t - 1] @ (y[t - 1] - E.T @ d[t])
+        d[t - 1] = Sinv[t - 1] @ (y[t - 1] - e * d[t])
     return d
 
 
@@ -274,10 +281,11 @@ def block_covariances(Sinv: np.ndarray, E: np.ndarray):
     V = np.empty_like(Sinv)
     C = np.zeros_like(Sinv)
     V[T - 1] = Sinv[T - 1]
+    A = Sinv * _diagonal(E)[None, None, :]         # A_t = Sinv_t E'
     for t in range(T - 1, 0, -1):
-        A = Sinv[t - 1] @ E.T                      # p x p
-        V[t - 1] = Sinv[t - 1] + A @ V[t] @ A.T
-        C[t] = -(A @ V[t]).T
+        AV = A[t - 1] @ V[t]
+        V[t - 1] = Sinv[t - 1] + AV @ A[t - 1].T
+        C[t] = -AV.T
     return V, C
 
 
@@ -485,13 +493,13 @@ def _sample_paths(info: np.ndarray, grad: np.ndarray, beta: np.ndarray, theta: n
     rhs = grad + np.einsum("tab,tb->ta", info, beta)
     mode = solve_blocks(D, E, rhs, Sinv)
     T, p = beta.shape
+    e = _diagonal(E)
+    L = np.linalg.cholesky(Sinv + 1e-12 * np.eye(p))
     z = np.empty_like(beta)
-    L = np.linalg.cholesky(Sinv[T - 1] + 1e-12 * np.eye(p))
-    z[T - 1] = L @ rng.standard_normal(p)
+    z[T - 1] = L[T - 1] @ rng.standard_normal(p)
     for t in range(T - 1, 0, -1):
-        mean = -Sinv[t - 1] @ E.T @ z[t]
-        L = np.linalg.cholesky(Sinv[t - 1] + 1e-12 * np.eye(p))
-        z[t - 1] = mean + L @ rng.standard_normal(p)
+        mean = -Sinv[t - 1] @ (e * z[t])
+        z[t - 1] = mean + L[t - 1] @ rng.standard_normal(p)
     return mode + z
 
 
