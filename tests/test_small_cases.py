@@ -164,3 +164,24 @@ def test_rename_family_and_scope(spark):
     assert tagged.columns == ["iso", "year", "diff_x_dom", "level_y_dom"]
     assert stats.tag_scope(tagged, ["diff_x_dom"], "_glo", "_dom").columns[2] == "diff_x_glo"
     assert stats.select_rename(df, {"iso": "country", "diff_x": "x"}).columns == ["country", "x"]
+
+
+def test_complete_periods_fills_gaps_only_inside_each_span(spark):
+    df = spark.createDataFrame([("A", 2000, 1.0), ("A", 2003, None), ("A", 2004, 4.0), ("B", 1990, 9.0)],
+                               "iso string, year int, gdp double")
+    got = sorted(tuple(r) for r in stats.complete_periods(df, carry=["gdp"]).collect())
+    assert got == [("A", 2000, True, 1.0), ("A", 2001, False, None), ("A", 2002, False, None),
+                   ("A", 2003, True, None), ("A", 2004, True, 4.0), ("B", 1990, True, 9.0)]
+
+
+def test_design_summary_keeps_an_empty_split(spark):
+    rows = spark.createDataFrame([("A", 1950, 1, "train"), ("B", 1950, 0, "train"), ("A", 1960, None, "train")],
+                                 "iso string, year int, label int, split string")
+    got = {r["split"]: (r["rows"], r["positives"], r["periods"]) for r in design.design_summary(rows).collect()}
+    assert got == {"all": (3, 1, 2), "train": (3, 1, 2), "test": (0, 0, 0)}
+
+
+def test_design_summary_of_no_rows(spark):
+    rows = spark.createDataFrame([], "iso string, year int, label int, split string")
+    got = {r["split"]: (r["rows"], r["positives"], r["periods"]) for r in design.design_summary(rows).collect()}
+    assert got == {"all": (0, 0, 0), "train": (0, 0, 0), "test": (0, 0, 0)}
