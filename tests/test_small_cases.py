@@ -185,3 +185,11 @@ def test_design_summary_of_no_rows(spark):
     rows = spark.createDataFrame([], "iso string, year int, label int, split string")
     got = {r["split"]: (r["rows"], r["positives"], r["periods"]) for r in design.design_summary(rows).collect()}
     assert got == {"all": (0, 0, 0), "train": (0, 0, 0), "test": (0, 0, 0)}
+
+
+def test_complete_periods_with_a_repeated_key(spark):
+    df = spark.createDataFrame([("A", 2000, 1.0), ("A", 2000, 1.0), ("A", 2002, 2.0)],
+                               "iso string, year int, gdp double")
+    got = sorted(tuple(r) for r in stats.complete_periods(df, carry=["gdp"]).collect())
+    assert got == [("A", 2000, True, 1.0), ("A", 2000, True, 1.0), ("A", 2001, False, None),
+                   ("A", 2002, True, 2.0)]

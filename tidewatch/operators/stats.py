@@ -115,11 +115,13 @@ def complete_periods(df: DataFrame, entity: str = "iso", time: str = "year",
     ``observed`` tells whether a row existed; carried columns are NULL for
     inserted periods. One pass over an entity window: each observed row emits
     itself and the missing periods up to the entity's next observed one, so
-    the input is neither aggregated nor joined back. Keys must be unique (one
-    row per entity and period, as in a panel)."""
+    the input is neither aggregated nor joined back. A repeated key (not
+    expected in a panel) yields one observed row per copy, as a join would."""
     carry = carry or []
     nxt = F.lead(time, 1).over(Window.partitionBy(entity).orderBy(time))
-    gaps = df.select(entity, time, *carry, F.coalesce(nxt - 1, F.col(time)).alias("_last"))
+    # A repeated key would give next - 1 < year; the guard keeps the sequence ascending.
+    last = F.greatest(F.coalesce(nxt - 1, F.col(time)), F.col(time))
+    gaps = df.select(entity, time, *carry, last.alias("_last"))
     filled = gaps.select(entity, time, *carry,
                          F.explode(F.sequence(F.col(time), F.col("_last"))).alias("_period"))
     observed = F.col("_period") == F.col(time)
