@@ -18,6 +18,7 @@ from tidewatch.functions.ranks import QUANTILE_BANDS, exact_quantiles
 from tidewatch.operators import evaluation, glm, master, posterior, scoring, tvp
 from tidewatch.operators.design import pooled_zscores
 from tidewatch.operators.features import forward_return
+from tidewatch.operators.labels import in_excluded_era
 from tidewatch.plans import study
 from tidewatch.plans.design import panel_with_flags
 from tidewatch.plans.master import core_panel
@@ -233,7 +234,7 @@ def fit_tvp_linear(spark: SparkSession, root: str, horizon: int = 1) -> DataFram
     preds = master.spec_predictors(True)
     fwd = forward_return(panel).select("iso", "year", F.col(f"fwd{horizon}").alias("y"))
     rows = materialise(core.join(fwd, ["iso", "year"])
-                       .where(~(F.col("year").between(1914, 1918) | F.col("year").between(1933, 1945)))
+                       .where(~in_excluded_era(F.col("year")))
                        .na.drop(subset=[*preds, "y"]))
     rows = pooled_zscores(rows, {p: p for p in preds})
     index = rows.select("year").distinct().select(
