@@ -80,5 +80,15 @@ def work_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidewatch/{job}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, job: str = "intermediate") -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared checkpoint folder and read it back.
+
+    Like :func:`materialise`, but the steps before are run only once, which counts where
+    they are costly Python stages, and readers take only the columns they need."""
+    path = work_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
