@@ -96,8 +96,8 @@ def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix(out)
 
 
-def split(texts: Texts) -> Words:
-    """The words of a block of texts."""
+def spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``start``, ``end`` and ``first`` of the words of a block of texts."""
     data, bounds = texts.data, texts.bounds
     word = np.zeros(len(data) + 2, bool)
     word[1:-1] = ~SPACE[data]
@@ -106,7 +106,13 @@ def split(texts: Texts) -> Words:
     starts[edge] = word[1:-1][edge]
     ends[edge[1:] - 1] = word[1:-1][edge[1:] - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(_span_hashes(data, start, end), start, end, np.searchsorted(start, bounds))
+    return start, end, np.searchsorted(start, bounds)
+
+
+def split(texts: Texts) -> Words:
+    """The words of a block of texts."""
+    start, end, first = spans(texts)
+    return Words(_span_hashes(texts.data, start, end), start, end, first)
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
