@@ -20,10 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm import words as W
+from tidewatch.llm.folds import held_out
 
 UNKNOWN = "und"
 BUCKETS = 1 << 17
@@ -211,11 +212,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
                              "spans array<struct<start: bigint, end: bigint, lang: string>>"))
 
 
-def held_out(fold: int, folds: int) -> Column:
-    """Whether a document belongs to the fold that is kept from learning; a null id never does."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def document_languages(spark, sf_dir: str) -> DataFrame:
     """Learn from three of four documents and label them all."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
