@@ -23,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.session import saved
+
 KINDS = ["email", "ip", "card", "phone"]
 
 # A match can begin at the start of a run of its characters or where the last match ended. Saying so,
@@ -47,10 +49,12 @@ MIN_CERTAINTY = 0.9
 MIN_EXAMPLES = 50
 
 
-def with_matches(df: DataFrame, name: str, text: str, pattern: str) -> DataFrame:
+def with_matches(df: DataFrame, name: str, text: str, pattern: str, needs: str = "") -> DataFrame:
     """Add an array of the pattern's matches in a text column: ``start``, ``end`` (code points, end
-    exclusive), ``hit``, and the characters ``before`` and ``after`` it."""
-    df = (df.withColumn("_hits", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    exclusive), ``hit``, and the characters ``before`` and ``after`` it. Texts without the string
+    ``needs`` have none, and are not searched."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    df = (df.withColumn("_hits", F.when(F.col(text).contains(needs), hits).otherwise(F.array().cast("array<string>")))
           .withColumn("_gaps", F.when(F.size("_hits") > 0, F.split(text, pattern, -1)).otherwise(F.array(F.lit("")))))
     n = F.size("_hits")
     parts = F.arrays_zip(F.col("_hits").alias("hit"), F.slice("_gaps", 1, n).alias("gap"), F.slice("_gaps", 2, n).alias("next"))
@@ -110,7 +114,7 @@ def find_by_rule(df: DataFrame, text: str = "text") -> DataFrame:
     df = df.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     found = []
     for kind, pattern in RULES.items():
-        df = with_matches(df, f"_{kind}", "_text", pattern)
+        df = with_matches(df, f"_{kind}", "_text", pattern, {"email": "@", "phone": "+"}.get(kind, ""))
         found.append(_valid_spans(kind))
     return df.withColumn("base", F.concat(*found)).drop("_text", *(f"_{kind}" for kind in RULES))
 
@@ -156,7 +160,7 @@ def learn_judge(documents: DataFrame, texts: int = FIT_TEXTS) -> ProposalJudge:
     names = list(_features(F.col("p")))
     rows = rows.select(F.col("p.known").cast("double").alias("label"), *[c.alias(n) for n, c in _features(F.col("p")).items()],
                        (F.crc32(F.col("p.hit").cast("binary")) % 4 == 0).alias("apart"))
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("label", "features", "apart").checkpoint()
+    rows = saved(VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("label", "features", "apart"))
     n = {(r["label"], r["apart"]): r["count"] for r in rows.groupBy("label", "apart").count().collect()}
     if min(n.get((label, apart), 0) for label in (0.0, 1.0) for apart in (False, True)) < MIN_EXAMPLES / 4:
         return ProposalJudge([], 1.0)
