@@ -186,8 +186,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
         score = np.where(known, letters.max(1) / np.maximum(letters.sum(1), 1), 0.0)
         changes = np.flatnonzero(np.diff(text * k + found, prepend=-1)) if len(text) else np.empty(0, int)
         changes = changes[known[text[changes]]]
-        until = np.append(changes[1:], len(text)) - 1
-        until = np.minimum(until, f.first[text[changes] + 1] - 1) if len(changes) else until
+        until = np.minimum(np.append(changes, len(text))[1:] - 1, f.first[text[changes] + 1] - 1)
         chars = np.concatenate(([0], np.cumsum(texts.data & 0xC0 != 0x80)))
         origin = chars[texts.bounds[text[changes]]]
         runs = pa.StructArray.from_arrays(
