@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_frame
+from tidewatch.operators.panel import build_panel, panel_as_of
 from tidewatch.plans import ingest as I
 from tidewatch.plans.panel import LATEST_VINTAGE_PANEL_SQL
 from tidewatch.session import work_root
 from tidewatch.sources.schemas import MACRO_RELEASES, MEASURES
+from tidewatch.sources.tables import read_table
 from tidewatch.streaming.panel_store import PANEL_COLUMNS, PanelTable, start_panel_stream
 
 CASES = [
@@ -28,7 +31,7 @@ def test_ingest_matches_reference_sql(spark, request, tables, job, sql, key):
 
 
 def test_upsert_ends_with_the_latest_vintage_panel(spark, odd):
-    got = I.upsert_panel_releases(spark, odd, rounds=3).toPandas()
+    got = I.upsert_panel_releases(spark, odd).toPandas()
     assert_same(got, duckdb_frame(LATEST_VINTAGE_PANEL_SQL, odd), ["iso", "year"])
 
 
@@ -84,3 +87,16 @@ def test_stream_survives_a_restart(spark, tmp_path):
     winners = {(r.iso, r.year): r.release_id for r in got.itertuples()}
     assert winners == {k: v[1] for k, v in best.items()}
     assert list(got.columns) == PANEL_COLUMNS and set(MEASURES) <= set(got.columns)
+
+
+def test_history_gives_the_panel_of_any_day(spark, odd):
+    raw = read_table(spark, odd, "macro_releases")
+    history = I.panel_history(spark, odd)
+    days = raw.selectExpr("percentile(unix_date(date(received_at)), array(0, 0.1, 0.5, 1)) d").first()["d"]
+    for day in (dt.date(1970, 1, 1) + dt.timedelta(days=int(d)) for d in days):
+        then = build_panel(raw.where(F.col("received_at") < F.lit(day + dt.timedelta(days=1))))
+        known = panel_as_of(history, str(day))
+        assert known.count() == then.count() and known.exceptAll(then).count() == 0
+    gaps = history.alias("a").join(history.alias("b"), ["iso", "year"]).where(
+        "a.valid_from < b.valid_from AND (a.valid_to IS NULL OR a.valid_to >= b.valid_from)")
+    assert gaps.count() == 0

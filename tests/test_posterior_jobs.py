@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same, duckdb_frame
+from tidewatch.operators.posterior import density_by_chain
 from tidewatch.plans import posterior as Q
 from tidewatch.session import work_root
 from tidewatch.sources import models as store
@@ -95,3 +96,14 @@ def test_model_store_replaces_only_the_rewritten_run(spark):
     assert got["median"].tolist() == [5.0, 2.0]
     coefs, theta = store.read_model(spark, root, "train1990", "train1990/b")
     assert coefs.count() == 1 and theta.count() == 0
+
+
+def test_density_holds_on_heavy_tails(spark):
+    # Half-Cauchy values, the shape that a shrunken step size has.
+    values = 0.002 * np.abs(np.random.default_rng(4).standard_cauchy(4000))
+    values = values[values <= 5]
+    rows = [(1, "x", 1, i, float(v)) for i, v in enumerate(values)]
+    theta = spark.createDataFrame(rows, "run_id long, varname string, chain int, draw int, value double")
+    got = density_by_chain(theta).orderBy("point").toPandas()["density"].to_numpy()
+    _, direct = _direct_density(values)
+    assert np.max(np.abs(got - direct)) <= 0.02 * direct.max()

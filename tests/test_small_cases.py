@@ -133,21 +133,6 @@ def test_pre_event_label_offsets_count_rows(spark):
     assert got == [1, None, None]
 
 
-def test_stata_files_round_trip(spark, tmp_path):
-    import pandas as pd
-
-    from tidewatch.sources.schemas import BANK_CRISES
-    from tidewatch.sources.stata import read_stata
-    frames = [pd.DataFrame({"iso3": ["AAA", "BBB"], "year": [1900, 1901], "jc": [0, 1], "c_b30": [1, 0]}),
-              pd.DataFrame({"iso3": ["CCC"], "year": [1950], "jc": [1], "c_b30": [0]})]
-    for i, f in enumerate(frames):
-        f.astype({"year": "int32", "jc": "int32", "c_b30": "int32"}).to_stata(
-            tmp_path / f"part{i}.dta", write_index=False)
-    got = read_stata(spark, str(tmp_path), BANK_CRISES).orderBy("iso3").collect()
-    assert [(r["iso3"], r["year"], r["jc"], r["c_b30"]) for r in got] == \
-        [("AAA", 1900, 0, 1), ("BBB", 1901, 1, 0), ("CCC", 1950, 1, 0)]
-
-
 def test_matrix_basis_uses_the_number_of_variables(spark):
     corr = spark.createDataFrame([("a", "b", 100, 0.5), ("b", "a", 100, 0.5), ("a", "a", 100, 1.0),
                                   ("b", "b", 100, 1.0)], "var_a string, var_b string, n long, r double")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.columns import clamp, safe_div
 from tidewatch.functions.ranks import exact_quantiles
 from tidewatch.operators.labels import entity_window
+from tidewatch.session import saved
 
 # Level indicators derived from a release: name -> expression.
 def level_columns() -> dict[str, Column]:
@@ -138,16 +139,14 @@ def peer_mean(df: DataFrame, cols: list[str], time: str = "year", suffix: str =
     """For each row, the mean of each column over the **other** rows of the
     same period with a non-null value (NULL if there are none).
 
-    Sums and counts per period come from a window over the period, and the
-    row's own value is taken out. The input is a panel (one row per entity and
-    period), so a period partition holds at most one row per entity; the
-    window shuffles that frame once instead of recomputing it for a separate
-    aggregate and join.
+    The frame is written once, summed and counted per period by partial
+    aggregation, and joined to those totals (one row per calendar year), from
+    which the row's own value is taken out. No period is gathered in one task.
     """
-    w = Window.partitionBy(time)
-    joined = df.withColumns({
-        **{f"_s_{c}": F.sum(c).over(w) for c in cols},
-        **{f"_n_{c}": F.count(c).over(w) for c in cols}})
+    df = saved(df, "peers")
+    totals = df.groupBy(F.col(time).alias("_time")).agg(
+        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_n_{c}") for c in cols])
+    joined = df.join(F.broadcast(totals), F.col(time).eqNullSafe(F.col("_time")))
     out = {}
     for c in cols:
         own = F.col(c)

@@ -11,7 +11,7 @@ history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import nan_to_null, normalise_code
@@ -72,3 +72,33 @@ def build_panel(raw_releases: DataFrame, measures: list[str] | None = None) -> D
     a job that needs few measures names them and the scan reads only those."""
     values = PANEL_VALUE_COLUMNS if measures is None else ["release_id", "vintage", "crisis_jst", *measures]
     return latest_vintage(clean_releases(raw_releases), values=values)
+
+
+def arrival_day(ts: Column) -> Column:
+    """UTC calendar day of a timestamp as a day number, whatever the session zone."""
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+
+
+def panel_history(raw_releases: DataFrame) -> DataFrame:
+    """Every release that was ever current at the end of a UTC day, with ``valid_from`` and
+    ``valid_to``, the first and last such day (NULL while it still is).
+
+    This applies releases day by day in one job: the best release of each economy-year and arrival
+    day replaces the stored one only if it is newer than all before it. Late releases of an older
+    vintage and re-delivered ones leave no trace. Where ``valid_to`` is NULL, the rows are the panel."""
+    daily = latest_vintage(clean_releases(raw_releases).withColumn("_day", arrival_day(F.col("received_at"))), keys=("iso", "year", "_day"))
+    by_day = Window.partitionBy("iso", "year").orderBy("_day")
+    order = F.struct("vintage", "release_id")
+    before = F.max(order).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    date = lambda n: F.date_add(F.lit("1970-01-01").cast("date"), n)
+    return (daily.withColumn("_before", before).where(F.col("_before").isNull() | (order > F.col("_before")))
+            .withColumn("_next", F.lead("_day").over(by_day))
+            .select("iso", "year", date(F.col("_day")).alias("valid_from"), date(F.col("_next") - 1).alias("valid_to"),
+                    *PANEL_VALUE_COLUMNS))
+
+
+def panel_as_of(history: DataFrame, day: str) -> DataFrame:
+    """The panel as it was known at the end of ``day`` (such as ``2019-12-31``)."""
+    then = F.lit(day).cast("date")
+    return (history.where((F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") >= then)))
+            .drop("valid_from", "valid_to"))

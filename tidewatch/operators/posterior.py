@@ -160,7 +160,8 @@ def assign_chains(draws: DataFrame, k: int = 4) -> DataFrame:
 # --- kernel densities -------------------------------------------------------
 
 DENSITY_POINTS = 512
-DENSITY_BINS = 4096
+# Width of the cells that draws are gathered in, as a share of the bandwidth.
+DENSITY_CELL = 0.05
 
 
 def bandwidth_nrd0(sd: F.Column, iqr: F.Column, first_abs: F.Column, n: F.Column) -> F.Column:
@@ -178,8 +179,11 @@ def _density_task(points: int):
         x = lo + np.arange(points) * ((hi - lo) / (points - 1))
         centres = pdf["_centre"].to_numpy(dtype=float)
         weights = pdf["_w"].to_numpy(dtype=float)
-        z = (x[:, None] - centres[None, :]) / bw
-        dens = (np.exp(-0.5 * z * z) @ weights) / (n * bw * np.sqrt(2 * np.pi))
+        dens = np.zeros(points)
+        for k in range(0, len(centres), 4096):
+            z = (x[:, None] - centres[None, k:k + 4096]) / bw
+            dens += np.exp(-0.5 * z * z) @ weights[k:k + 4096]
+        dens /= n * bw * np.sqrt(2 * np.pi)
         keys = {c: pdf[c].iloc[0] for c in ("run_id", "varname", "chain")}
         return pd.DataFrame({**{c: [v] * points for c, v in keys.items()},
                              "point": np.arange(1, points + 1, dtype=np.int32),
@@ -187,15 +191,14 @@ def _density_task(points: int):
     return run
 
 
-def density_by_chain(theta: DataFrame, points: int = DENSITY_POINTS,
-                     bins: int = DENSITY_BINS) -> DataFrame:
+def density_by_chain(theta: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density of each (run, variable, chain) sample on
     ``points`` evenly spaced x from min - 3bw to max + 3bw.
 
-    Draws are first linearly binned onto ``bins`` cells per group by a Spark
-    aggregate, so the per-group pandas step sees at most ``bins`` rows however
-    many draws there are; with bins much finer than the bandwidth the binned
-    density matches the direct sum to well under 1% of its peak."""
+    Draws are first shared out linearly between the ends of narrow cells by a Spark
+    aggregate. Cells are a fixed part of the bandwidth wide, so the density matches
+    the direct sum to well under 1% of its peak whatever the sample's tails, and
+    only cells that hold draws reach the per-group step."""
     keys = ["run_id", "varname", "chain"]
     q = exact_quantiles(theta, keys, "value", {"_q25": 0.25, "_q75": 0.75})
     w_first = F.min_by(F.abs(F.col("value")), F.col("draw"))
@@ -209,9 +212,9 @@ def density_by_chain(theta: DataFrame, points: int = DENSITY_POINTS,
              .withColumn("_hi", F.col("_max") + 3 * F.col("_bw")))
     # Group statistics are one row per group (bounded by runs x variables x chains).
     joined = theta.select(*keys, "value").join(stats, keys)
-    step = (F.col("_hi") - F.col("_lo")) / (bins - 1)
+    step = F.col("_bw") * DENSITY_CELL
     pos = (F.col("value") - F.col("_lo")) / step
-    cell = F.floor(pos).cast("int")
+    cell = F.floor(pos)
     frac = pos - F.floor(pos)
     spread = joined.select(
         *keys, "_lo", "_hi", "_bw", "_n",

@@ -1,15 +1,12 @@
 """Session settings and the shared work folder.
 
-Jobs that must cut lineage or persist intermediate tables write under the
-folder the cluster names in ``spark.checkpoint.dir``. On a cluster the library
-never picks a machine-local folder: without that setting :func:`work_root`
-refuses to run. A single-machine ``local`` session may fall back to a fresh
-temporary folder, since there the driver's disk is all the cluster has.
+Jobs that must cut lineage or persist intermediate tables write under the folder
+that ``spark.checkpoint.dir`` names, or in the shared warehouse if it is not set.
+The library never picks a machine-local folder of its own.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,27 +37,14 @@ def build_session(master: str | None = None, app_name: str = "tidewatch",
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the settings that jobs rely on for correct results (UTC days)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; also registers it with the context.
 
-    On a cluster the folder must be named in ``spark.checkpoint.dir``. Only a
-    single-machine ``local`` session, where the driver's disk is the whole
-    cluster, falls back to a fresh temporary folder (recorded in the setting
-    so that every later job of the session uses the same one)."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tidewatch-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+    That is the folder named in ``spark.checkpoint.dir``, or else one inside the
+    session's warehouse, which all executors share as well."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -82,33 +82,6 @@ class PanelTable:
          .partitionBy(PARTITION).parquet(self.path))
 
 
-def arrival_day(ts: F.Column) -> F.Column:
-    """UTC calendar day of a timestamp as a day number, whatever the session zone."""
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
-
-
-def apply_arrival_batches(raw: DataFrame, table: PanelTable, rounds: int = 8) -> list[tuple[int, int]]:
-    """Merge releases into ``table`` in arrival-day order.
-
-    Days are applied in ``rounds`` merges over consecutive day ranges (each a
-    day batch or a run of them; see the module notes on why that is exact).
-    Returns the (first_day, last_day) range of each merge."""
-    spark = raw.sparkSession
-    checkpoint_root(spark)
-    dated = raw.withColumn("_day", arrival_day(F.col("received_at"))).checkpoint(eager=True)
-    span = dated.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
-    if span["lo"] is None:
-        return []
-    lo, hi = int(span["lo"]), int(span["hi"])
-    width = max(1, -(-(hi - lo + 1) // rounds))
-    ranges = []
-    for start in range(lo, hi + 1, width):
-        end = min(hi, start + width - 1)
-        table.merge(dated.where(F.col("_day").between(start, end)).drop("_day"))
-        ranges.append((start, end))
-    return ranges
-
-
 def start_panel_stream(spark: SparkSession, landing: str, table: PanelTable, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True):
     """Start a streaming job that keeps ``table`` up to date from release files
