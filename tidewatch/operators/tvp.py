@@ -6,42 +6,39 @@ for the linear variant), ``beta_1 ~ N(0, diag(start^2))`` and
 start scales get sparsity priors (horseshoe, horseshoe with a chosen global
 scale ``tau0``, or normal-gamma-gamma).
 
-Observations touch the model only through their own period's coefficients,
-so one Spark aggregate per iteration yields everything the fit needs: per run
-and period the log-likelihood, gradient and information matrix
-(:func:`period_statistics`). Their size is runs x periods x p^2, independent of
-the number of rows. One task per run then (:func:`laplace_update`), with the
-likelihood replaced by its quadratic expansion at the current path:
-
-* solves for the whole coefficient path: the posterior precision is block
-  tridiagonal, solved in O(T p^3) by block elimination (the information form
-  of a Kalman smoother);
-* computes posterior covariances of the path under that Laplace approximation;
-* updates the scales (EM: expected squared increments, then conditional modes
-  of the prior scales), and repeats until the scales settle.
-
-The next pass re-expands the likelihood at the new path, until it stops moving.
-
-Draws (:func:`draw_paths`) are generated in Spark tasks, one per run and chain,
-from the final statistics: step sizes from their conditional given the path,
-then the whole path by backward sampling. This is an approximation of the full
-posterior (it conditions on a Gaussian approximation of the likelihood), not a
-Markov chain sampler.
+Observations touch the model only through their own period's coefficients, so
+one Spark aggregate (:func:`period_statistics`) yields, per run and period, the
+log-likelihood, gradient and information matrix: runs x periods x p^2 numbers,
+independent of the number of rows. A logit fit (:func:`fit_paths`) repeats it
+until the most likely path stops moving, then samples step sizes, prior scales
+and paths from the quadratic expansion of the likelihood there, one task per
+run (:mod:`tidewatch.operators.path_sampler`). For the linear model the
+statistics are exact and one pass over the rows is enough.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.path_sampler import Prior, sample_posterior
 
-THETA_MAX = 5.0
-SCALE_FLOOR = 1e-3
+log = logging.getLogger(__name__)
+
+CHAINS = 4
+WARMUP = 1000
+DRAWS = 1000
+#: Passes of the short run that finds typical scales for the expansion of the likelihood.
+PILOT = 300
+#: Smallest step size at which the likelihood is expanded. Draws know no such limit.
+EXPANSION_STEP = 0.01
+QUANTILES = {"p05": 0.05, "p16": 0.16, "median": 0.5, "p84": 0.84, "p95": 0.95}
 
 
 # --- distributed statistics ------------------------------------------------------
@@ -79,11 +76,11 @@ def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
     upper triangle ``h_a_c`` of the information matrix (minus the Hessian) at
     the period's coefficients.
 
-    ``design`` has ``run_id, time_id, features, label``; ``coefs`` has
-    ``run_id, time_id, beta`` and is bounded by runs x periods, so it is
-    broadcast. For the linear model the statistics are those of least squares
+    ``design`` has ``variant, time_id, features, label``, where runs on the same rows
+    share a variant; ``coefs`` has ``variant, run_id, time_id, beta`` and is bounded by
+    runs x periods, so it is broadcast. For the linear model the statistics are those of least squares
     (``sum x x'``, ``sum x (y - x.b)``, ``-1/2 sum (y - x.b)^2``)."""
-    joined = design.join(F.broadcast(coefs), ["run_id", "time_id"])
+    joined = design.join(F.broadcast(coefs), ["variant", "time_id"])
     terms = joined.select("run_id", "time_id", *_row_terms(p_max, linear))
     rows = terms.select("run_id", "time_id", *[f"x_{j}" for j in range(p_max)],
                         *_stat_columns(p_max, linear))
@@ -108,126 +105,6 @@ def period_likelihood_table(stats: DataFrame, dims: DataFrame, p_max: int) -> Da
         F.filter(h, lambda v, i: (F.floor(i / pm) < F.col("p")) & (i % pm < F.col("p"))).alias("hessian"))
 
 
-def collect_statistics(stats: DataFrame, runs: dict, p_max: int) -> dict:
-    """Small per-run arrays from the per-period statistics: n (T), loglik (T),
-    g (T, p), info (T, p, p)."""
-    out = {}
-    for rid, spec in runs.items():
-        T, p = spec.T, spec.p
-        out[rid] = {"n": np.zeros(T), "ll": np.zeros(T), "g": np.zeros((T, p)),
-                    "info": np.zeros((T, p, p))}
-    for row in stats.collect():
-        rid, t = row["run_id"], row["time_id"] - 1
-        if rid not in out:
-            continue
-        s = out[rid]
-        p = runs[rid].p
-        s["n"][t] = row["n"]
-        s["ll"][t] = row["loglik"]
-        s["g"][t] = [row[f"g_{j}"] or 0.0 for j in range(p)]
-        for a in range(p):
-            for c in range(a, p):
-                v = row[f"h_{a}_{c}"] or 0.0
-                s["info"][t, a, c] = v
-                s["info"][t, c, a] = v
-    return out
-
-
-# --- priors -------------------------------------------------------------------------
-
-@dataclass
-class Prior:
-    """Prior on step sizes and start values: ``horseshoe``, ``reghorse`` (with
-    global scale ``tau0``) or ``NGG`` (with gamma hyper-parameters)."""
-
-    kind: str = "horseshoe"
-    tau0: float = 1.0
-    a_xi: float = 0.1
-    c_xi: float = 0.1
-    kappa_b: float = 20.0
-    a_tau: float = 0.1
-    c_tau: float = 0.1
-    lambda_b: float = 20.0
-
-
-def _half_cauchy_local(second_moment: np.ndarray, tau: float) -> np.ndarray:
-    """Mode of a local scale lambda ~ C+(0, 1) given E[x^2] for x ~ N(0, (tau lambda)^2)."""
-    a = second_moment / (2 * tau * tau)
-    v = ((2 * a - 1) + np.sqrt((2 * a - 1) ** 2 + 24 * a)) / 6
-    return np.sqrt(np.maximum(v, SCALE_FLOOR ** 2))
-
-
-def _half_cauchy_global(second_moment: np.ndarray, lam: np.ndarray, tau0: float) -> float:
-    """Mode of a global scale tau ~ C+(0, tau0) given local scales."""
-    p = len(lam)
-    b = float(np.sum(second_moment / (2 * lam * lam)))
-    t0 = tau0 * tau0
-    v = ((2 * b - p * t0) + np.sqrt((2 * b - p * t0) ** 2 + 8 * (p + 2) * b * t0)) / (2 * (p + 2))
-    return float(np.sqrt(max(v, SCALE_FLOOR ** 2)))
-
-
-def _gamma_scale_mode(second_moment: np.ndarray, a: float, rate: np.ndarray) -> np.ndarray:
-    """Mode of sigma ~ Gamma(a, rate) given E[x^2] for x ~ N(0, sigma^2):
-    the positive root of rate s^3 - (a - 2) s^2 - E = 0."""
-    out = np.empty_like(second_moment)
-    for j, (e, r) in enumerate(zip(second_moment, rate)):
-        roots = np.roots([r, -(a - 2.0), 0.0, -max(e, 1e-300)])
-        real = roots[np.abs(roots.imag) < 1e-9].real
-        out[j] = max(real[real > 0].max() if np.any(real > 0) else SCALE_FLOOR, SCALE_FLOOR)
-    return out
-
-
-@dataclass
-class ScaleState:
-    theta: np.ndarray
-    start: np.ndarray
-    lam_theta: np.ndarray
-    tau_theta: float
-    lam_start: np.ndarray
-    tau_start: float
-    kappa: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    lam_ngg: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-
-def initial_scales(p: int, prior: Prior) -> ScaleState:
-    ones = np.ones(p)
-    return ScaleState(theta=0.1 * ones, start=1.0 * ones, lam_theta=ones.copy(),
-                      tau_theta=0.1, lam_start=ones.copy(), tau_start=1.0,
-                      kappa=prior.kappa_b * ones, lam_ngg=prior.lambda_b * ones)
-
-
-def _theta_mode(incr2: np.ndarray, steps: int, scale: np.ndarray) -> np.ndarray:
-    """Mode of theta given expected squared increments under N+(0, scale)."""
-    c = 1.0 / (scale * scale)
-    u = (-steps + np.sqrt(steps * steps + 4.0 * incr2 * c)) / (2.0 * c)
-    return np.clip(np.sqrt(np.maximum(u, 0.0)), SCALE_FLOOR, THETA_MAX)
-
-
-def update_scales(st: ScaleState, prior: Prior, incr2: np.ndarray, start2: np.ndarray,
-                  steps: int) -> ScaleState:
-    """One EM update of step sizes and start scales from the expected squared
-    increments ``incr2`` (summed over periods) and expected squared start values."""
-    if prior.kind in ("horseshoe", "reghorse"):
-        tau0 = prior.tau0 if prior.kind == "reghorse" else 1.0
-        theta = _theta_mode(incr2, steps, st.tau_theta * st.lam_theta)
-        lam_t = _half_cauchy_local(theta * theta, st.tau_theta)
-        tau_t = _half_cauchy_global(theta * theta, lam_t, tau0)
-        lam_s = _half_cauchy_local(start2, st.tau_start)
-        tau_s = _half_cauchy_global(start2, lam_s, 1.0)
-        start = np.maximum(tau_s * lam_s, SCALE_FLOOR)
-        return ScaleState(theta, start, lam_t, tau_t, lam_s, tau_s, st.kappa, st.lam_ngg)
-    # Normal-gamma-gamma: theta ~ N+(0, xi), xi ~ G(a_xi, a_xi kappa / 2),
-    # kappa ~ G(c_xi, c_xi / kappa_b); the same form for the start values.
-    xi = st.lam_theta
-    theta = _theta_mode(incr2, steps, xi)
-    xi = _gamma_scale_mode(theta * theta, prior.a_xi, prior.a_xi * st.kappa / 2)
-    kappa = (prior.a_xi + prior.c_xi) / (prior.a_xi * xi / 2 + prior.c_xi / prior.kappa_b)
-    tau = _gamma_scale_mode(start2, prior.a_tau, prior.a_tau * st.lam_ngg / 2)
-    lam = (prior.a_tau + prior.c_tau) / (prior.a_tau * tau / 2 + prior.c_tau / prior.lambda_b)
-    return ScaleState(theta, np.maximum(tau, SCALE_FLOOR), xi, st.tau_theta, st.lam_start,
-                      st.tau_start, kappa, lam)
-
-
 # --- block-tridiagonal algebra -------------------------------------------------------
 
 def precision_blocks(info: np.ndarray, theta: np.ndarray, start: np.ndarray):
@@ -275,301 +152,158 @@ def solve_blocks(D: np.ndarray, E: np.ndarray, r: np.ndarray, Sinv=None) -> np.n
     return d
 
 
-def block_covariances(Sinv: np.ndarray, E: np.ndarray):
-    """Marginal covariances V_t and lag-one covariances C_t = Cov(b_t, b_{t-1})."""
-    T = Sinv.shape[0]
-    V = np.empty_like(Sinv)
-    C = np.zeros_like(Sinv)
-    V[T - 1] = Sinv[T - 1]
-    A = Sinv * _diagonal(E)[None, None, :]         # A_t = Sinv_t E'
-    for t in range(T - 1, 0, -1):
-        AV = A[t - 1] @ V[t]
-        V[t - 1] = Sinv[t - 1] + AV @ A[t - 1].T
-        C[t] = -AV.T
-    return V, C
-
-
-def prior_gradient(beta: np.ndarray, theta: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Gradient of the negative log prior of the path."""
-    qinv = 1.0 / (theta * theta)
-    grad = np.zeros_like(beta)
-    grad[0] += beta[0] / (start * start)
-    if beta.shape[0] > 1:
-        diff = (beta[1:] - beta[:-1]) * qinv
-        grad[1:] += diff
-        grad[:-1] -= diff
-    return grad
-
-
-def expected_moments(beta: np.ndarray, V: np.ndarray, C: np.ndarray):
-    """Expected squared increments (summed over periods) and squared start values."""
-    d = beta[1:] - beta[:-1]
-    dv = (np.einsum("tjj->tj", V[1:]) + np.einsum("tjj->tj", V[:-1]) - 2 * np.einsum("tjj->tj", C[1:]))
-    incr2 = (d * d + dv).sum(axis=0)
-    start2 = beta[0] ** 2 + np.diag(V[0])
-    return incr2, start2
-
-
 # --- fitting -------------------------------------------------------------------------
 
 @dataclass
 class RunSpec:
+    """One run: its rows (``variant``), periods, coefficient names, prior and seed."""
+
     run_id: int
-    p: int
+    variant: int
     T: int
-    prior: Prior
     names: list
+    prior: Prior
+    seed: int = 2292
 
+    @property
+    def p(self) -> int:
+        return len(self.names)
 
-@dataclass
-class RunFit:
-    spec: RunSpec
-    beta: np.ndarray
-    scales: ScaleState
-    V: np.ndarray
-    C: np.ndarray
-    info: np.ndarray
-    grad: np.ndarray
-    iterations: int
-    converged: bool
-    noise_var: float = 1.0
-
-
-def _coef_table(spark, betas: dict) -> DataFrame:
-    rows = [(int(rid), int(t + 1), [float(v) for v in b[t]])
-            for rid, b in betas.items() for t in range(b.shape[0])]
-    return spark.createDataFrame(rows, "run_id long, time_id int, beta array<double>")
-
-
-def _arrays_from_stats(pdf: pd.DataFrame, T: int, p: int):
-    """Per-period gradient and information arrays of one run from its rows of
-    :func:`period_statistics` (periods without rows stay zero)."""
-    g = np.zeros((T, p))
-    info = np.zeros((T, p, p))
-    n = np.zeros(T)
+
+def coefficient_paths(spark, specs: dict, paths: dict) -> DataFrame:
+    """Paths (run_id -> periods x p) as the table that :func:`period_statistics` takes."""
+    rows = [(specs[rid].variant, int(rid), t + 1, [float(v) for v in path[t]])
+            for rid, path in paths.items() for t in range(len(path))]
+    return spark.createDataFrame(rows, "variant int, run_id long, time_id int, beta array<double>")
+
+
+def _quadratic(pdf: pd.DataFrame, spec: RunSpec, path: np.ndarray):
+    """The log-likelihood of one run, expanded at ``path``, as ``r . b - b' I b / 2`` per
+    period (periods without rows stay zero): ``I`` and ``r``."""
+    rhs = np.zeros((spec.T, spec.p))
+    info = np.zeros((spec.T, spec.p, spec.p))
     t = pdf["time_id"].to_numpy(dtype=int) - 1
-    n[t] = pdf["n"].to_numpy(dtype=float)
-    for j in range(p):
-        g[t, j] = pdf[f"g_{j}"].fillna(0.0).to_numpy(dtype=float)
-    for a in range(p):
-        for c in range(a, p):
-            v = pdf[f"h_{a}_{c}"].fillna(0.0).to_numpy(dtype=float)
-            info[t, a, c] = v
-            info[t, c, a] = v
-    return n, g, info
-
-
-def _scales_to_dict(sc: ScaleState) -> dict:
-    return {k: (v.tolist() if isinstance(v, np.ndarray) else v) for k, v in sc.__dict__.items()}
-
-
-def _scales_from_dict(d: dict) -> ScaleState:
-    return ScaleState(**{k: (np.array(v) if isinstance(v, list) else v) for k, v in d.items()})
-
-
-def laplace_update(info: np.ndarray, grad: np.ndarray, beta: np.ndarray, sc: ScaleState,
-                   prior: Prior, inner: int = 60, tol: float = 1e-4, max_step: float = 2.0):
-    """With the likelihood replaced by its quadratic expansion at ``beta``,
-    alternate the exact path mode (one block-tridiagonal solve) and EM updates
-    of the scales. Returns the new path, scales, expected increments and the
-    largest coefficient change."""
-    T = beta.shape[0]
-    rhs = grad + np.einsum("tab,tb->ta", info, beta)
-    new_beta, incr2 = beta, np.zeros(beta.shape[1])
-    for _ in range(inner):
-        D, E = precision_blocks(info, sc.theta, sc.start)
-        Sinv = _forward(D, E)
-        new_beta = solve_blocks(D, E, rhs, Sinv)
-        V, C = block_covariances(Sinv, E)
-        incr2, start2 = expected_moments(new_beta, V, C)
-        new_sc = update_scales(sc, prior, incr2, start2, T - 1)
-        moved = float(np.max(np.abs(np.log(new_sc.theta / sc.theta))))
-        sc = new_sc
-        if moved < tol:
-            break
-    step = new_beta - beta
-    big = float(np.max(np.abs(step))) if step.size else 0.0
-    if big > max_step:
-        step *= max_step / big
-    return beta + step, sc, incr2, big
-
-
-def _inner_task(params: dict, inner: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    for a in range(spec.p):
+        rhs[t, a] = pdf[f"g_{a}"].to_numpy(dtype=float)
+        for c in range(a, spec.p):
+            info[t, a, c] = info[t, c, a] = pdf[f"h_{a}_{c}"].to_numpy(dtype=float)
+    return info, rhs + np.einsum("tab,tb->ta", info, path)
+
+
+def posterior_modes(design: DataFrame, specs: dict, scales: dict, paths: dict,
+                    tol: float = 1e-3, max_passes: int = 100) -> dict:
+    """Most likely path of every run, given its step sizes and start scales.
+
+    Newton's method: each pass is one aggregate over the rows for all runs that still move,
+    and one small solve per run. A run that has not settled after ``max_passes`` is named in
+    a warning."""
+    spark = design.sparkSession
+    p_max = max(s.p for s in specs.values())
+    paths, moving = dict(paths), set(specs)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         rid = int(pdf["run_id"].iloc[0])
-        par = params[rid]
-        spec = par["spec"]
-        _, g, info = _arrays_from_stats(pdf, spec.T, spec.p)
-        beta, sc, incr2, change = laplace_update(info, g, par["beta"], _scales_from_dict(par["scales"]),
-                                                 spec.prior, inner)
-        state = {"beta": beta.tolist(), "scales": _scales_to_dict(sc), "incr2": incr2.tolist()}
-        return pd.DataFrame({"run_id": [rid], "state": [json.dumps(state)], "change": [change]})
-    return run
-
-
-def fit_paths(design: DataFrame, specs: dict, max_outer: int = 12, inner: int = 150,
-              tol: float = 1e-3):
-    """Fit every run of ``specs`` (run_id -> RunSpec) on the stacked ``design``
-    (``run_id, time_id, features, label``).
-
-    Each outer iteration is one Spark pass computing every run's per-period
-    statistics at its current path, followed by one ``applyInPandas`` task per
-    run that refits path and scales on those statistics. Only the paths and
-    scales (runs x periods x p numbers) return to the driver, to be broadcast
-    into the next pass. Returns the per-run state and the statistics of the
-    last pass (a lazy DataFrame) for drawing."""
+        info, rhs = _quadratic(pdf, specs[rid], current[rid])
+        move = solve_blocks(*precision_blocks(info, *scales[rid]), rhs) - current[rid]
+        largest = float(np.abs(move).max())
+        path = current[rid] + move * min(1.0, 2.0 / max(largest, 1e-300))
+        return pd.DataFrame({"run_id": [rid], "path": [path.ravel()], "change": [largest]})
+
+    for _ in range(max_passes):
+        current = {rid: paths[rid] for rid in moving}
+        stats = period_statistics(design, coefficient_paths(spark, specs, current), p_max)
+        for row in stats.groupBy("run_id").applyInPandas(
+                solve, "run_id long, path array<double>, change double").collect():
+            rid = row["run_id"]
+            paths[rid] = np.array(row["path"]).reshape(paths[rid].shape)
+            if row["change"] < tol:
+                moving.discard(rid)
+        if not moving:
+            return paths
+    log.warning("Coefficient paths of runs %s still move after %d passes", sorted(moving), max_passes)
+    return paths
+
+
+def fit_paths(design: DataFrame, specs: dict):
+    """Expand the likelihood of every run of ``specs`` (run_id -> RunSpec) where its posterior lies.
+
+    The first expansion uses middling scales. A short sampler run then finds typical ones,
+    and the path is sought again under these. Returns the paths and the per-period statistics there."""
     spark = design.sparkSession
     p_max = max(s.p for s in specs.values())
-    state = {rid: {"beta": np.zeros((s.T, s.p)), "scales": _scales_to_dict(initial_scales(s.p, s.prior)),
-                   "incr2": np.zeros(s.p), "change": np.inf, "iterations": 0}
-             for rid, s in specs.items()}
-    stats = None
-    out_schema = "run_id long, state string, change double"
-    for it in range(1, max_outer + 1):
-        coefs = _coef_table(spark, {rid: st["beta"] for rid, st in state.items()})
-        # Consumed once per pass; the last one is recomputed (deterministically,
-        # from the same small coefficient table) when drawing.
-        stats = period_statistics(design, coefs, p_max)
-        params = {rid: {"spec": specs[rid], "beta": st["beta"], "scales": st["scales"]}
-                  for rid, st in state.items()}
-        updated = stats.groupBy("run_id").applyInPandas(_inner_task(params, inner), out_schema).collect()
-        worst = 0.0
-        for row in updated:
-            rid = int(row["run_id"])
-            new = json.loads(row["state"])
-            state[rid].update(beta=np.array(new["beta"]), scales=new["scales"],
-                              incr2=np.array(new["incr2"]), change=row["change"], iterations=it)
-            worst = max(worst, row["change"])
-        if worst < tol:
-            break
-    return state, stats
-
-
-def fit_linear_paths(stats: dict, specs: dict, max_iter: int = 200, tol: float = 1e-7) -> dict:
-    """Linear TVP fit from least-squares statistics per period (``xx``, ``xy``,
-    ``yy``, ``n``), which are exact: after the single data pass the path, its
-    covariances and the scales (EM, noise variance included) need no more passes."""
-    fits = {}
-    for rid, s in specs.items():
-        st = stats[rid]
-        sc = initial_scales(s.p, s.prior)
-        sigma2 = max(float(st["yy"].sum() / max(st["n"].sum(), 1.0)), 1e-8)
-        beta = np.zeros((s.T, s.p))
-        conv = False
-        it = 0
-        for it in range(1, max_iter + 1):
-            D, E = precision_blocks(st["xx"] / sigma2, sc.theta, sc.start)
-            Sinv = _forward(D, E)
-            new_beta = solve_blocks(D, E, st["xy"] / sigma2, Sinv)
-            V, C = block_covariances(Sinv, E)
-            incr2, start2 = expected_moments(new_beta, V, C)
-            new_sc = update_scales(sc, s.prior, incr2, start2, s.T - 1)
-            # Expected residual sum of squares gives the noise variance.
-            rss = 0.0
-            for t in range(s.T):
-                b = new_beta[t]
-                rss += st["yy"][t] - 2 * b @ st["xy"][t] + b @ st["xx"][t] @ b + np.trace(st["xx"][t] @ V[t])
-            sigma2_new = max(rss / max(st["n"].sum(), 1.0), 1e-8)
-            change = max(float(np.max(np.abs(new_beta - beta))),
-                         float(np.max(np.abs(np.log(new_sc.theta / sc.theta)))),
-                         abs(np.log(sigma2_new / sigma2)))
-            beta, sc, sigma2 = new_beta, new_sc, sigma2_new
-            if change < tol:
-                conv = True
-                break
-        fits[rid] = RunFit(s, beta, sc, V, C, st["xx"] / sigma2, np.zeros_like(beta), it, conv, sigma2)
-    return fits
+    paths = {rid: np.zeros((s.T, s.p)) for rid, s in specs.items()}
+    scales = {rid: (np.full(s.p, 0.2), np.ones(s.p)) for rid, s in specs.items()}
+    paths = posterior_modes(design, specs, scales, paths)
+
+    def typical(pdf: pd.DataFrame) -> pd.DataFrame:
+        spec = specs[int(pdf["run_id"].iloc[0])]
+        out = sample_posterior(*_quadratic(pdf, spec, first[spec.run_id]), spec.prior,
+                               np.random.default_rng([spec.seed, spec.run_id, 0]), CHAINS, PILOT, PILOT)
+        step, start = (np.maximum(np.median(out[k], axis=(0, 1)), EXPANSION_STEP) for k in ("step", "start_sd"))
+        return pd.DataFrame({"run_id": [spec.run_id], "step": [step], "start": [start]})
+
+    first = paths
+    stats = period_statistics(design, coefficient_paths(spark, specs, first), p_max)
+    found = stats.groupBy("run_id").applyInPandas(typical, "run_id long, step array<double>, start array<double>")
+    scales |= {r["run_id"]: (np.array(r["step"]), np.array(r["start"])) for r in found.collect()}
+    paths = posterior_modes(design, specs, scales, paths)
+    return paths, period_statistics(design, coefficient_paths(spark, specs, paths), p_max)
 
 
 # --- draws -----------------------------------------------------------------------------
 
-def _sample_paths(info: np.ndarray, grad: np.ndarray, beta: np.ndarray, theta: np.ndarray,
-                  start: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """One path given step sizes: mode of the local quadratic posterior, then
-    backward sampling from its block-tridiagonal precision."""
-    D, E = precision_blocks(info, theta, start)
-    Sinv = _forward(D, E)
-    # Mode under the quadratic approximation of the likelihood at ``beta``.
-    rhs = grad + np.einsum("tab,tb->ta", info, beta)
-    mode = solve_blocks(D, E, rhs, Sinv)
-    T, p = beta.shape
-    e = _diagonal(E)
-    L = np.linalg.cholesky(Sinv + 1e-12 * np.eye(p))
-    z = np.empty_like(beta)
-    z[T - 1] = L[T - 1] @ rng.standard_normal(p)
-    for t in range(T - 1, 0, -1):
-        mean = -Sinv[t - 1] @ (e * z[t])
-        z[t - 1] = mean + L[t - 1] @ rng.standard_normal(p)
-    return mode + z
-
-
-def draw_task(params: dict, draws: int):
-    """pandas function for ``groupBy(run_id, chain).applyInPandas``: each group
-    holds one run's per-period statistics (for one chain); it returns that
-    chain's draws of the path (long form) and of the step sizes."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rid, chain = int(pdf["run_id"].iloc[0]), int(pdf["chain"].iloc[0])
-        par = params[rid]
-        spec = par["spec"]
-        _, g, info = _arrays_from_stats(pdf, spec.T, spec.p)
-        beta = par["beta"]
-        start = np.array(par["scales"]["start"])
-        incr2 = np.maximum(par["incr2"], 1e-12)
-        rng = np.random.default_rng([int(par["seed"]), rid, chain])
-        T, p = beta.shape
-        steps = max(T - 1, 1)
-        out_beta, out_theta = [], []
-        for _ in range(draws):
-            # Step sizes from their conditional given the path (scaled inverse
-            # chi-square with T - 1 degrees of freedom), bounded as in the prior.
-            theta = np.clip(np.sqrt(incr2 / rng.chisquare(steps, size=p)), SCALE_FLOOR, THETA_MAX)
-            out_beta.append(_sample_paths(info, g, beta, theta, start, rng))
-            out_theta.append(theta)
-        B = np.stack(out_beta)
-        TH = np.stack(out_theta)
-        names = np.array(spec.names)
-        dd, tt, jj = np.meshgrid(np.arange(1, draws + 1), np.arange(1, T + 1), np.arange(p), indexing="ij")
-        beta_part = pd.DataFrame({
-            "kind": "beta", "run_id": rid, "varname": names[jj.ravel()],
-            "time_id": tt.ravel().astype(np.int32), "chain": chain, "draw": dd.ravel().astype(np.int32),
-            "value": B.ravel()})
-        d2, j2 = np.meshgrid(np.arange(1, draws + 1), np.arange(p), indexing="ij")
-        theta_part = pd.DataFrame({
-            "kind": "theta", "run_id": rid, "varname": names[j2.ravel()],
-            "time_id": np.zeros(d2.size, dtype=np.int32), "chain": chain,
-            "draw": d2.ravel().astype(np.int32), "value": TH.ravel()})
-        return pd.concat([beta_part, theta_part], ignore_index=True)
-    return run
-
-
-DRAW_SCHEMA = ("kind string, run_id long, varname string, time_id int, chain int, "
-               "draw int, value double")
-
-
-def draw_paths(stats: DataFrame, state: dict, specs: dict, seeds: dict, chains: int = 4,
-               draws: int = 100) -> DataFrame:
-    """Posterior draws of every fitted run, one Spark task per (run, chain).
-
-    Each task receives its run's per-period statistics from the last pass
-    (joined to the chain numbers) and the small fitted state; the draws are
-    produced on the executors."""
-    params = {rid: {"spec": specs[rid], "beta": st["beta"], "scales": st["scales"],
-                    "incr2": st["incr2"], "seed": seeds.get(rid, 2292)} for rid, st in state.items()}
-    # Each run's statistics (one row per period) are copied once per chain.
-    per_chain = stats.withColumn("chain", F.explode(F.sequence(F.lit(1), F.lit(chains))))
-    return (per_chain.repartition(len(state) * chains, "run_id", "chain")
-            .groupBy("run_id", "chain").applyInPandas(draw_task(params, draws), DRAW_SCHEMA))
-
-
-def gaussian_bands(fit: RunFit) -> list[tuple]:
-    """Quantiles of the Gaussian approximation per period and variable:
-    (time_id, varname, p05, p16, median, p84, p95)."""
-    z = {"p05": -1.6448536269514722, "p16": -0.9944578832097497, "median": 0.0,
-         "p84": 0.9944578832097497, "p95": 1.6448536269514722}
-    rows = []
-    for t in range(fit.beta.shape[0]):
-        sd = np.sqrt(np.maximum(np.diag(fit.V[t]), 0.0))
-        for j, name in enumerate(fit.spec.names):
-            m = fit.beta[t, j]
-            rows.append((t + 1, name, *[float(m + k * sd[j]) for k in z.values()]))
-    return rows
+SUMMARY_SCHEMA = ("run_id long, varname string, "
+                  f"bands array<struct<time_id: int, {', '.join(f'{q}: double' for q in QUANTILES)}>>, "
+                  "steps array<array<double>>")
+DRAW_SCHEMA = "run_id long, varname string, chain int, draw int, step double, path array<double>"
+
+
+def _summary(spec: RunSpec, out: dict):
+    levels = np.quantile(out["path"], list(QUANTILES.values()), axis=(0, 1))
+    yield pd.DataFrame({
+        "run_id": spec.run_id, "varname": spec.names,
+        "bands": [[{"time_id": t + 1} | dict(zip(QUANTILES, levels[:, t, j].tolist())) for t in range(spec.T)]
+                  for j in range(spec.p)],
+        "steps": [list(out["step"][:, :, j].T) for j in range(spec.p)]})
+
+
+def _all_draws(spec: RunSpec, out: dict):
+    """One frame per variable and chain, so that no frame holds a whole run."""
+    draws, chains = out["step"].shape[:2]
+    for j, name in enumerate(spec.names):
+        for c in range(chains):
+            yield pd.DataFrame({"run_id": spec.run_id, "varname": name, "chain": c + 1,
+                                "draw": np.arange(1, draws + 1), "step": out["step"][:, c, j],
+                                "path": list(out["path"][:, c, :, j])})
+
+
+def _sample(stats: DataFrame, specs: dict, paths: dict, draws: int, linear: bool, shape, schema: str) -> DataFrame:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(frames, ignore_index=True)
+        spec = specs[int(pdf["run_id"].iloc[0])]
+        noise = (float(pdf["n"].sum()), -2.0 * float(pdf["loglik"].sum())) if linear else None
+        yield from shape(spec, sample_posterior(
+            *_quadratic(pdf, spec, paths[spec.run_id]), spec.prior,
+            np.random.default_rng([spec.seed, spec.run_id, 1]), CHAINS, WARMUP, draws, noise))
+
+    return stats.repartition(len(specs), "run_id").groupBy("run_id").applyInPandas(run, schema)
+
+
+def posterior_summaries(stats: DataFrame, specs: dict, paths: dict, draws: int = DRAWS,
+                        linear: bool = False) -> DataFrame:
+    """One row per run and variable: quantiles of each period's coefficient (``bands``) and
+    every draw of the step size, chain by chain (``steps``).
+
+    The draws of a run, periods x variables x chains x draws, are reduced in the task that
+    makes them. ``linear`` takes statistics of the linear model at zero paths."""
+    return _sample(stats, specs, paths, draws, linear, _summary, SUMMARY_SCHEMA)
+
+
+def posterior_paths(stats: DataFrame, specs: dict, paths: dict, draws: int = DRAWS) -> DataFrame:
+    """Every draw: one row per run, variable, chain and draw with the step size and the path."""
+    return _sample(stats, specs, paths, draws, False, _all_draws, DRAW_SCHEMA)
+
+
+def bands(summaries: DataFrame) -> DataFrame:
+    """Coefficient quantiles in long form: run_id, varname, time_id and the quantiles."""
+    return summaries.select("run_id", "varname", F.inline("bands"))

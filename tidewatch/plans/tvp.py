@@ -5,12 +5,14 @@ and the linear variant on a forward equity return.
 Runs come from the ``model_runs`` table. Each run's design follows its
 settings: crisis definition (``JST`` or ``joint``), total or split credit,
 and for runs trained before 1990 the prediction-study predictors on training
-years only. Designs of all runs are stacked under ``run_id`` so one Spark pass
-per iteration serves every run.
+years only. One Spark pass per iteration serves every run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +24,13 @@ from tidewatch.operators.labels import in_excluded_era
 from tidewatch.plans import study
 from tidewatch.plans.design import panel_with_flags
 from tidewatch.plans.master import core_panel
-from tidewatch.session import checkpoint_root, materialise, work_root
+from tidewatch.session import materialise, saved, work_root
 from tidewatch.sources import models as store
 from tidewatch.sources.tables import read_table
 
 BANDS = list(QUANTILE_BANDS)
-CHAINS = 4
-DRAWS = 100
+#: Years ahead of the equity return that the linear model explains.
+HORIZONS = (1, 2)
 
 
 def _prior(row) -> tvp.Prior:
@@ -44,40 +46,38 @@ def _prior(row) -> tvp.Prior:
 
 
 def run_designs(spark: SparkSession, root: str, runs: DataFrame):
-    """Stacked design (``run_id, time_id, year, features, label, split, iso``),
-    the per-run specs and the per-run period index (``run_id, time_id, year``)."""
-    checkpoint_root(spark)
-    core = core_panel(spark, root).checkpoint(eager=True)
-    run_rows = runs.collect()                      # the fitted grid: a handful of rows
-    variants: dict = {}
-    parts, specs, seeds = [], {}, {}
-    for r in run_rows:
+    """The design rows (``variant, time_id, year, features, label``), one spec per run, and the
+    calendar of every run (``run_id, time_id, year``).
+
+    Runs with the same crisis definition, credit choice and sample share a variant, so their
+    rows are stored once."""
+    core = materialise(core_panel(spark, root))
+    variants, parts, specs = {}, [], {}
+    for r in runs.collect():                       # the fitted grid: a handful of rows
         train = r["sample"] == "train1990"
         key = (r["target"], r["credit"] == "tot", train)
         if key not in variants:
-            drop = master.PREDICTION_DROPS if train else ()
-            design, preds = master.build_design(core, r["target"], key[1], drop)
+            design, preds = master.build_design(core, r["target"], key[1], master.PREDICTION_DROPS if train else ())
             if train:
                 design = design.where(F.col("split") == "train")
-            index = design.select("year").distinct().select(
-                "year", F.row_number().over(Window.orderBy("year")).cast("int").alias("time_id"))
-            design = (design.join(F.broadcast(index), "year")
-                      .withColumn("features", F.array(F.lit(1.0), *[F.col(p) for p in preds]))
-                      .select("iso", "year", "time_id", "split", F.col("crisis").alias("label"), "features")
-                      .checkpoint(eager=True))
-            T = design.agg(F.max("time_id")).first()[0] or 0
-            variants[key] = (design, preds, T)
-        design, preds, T = variants[key]
-        rid = int(r["run_id"])
-        parts.append(design.withColumn("run_id", F.lit(rid).cast("long")))
-        specs[rid] = tvp.RunSpec(rid, len(preds) + 1, T, _prior(r), ["intercept", *preds])
-        seeds[rid] = int(r["seed"] or 2292)
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    stacked = stacked.checkpoint(eager=True)
-    index = stacked.select("run_id", "time_id", "year").distinct()
-    return stacked, specs, seeds, index
+            design = materialise(_numbered(design).select(
+                F.lit(len(variants)).alias("variant"), "time_id", "year", F.col("crisis").alias("label"),
+                F.array(F.lit(1.0), *[F.col(p) for p in preds]).alias("features")))
+            parts.append(design)
+            variants[key] = len(variants), ["intercept", *preds], design.agg(F.max("time_id")).first()[0] or 0
+        variant, names, periods = variants[key]
+        specs[r["run_id"]] = tvp.RunSpec(r["run_id"], variant, periods, names, _prior(r), r["seed"])
+    stacked = reduce(DataFrame.unionByName, parts)
+    of_run = spark.createDataFrame([(s.run_id, s.variant) for s in specs.values()], "run_id long, variant int")
+    calendar = stacked.select("variant", "time_id", "year").distinct().join(F.broadcast(of_run), "variant")
+    return stacked, specs, materialise(calendar.drop("variant"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number the years that have rows 1, 2, ... as ``time_id``."""
+    years = rows.select("year").distinct().select(
+        "year", F.row_number().over(Window.orderBy("year")).cast("int").alias("time_id"))
+    return rows.join(F.broadcast(years), "year")
 
 
 def _runs(spark: SparkSession, root: str, prior: str | None = None,
@@ -94,52 +94,44 @@ def _runs(spark: SparkSession, root: str, prior: str | None = None,
 
 def period_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Per run and period: rows, Bernoulli log-likelihood, gradient and Hessian
-    of each run's design at the saved posterior medians of that period."""
+    of each run's design at the saved posterior medians of that period.
+
+    A variable without saved draws counts with coefficient 0."""
     runs = _runs(spark, root)
-    design, specs, _, _ = run_designs(spark, root, runs)
+    design, specs, _ = run_designs(spark, root, runs)
     med = exact_quantiles(read_table(spark, root, "beta_draws"),
                           ["run_id", "varname", "time_id"], "value", {"median": 0.5})
     # Saved draws index periods by the calendar rule; attach years to line them up.
-    med = med.join(F.broadcast(posterior.period_years(runs)), ["run_id", "time_id"]).drop("time_id")
-    dims = spark.createDataFrame([(rid, s.p) for rid, s in specs.items()], "run_id long, p int")
-    names = spark.createDataFrame([(rid, j, n) for rid, s in specs.items() for j, n in enumerate(s.names)],
-                                  "run_id long, j int, varname string")
-    coefs = (med.join(F.broadcast(names), ["run_id", "varname"])
-             .groupBy("run_id", "year")
-             .agg(F.array_sort(F.collect_list(F.struct("j", "median"))).alias("_b"))
-             .select("run_id", "year", F.transform("_b", lambda s: s["median"]).alias("beta")))
-    rows = design.join(F.broadcast(coefs.select("run_id", "year")), ["run_id", "year"], "left_semi")
-    by_year = rows.withColumn("time_id", F.col("year"))
-    stats = tvp.period_statistics(by_year, coefs.withColumnRenamed("year", "time_id"),
-                                  max(s.p for s in specs.values()))
-    table = tvp.period_likelihood_table(stats, dims, max(s.p for s in specs.values()))
-    return table.withColumnRenamed("time_id", "year").select(
+    med = med.join(F.broadcast(posterior.period_years(runs)), ["run_id", "time_id"])
+    names = spark.createDataFrame([(s.run_id, s.variant, s.names) for s in specs.values()],
+                                  "run_id long, variant int, names array<string>")
+    found = med.groupBy("run_id", "year").agg(F.map_from_entries(
+        F.collect_list(F.struct("varname", "median"))).alias("median"))
+    coefs = found.join(F.broadcast(names), "run_id").select(
+        "variant", "run_id", F.col("year").alias("time_id"),
+        F.transform("names", lambda n: F.coalesce(F.try_element_at("median", n), F.lit(0.0))).alias("beta"))
+    p_max = max(s.p for s in specs.values())
+    stats = tvp.period_statistics(design.withColumn("time_id", F.col("year")), coefs, p_max)
+    dims = spark.createDataFrame([(s.run_id, s.p) for s in specs.values()], "run_id long, p int")
+    return tvp.period_likelihood_table(stats, dims, p_max).withColumnRenamed("time_id", "year").select(
         "run_id", "year", "n", "loglik", "gradient", "hessian")
 
 
 # --- fits ----------------------------------------------------------------------------
 
-def fit_runs(spark: SparkSession, root: str, runs: DataFrame, chains: int = CHAINS,
-             draws: int = DRAWS):
-    """Fit the runs and draw from their posteriors; returns (draws, index, fits)."""
-    design, specs, seeds, index = run_designs(spark, root, runs)
-    state, stats = tvp.fit_paths(design, specs)
-    sampled = tvp.draw_paths(stats, state, specs, seeds, chains, draws)
-    sampled = sampled.checkpoint(eager=True)
-    return sampled, index, state
-
-
-def _coefficient_table(sampled: DataFrame, index: DataFrame, runs: DataFrame) -> DataFrame:
-    beta = sampled.where(F.col("kind") == "beta").drop("kind")
-    q = posterior.coefficient_quantiles(beta)
-    return (q.join(F.broadcast(index), ["run_id", "time_id"])
-            .join(F.broadcast(runs.select("run_id", "run_key", "sample")), "run_id"))
+def fit_runs(spark: SparkSession, root: str, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the runs. Returns their posterior summaries, written once, and their coefficient
+    quantiles by calendar year."""
+    design, specs, calendar = run_designs(spark, root, runs)
+    paths, stats = tvp.fit_paths(design, specs)
+    summaries = saved(tvp.posterior_summaries(stats, specs, paths), "posterior_summaries")
+    table = (tvp.bands(summaries).join(F.broadcast(calendar), ["run_id", "time_id"])
+             .join(F.broadcast(runs.select("run_id", "run_key", "sample")), "run_id"))
+    return summaries, table
 
 
 def _fit_table(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
-    sampled, index, _ = fit_runs(spark, root, runs)
-    return _coefficient_table(sampled, index, runs).select(
-        "run_id", "run_key", "varname", "year", *BANDS)
+    return fit_runs(spark, root, runs)[1].select("run_id", "run_key", "varname", "year", *BANDS)
 
 
 def fit_tvp_horseshoe(spark: SparkSession, root: str) -> DataFrame:
@@ -159,29 +151,26 @@ def fit_tvp_ngg(spark: SparkSession, root: str) -> DataFrame:
     return _fit_table(spark, root, _runs(spark, root, "NGG"))
 
 
-def posterior_draws(spark: SparkSession, root: str, chains: int = CHAINS, draws: int = 25) -> DataFrame:
-    """Draws of coefficient paths and step sizes per run, chain and draw,
-    written partitioned by kind and run; returns the written draws. The table
-    grows as runs x chains x draws x periods x variables, so the number of
-    draws per chain is a parameter."""
-    runs = _runs(spark, root)
-    sampled, index, _ = fit_runs(spark, root, runs, chains, draws)
-    out = f"{work_root(spark, 'posterior_draws')}/draws"
-    sampled.write.mode("overwrite").partitionBy("kind", "run_id").parquet(out)
-    return spark.read.parquet(out).select("kind", "run_id", "varname", "time_id", "chain", "draw", "value")
+def posterior_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Every draw of every run, written by run and read back: one row per run, variable, chain
+    and draw with the step size and the coefficient path (``path[t - 1]`` is period ``t``)."""
+    design, specs, _ = run_designs(spark, root, _runs(spark, root))
+    paths, stats = tvp.fit_paths(design, specs)
+    return saved(tvp.posterior_paths(stats, specs, paths), "posterior_draws")
 
 
-def fit_grid(spark: SparkSession, root: str, chains: int = CHAINS, draws: int = 50) -> DataFrame:
+def fit_grid(spark: SparkSession, root: str) -> DataFrame:
     """Fit every run of the grid, write each run's coefficient table and
     step-size draws to the model store; return the stored coefficient table."""
     runs = _runs(spark, root)
-    sampled, index, _ = fit_runs(spark, root, runs, chains, draws)
-    coefs = _coefficient_table(sampled, index, runs).select(
-        "sample", "run_key", "varname", "year", *BANDS)
+    summaries, table = fit_runs(spark, root, runs)
     meta = F.broadcast(runs.select("run_id", "run_key", "sample"))
-    theta = (sampled.where(F.col("kind") == "theta").drop("kind", "time_id").join(meta, "run_id"))
+    chains = summaries.select("run_id", "varname", F.posexplode("steps").alias("chain", "values"))
+    steps = chains.select("run_id", "varname", (F.col("chain") + 1).alias("chain"),
+                          F.posexplode("values").alias("draw", "value"))
     out = work_root(spark, "fit_grid")
-    store.write_model(coefs, theta, out)
+    store.write_model(table.select("sample", "run_key", "varname", "year", *BANDS),
+                      steps.withColumn("draw", F.col("draw") + 1).join(meta, "run_id"), out)
     return store.read_coefficients(spark, out).select("sample", "run_key", "varname", "year", *BANDS)
 
 
@@ -193,10 +182,7 @@ def backtest(spark: SparkSession, root: str) -> DataFrame:
     medians and out-of-sample with the last training year's medians; the
     static baselines score both splits; AUCs per method and split."""
     runs = _runs(spark, root, sample="train1990")
-    sampled, index, _ = fit_runs(spark, root, runs)
-    beta = sampled.where(F.col("kind") == "beta").drop("kind")
-    med = exact_quantiles(beta, ["run_id", "varname", "time_id"], "value", {"median": 0.5})
-    med = med.join(F.broadcast(index), ["run_id", "time_id"])
+    med = fit_runs(spark, root, runs)[1].select("run_id", "varname", "time_id", "year", "median")
     design, preds = study.prediction_design(spark, root)
     wide = scoring.pivot_coefficients(med, ["run_id", "year"], preds)
     in_sample = scoring.score(design.where(F.col("split") == "train"), wide, ["year"], preds)
@@ -224,36 +210,29 @@ def backtest(spark: SparkSession, root: str) -> DataFrame:
 
 # --- linear TVP on the forward equity return -------------------------------------------
 
-def fit_tvp_linear(spark: SparkSession, root: str, horizon: int = 1) -> DataFrame:
-    """Linear time-varying regression of the one-year-ahead (trimmed) equity
-    return on the core predictors (total credit), horseshoe prior. One Spark
-    pass gathers per-year least-squares statistics; the fit needs no more."""
+def fit_tvp_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Linear time-varying regression of the (trimmed) equity return one and two years ahead
+    (``horizon``) on the core predictors with total credit, horseshoe prior: posterior
+    quantiles per variable and year. One pass gathers all that the fit needs."""
     # The panel is built once; the predictors and the target both derive from it.
     panel = materialise(panel_with_flags(spark, root))
     core = master.select_core(master.build_master(panel))
     preds = master.spec_predictors(True)
-    fwd = forward_return(panel).select("iso", "year", F.col(f"fwd{horizon}").alias("y"))
-    rows = materialise(core.join(fwd, ["iso", "year"])
-                       .where(~in_excluded_era(F.col("year")))
-                       .na.drop(subset=[*preds, "y"]))
-    rows = pooled_zscores(rows, {p: p for p in preds})
-    index = rows.select("year").distinct().select(
-        "year", F.row_number().over(Window.orderBy("year")).cast("int").alias("time_id"))
-    design = (rows.join(F.broadcast(index), "year")
-              .select(F.lit(1).cast("long").alias("run_id"), "time_id", "year",
-                      F.col("y").alias("label"),
-                      F.array(F.lit(1.0), *[F.col(p) for p in preds]).alias("features"))
-              .checkpoint(eager=True))
-    p = len(preds) + 1
-    T = design.agg(F.max("time_id")).first()[0]
-    spec = tvp.RunSpec(1, p, T, tvp.Prior("horseshoe"), ["intercept", *preds])
-    zero = spark.createDataFrame([(1, t + 1, [0.0] * p) for t in range(T)],
-                                 "run_id long, time_id int, beta array<double>")
-    # At a zero path the least-squares statistics are X'X, X'y and -y'y/2.
-    raw = tvp.collect_statistics(tvp.period_statistics(design, zero, p, linear=True), {1: spec}, p)[1]
-    stats = {1: {"xx": raw["info"], "xy": raw["g"], "n": raw["n"], "yy": -2.0 * raw["ll"]}}
-    fit = tvp.fit_linear_paths(stats, {1: spec})[1]
-    bands = spark.createDataFrame(tvp.gaussian_bands(fit),
-                                  "time_id int, varname string, p05 double, p16 double, median double, "
-                                  "p84 double, p95 double")
-    return bands.join(F.broadcast(index), "time_id").select("varname", "year", *BANDS)
+    returns = forward_return(panel).select("iso", "year", *[f"fwd{h}" for h in HORIZONS])
+    rows = materialise(core.join(returns, ["iso", "year"]).where(~in_excluded_era(F.col("year"))).na.drop(subset=preds))
+    parts = []
+    for h in HORIZONS:
+        known = pooled_zscores(rows.where(F.col(f"fwd{h}").isNotNull()), {p: p for p in preds})
+        parts.append(_numbered(known).select(
+            F.lit(h).alias("variant"), "time_id", "year", F.col(f"fwd{h}").alias("label"),
+            F.array(F.lit(1.0), *[F.col(p) for p in preds]).alias("features")))
+    design = materialise(reduce(DataFrame.unionByName, parts))
+    periods = dict(design.groupBy("variant").agg(F.max("time_id")).collect())
+    names = ["intercept", *preds]
+    specs = {h: tvp.RunSpec(h, h, T, names, tvp.Prior()) for h, T in periods.items()}
+    zero = {h: np.zeros((s.T, s.p)) for h, s in specs.items()}
+    stats = tvp.period_statistics(design, tvp.coefficient_paths(spark, specs, zero), len(names), linear=True)
+    fitted = tvp.bands(saved(tvp.posterior_summaries(stats, specs, zero, linear=True), "posterior_summaries"))
+    years = design.select(F.col("variant").cast("long").alias("run_id"), "time_id", "year").distinct()
+    return fitted.join(F.broadcast(years), ["run_id", "time_id"]).select(
+        F.col("run_id").cast("int").alias("horizon"), "varname", "year", *BANDS)
