@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewatch.operators.path_sampler import Prior, sample_posterior
@@ -190,6 +190,11 @@ def _quadratic(pdf: pd.DataFrame, spec: RunSpec, path: np.ndarray):
     return info, rhs + np.einsum("tab,tb->ta", info, path)
 
 
+def _task_per_run(stats: DataFrame, specs: dict) -> GroupedData:
+    """Group by run with a partition for each: hashing a few runs would put some into one task."""
+    return stats.repartitionByRange(len(specs), "run_id").groupBy("run_id")
+
+
 def posterior_modes(design: DataFrame, specs: dict, scales: dict, paths: dict,
                     tol: float = 1e-3, max_passes: int = 100) -> dict:
     """Most likely path of every run, given its step sizes and start scales.
@@ -244,7 +249,7 @@ def fit_paths(design: DataFrame, specs: dict):
 
     first = paths
     stats = period_statistics(design, coefficient_paths(spark, specs, first), p_max)
-    found = stats.groupBy("run_id").applyInPandas(typical, "run_id long, step array<double>, start array<double>")
+    found = _task_per_run(stats, specs).applyInPandas(typical, "run_id long, step array<double>, start array<double>")
     scales |= {r["run_id"]: (np.array(r["step"]), np.array(r["start"])) for r in found.collect()}
     paths = posterior_modes(design, specs, scales, paths)
     return paths, period_statistics(design, coefficient_paths(spark, specs, paths), p_max)
@@ -286,7 +291,7 @@ def _sample(stats: DataFrame, specs: dict, paths: dict, draws: int, linear: bool
             *_quadratic(pdf, spec, paths[spec.run_id]), spec.prior,
             np.random.default_rng([spec.seed, spec.run_id, 1]), CHAINS, WARMUP, draws, noise))
 
-    return stats.repartition(len(specs), "run_id").groupBy("run_id").applyInPandas(run, schema)
+    return _task_per_run(stats, specs).applyInPandas(run, schema)
 
 
 def posterior_summaries(stats: DataFrame, specs: dict, paths: dict, draws: int = DRAWS,
