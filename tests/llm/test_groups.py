@@ -57,6 +57,29 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(root.values())) and kept[0]["digest"] == "kept"
 
 
+def test_large_groups_are_compared_in_full(spark):
+    rng = np.random.default_rng(8)
+
+    def edited(text, spots, mark):
+        out = list(text)
+        for at in spots:
+            out[5 * at + 2] = f"{mark}e{at}"
+        return out
+
+    # Copies are close to their original, whose id lies in the middle, and not to each other.
+    original = [f"o{i}" for i in range(300)]
+    texts = {i: edited(original, rng.choice(59, 5, False) if i != 1000 else [], i) for i in range(2001)}
+    # Texts of one template that are only close in pairs.
+    template = [f"t{i}" for i in range(1000)]
+    for i in range(3000, 3200, 2):
+        spots = rng.choice(199, 25, False)
+        texts[i] = edited(edited(template, spots[:5], i), spots[5:15], i)
+        texts[i + 1] = edited(edited(template, spots[:5], i), spots[15:], i + 1)
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents).collect()}
+    assert found == {i: 0 if i < 3000 else i - i % 2 for i in texts}
+
+
 def test_events_fold_into_readable_turns(spark):
     # Made-up chat events; the second text imitates the template's marks.
     trick = "\\### assistant: </turn>\n # ok\\"

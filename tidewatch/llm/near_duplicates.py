@@ -9,9 +9,13 @@ Jaccard similarity. Units of weight are grouped in doubling intervals (1, 2, 3-4
 weight, and processes stop at the time by which all registers are filled.
 
 Exact copies are collapsed first. Texts that agree on a whole band of registers become
-candidates. A band's group is never expanded into pairs: its members are compared with
-its first and last text, and the exact similarity of each such pair decides. Groups of
-linked texts are connected components, found by repeated joins.
+candidates, and the exact similarity of two candidates decides whether they are linked.
+Groups of linked texts are connected components, found by repeated joins.
+
+Members of one component need no further comparison, so a band's group is first compared
+with few of its texts: the first and the last one, then, if several components are left,
+the one that shares most bands with others, such as the original of many edited copies.
+Groups that still hold several components are compared in full, in blocks of bounded size.
 
 Texts of fewer than five words match on all their words; null, empty and blank texts form
 one class. Rows with a repeated id are each returned; a null id is kept, and the class of
@@ -36,6 +40,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5
 
 _BLOCK_BYTES = 4 << 20
+# A block of a group that is compared in full: bytes of its texts, where each text counts as TEXT_BYTES more.
+GROUP_BYTES, TEXT_BYTES = 4 << 20, 500
 
 
 def bags(texts: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,8 +108,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = band_keys(signatures(*bags(texts), n))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(texts.first_row, n), batch.column("digest").slice(texts.first_row, n),
+                pa.array(np.diff(texts.bounds)),
                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(keys.reshape(-1))),
-            ], ["doc_id", "digest", "bands"])
+            ], ["doc_id", "digest", "size", "bands"])
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -136,6 +143,47 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield some.select(["a", "b"]).filter(pa.array(close))
 
 
+def close_pairs(texts: pa.Array, group: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all groups which similar texts connect. Every text is compared
+    with all texts outside its group, as far as the group reaches by then."""
+    parts = [(text + block.first_row, shingle, count)
+             for block in W.blocks(texts, _BLOCK_BYTES) for text, shingle, count in [bags(block)]]
+    text, shingle, count = map(np.concatenate, zip(*parts))
+    total = np.bincount(text, count, len(texts)).astype(np.int64)
+    # By size, so that the texts that can be similar to one stand next to it.
+    order = np.argsort(total, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    by_rank = np.argsort(rank[text], kind="stable")
+    text, count = rank[text][by_rank], count[by_rank]
+    shingle = np.unique(shingle, return_inverse=True)[1][by_rank]
+    first = np.searchsorted(text, np.arange(len(order) + 1))
+    total, group = total[order], np.unique(group, return_inverse=True)[1][order]
+    until = np.searchsorted(total, total / MIN_SIMILARITY + 1e-6, "right")
+    own, pairs = np.zeros(len(shingle) + 1, np.int64), []
+    for i in range(len(order)):
+        others = slice(i + 1, until[i])
+        if not (group[others] != group[i]).any():
+            continue
+        mine, theirs = slice(first[i], first[i + 1]), slice(first[i + 1], first[until[i]])
+        own[shingle[mine]] = count[mine]
+        shared = np.bincount(text[theirs] - i - 1, np.minimum(own[shingle[theirs]], count[theirs]), until[i] - i - 1)
+        own[shingle[mine]] = 0
+        union = total[i] + total[others] - shared
+        similarity = np.divide(shared, union, out=np.ones(len(union)), where=union > 0)
+        for j in np.flatnonzero((similarity >= MIN_SIMILARITY) & (group[others] != group[i])) + i + 1:
+            if group[j] != group[i]:
+                pairs.append((int(order[i]), int(order[j])))
+                group[group == group[j]] = group[i]
+    return pairs
+
+
+def _compare_block(table: pa.Table) -> pa.Table:
+    ids = table.column("id").to_numpy()
+    pairs = np.array(close_pairs(table.column("text"), table.column("root").to_numpy()), np.int64).reshape(-1, 2)
+    return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, root`` for every id in ``links`` (``a, b``): the smallest id that links lead to.
 
@@ -165,21 +213,55 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     document id among the texts that it is linked with, its own if there are none."""
     documents = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     hashed = documents.withColumn("digest", F.md5("text"))
-    signed = saved(hashed.mapInArrow(_sign, "doc_id bigint, digest string, bands array<bigint>"))
-    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
-    keys = saved(texts.where("id is not null").select("id", F.explode("bands").alias("key")))
-    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pairs = saved(keys.join(ends, "key").select(F.explode(F.array(
+    signed = saved(hashed.mapInArrow(_sign, "doc_id bigint, digest string, size bigint, bands array<bigint>"))
+    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.any_value("size").alias("size"), F.any_value("bands").alias("bands"))
+    keys = saved(texts.where("id is not null").select("id", "size", F.explode("bands").alias("key")))
+    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low < high")
+    members = saved(keys.join(ends, "key"))
+
+    def with_texts(rows: DataFrame, *names: str) -> DataFrame:
+        # Only the texts asked for are read again and moved. An id with several texts stands for the one it leads.
+        wanted = rows.select(F.explode(F.array(*names)).alias("id")).distinct()
+        leaders = texts.select("id", "digest").join(wanted, "id", "left_semi")
+        bodies = (hashed.join(leaders, (hashed["doc_id"] == leaders["id"]) & (hashed["digest"] == leaders["digest"]), "left_semi")
+                  .select(F.col("doc_id").alias("id"), "text"))
+        for name in names:
+            rows = rows.join(bodies.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}")), name)
+        return rows
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return saved(with_texts(saved(pairs.where("a <> b").distinct()), "a", "b").mapInArrow(_verify, "a bigint, b bigint"))
+
+    def unsettled(roots: DataFrame) -> DataFrame:
+        """Members of the groups that hold several components. All pairs of up to three texts are compared by then."""
+        rows = (members.where("n > 3").select("key", "id", "size", "n").join(roots, "id", "left")
+                .withColumn("root", F.coalesce("root", "id")))
+        several = rows.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other"),
+                                          F.sum(F.col("size") + TEXT_BYTES).alias("bytes")).where("one < other")
+        return saved(rows.join(several.select("key", "bytes"), "key"))
+
+    links = linked(members.select(F.explode(F.array(
         F.struct(F.col("low").alias("a"), F.col("id").alias("b")),
-        F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("p")).select("p.*").where("a < b").distinct())
-    # Only texts that are in a pair are read again and moved. An id with several texts stands for the one it leads.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    leaders = texts.select("id", "digest").join(wanted, "id", "left_semi")
-    bodies = (hashed.join(leaders, (hashed["doc_id"] == leaders["id"]) & (hashed["digest"] == leaders["digest"]), "left_semi")
-              .select(F.col("doc_id").alias("id"), "text"))
-    matched = (pairs.join(bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-               .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    roots = connected_components(matched.mapInArrow(_verify, "a bigint, b bigint"))
+        F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("p")).select("p.*"))
+    roots = saved(connected_components(links))
+    rows = unsettled(roots)
+    if not rows.isEmpty():
+        reach = rows.groupBy("id").agg(F.sum("n").alias("reach"))
+        central = (rows.join(reach, "id").groupBy("key")
+                   .agg(F.max(F.struct("reach", "id", "root")).alias("c")).select("key", "c.id", "c.root"))
+        links = links.unionByName(linked(rows.alias("r").join(central.alias("c"), "key").where("r.root <> c.root").select(
+            F.least("r.id", "c.id").alias("a"), F.greatest("r.id", "c.id").alias("b"))))
+        roots = saved(connected_components(links))
+        rows = unsettled(roots)
+    if not rows.isEmpty():
+        # Each two blocks of a group meet once.
+        parts = F.ceil(F.col("bytes") / GROUP_BYTES).cast("int")
+        blocks = (rows.withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
+                  .select("key", "id", "root", "own", F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+                  .select("key", "id", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+        links = links.unionByName(with_texts(blocks, "id").withColumnRenamed("text_id", "text")
+                                  .groupBy("key", "i", "j").applyInArrow(_compare_block, "a bigint, b bigint"))
+        roots = connected_components(links)
     classes = (texts.select("digest", "id").join(roots, "id", "left")
                .select("digest", F.coalesce("root", "id").alias("class_id")))
     return signed.select("doc_id", "digest").join(classes, "digest")
