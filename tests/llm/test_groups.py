@@ -114,6 +114,14 @@ def test_derived_records_lead_back_to_their_response(spark, tmp_path):
     assert spark.read.option("lineSep", warc.END_OF_RECORD).text(str(tmp_path / "warc")).where("value like 'WARC/1.1%'").count() == 4
 
 
+def test_pipeline_drops_texts_in_scripts_that_nobody_taught(spark):
+    # Made-up documents; the Russian ones have no label.
+    rows = [(1, "the river and the house " * 9, "en"), (2, "der Fluss und das Haus " * 9, "de"), (3, "река и дом " * 9, None),
+            (4, "the house and the garden of Иван", None), (5, "река и дом the", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents, "").collect()) == [1, 2, 4]
+
+
 def test_pipeline_runs_on_odd_and_empty_tables(spark, odd):
     documents = spark.read.parquet(f"{odd}/documents.parquet").withColumn("row", F.lit(1))
     for docs in (documents.limit(200), documents.where("false")):

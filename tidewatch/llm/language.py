@@ -8,9 +8,10 @@ language costs a fixed penalty: single odd words don't break a span, while a
 quotation of some words in another language does.
 
 The model is a table of fixed size, so it can be sent to every task whatever the
-size of the corpus it was learned from. A text that is null or has no letter gets
-``und`` with score 0. Rows with a null or repeated document id are labelled each
-on its own; other columns are ignored. Without any labelled text everything is ``und``.
+size of the corpus it was learned from. A text that is null, has no letter, or is mostly
+written in scripts that no learned language uses gets ``und`` with score 0. Rows with a
+null or repeated document id are labelled each on its own; other columns are ignored.
+Without any labelled text everything is ``und``.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ SCRIPTS = {
     "indic": 0xE0, "georgian": 0xE1, "symbols": 0xE2, "kana": 0xE3, "han": 0xE4, "hangul": 0xEA, "other": 0xEE,
 }
 
+# Scripts whose words tell that a text is in another language; the rest are mostly signs.
+_TELLING = ~np.isin(list(SCRIPTS), ["none", "symbols", "other"])
+
 _LETTERS = W.LOWER.copy()
 _LETTERS[:128][~np.array([chr(b).isalpha() for b in range(128)])] = 32
 _SCRIPT_OF = (np.searchsorted(list(SCRIPTS.values()), np.arange(256), "right") - 1).astype(np.uint8)
@@ -180,14 +184,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
         n, k = len(texts.bounds) - 1, max(len(model.languages), 1)
         found = best_labels(word_scores(model, f), f.first, penalty) if model.languages else np.zeros(len(f.start), int)
         text = np.repeat(np.arange(n), np.diff(f.first))
-        letters = np.bincount(text * k + found, f.end - f.start, n * k).reshape(n, k)
-        known = lettered & (letters.sum(1) > 0) & bool(model.languages)
+        chars = np.concatenate(([0], np.cumsum(texts.data & 0xC0 != 0x80)))
+        size, length = f.end - f.start, chars[f.end] - chars[f.start]
+        foreign = (_TELLING & ~model.allowed.any(axis=1))[f.scripts]
+        letters = np.bincount(text * k + found, size * ~foreign, n * k).reshape(n, k)
+        total = np.bincount(text, size, n)
+        mostly_foreign = 2 * np.bincount(text, length * foreign, n) > np.bincount(text, length, n)
+        known = lettered & (total > 0) & ~mostly_foreign & bool(model.languages)
         best = np.where(known, letters.argmax(1), len(model.languages))
-        score = np.where(known, letters.max(1) / np.maximum(letters.sum(1), 1), 0.0)
+        score = np.where(known, letters.max(1) / np.maximum(total, 1), 0.0)
         changes = np.flatnonzero(np.diff(text * k + found, prepend=-1)) if len(text) else np.empty(0, int)
         changes = changes[known[text[changes]]]
         until = np.minimum(np.append(changes, len(text))[1:] - 1, f.first[text[changes] + 1] - 1)
-        chars = np.concatenate(([0], np.cumsum(texts.data & 0xC0 != 0x80)))
         origin = chars[texts.bounds[text[changes]]]
         runs = pa.StructArray.from_arrays(
             [pa.array(chars[f.start[changes]] - origin), pa.array(chars[f.end[until]] - origin),
