@@ -114,6 +114,12 @@ def test_derived_records_lead_back_to_their_response(spark, tmp_path):
     assert spark.read.option("lineSep", warc.END_OF_RECORD).text(str(tmp_path / "warc")).where("value like 'WARC/1.1%'").count() == 4
 
 
+def test_head_may_end_without_a_tag():
+    head = "<html><head><meta name=a content=b><title>x < y</title><style>p {}</style>"
+    for page in (f"{head}<body><p>text", f"{head}<p>text", f"{head}text", f"{head}</head><body>text</body></html>"):
+        assert warc.page_text(page) == "text"
+
+
 def test_pipeline_drops_texts_in_scripts_that_nobody_taught(spark):
     # Made-up documents; the Russian ones have no label.
     rows = [(1, "the river and the house " * 9, "en"), (2, "der Fluss und das Haus " * 9, "de"), (3, "река и дом " * 9, None),

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 CRLF = "\r\n"
 END_OF_RECORD = CRLF * 2
 
-_HIDDEN = {"script", "style", "noscript", "template", "head"}
+# A head isn't hidden as a whole, since pages may leave out its end tag: only these elements hold text in it.
+_HIDDEN = {"script", "style", "noscript", "noframes", "template", "title"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "samp", "small",
            "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 _TAG_NAME = re.compile(r"/?[a-zA-Z][a-zA-Z0-9]*")
