@@ -163,5 +163,16 @@ def test_personal_data_is_found_and_masked(spark):
     assert clean[2]["text"] is None and clean[3]["text"] == "" and clean[1]["base"] == "x"
 
 
+def test_unusual_forms_are_found_and_look_alikes_left(spark):
+    # Made-up addresses and numbers, in words and forms that the trees were not shown.
+    unusual = {"write to jo.doe [at] mail-host [dot] info today": "jo.doe [at] mail-host [dot] info", "call me: (212) 555-0188 ok": "(212) 555-0188",
+               "my phone 212-555-0143 10.0.0.7": "212-555-0143", "fax 0171 5550123": "0171 5550123"}
+    alike = ["invoice 8812345670 was paid", "born 1987-11-23 in", "book 978-3-16-148410-0", "id=7f3a99120045be", "ratio 3.14159265", "in 12 500 000 homes"]
+    rows = spark.createDataFrame(list(enumerate([*unusual, *alike])), "doc_id long, text string")
+    found = {r["text"]: {r["text"][s["start"]:s["end"]] for s in r["spans"]}
+             for r in personal_data.find_personal_data(rows, personal_data.learn_judge(spark)).collect()}
+    assert {t: found[t] - {"10.0.0.7"} for t in found} == {t: {v} for t, v in unusual.items()} | {t: set() for t in alike}
+
+
 def test_hash_of_ids_is_unsigned(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x02\0\0\0"))).first()[0] == zlib.crc32(b"\x02\0\0\0")

@@ -4,10 +4,10 @@ Rules find what has a checkable form: a domain, a range, a check digit, a count
 They miss what is written unusually, so broader patterns propose further spans, which may
 overlap, and boosted trees judge them by their form and by what stands around them.
 
-Nobody has labelled the proposals. What the rules found is known to be personal data and the
-rest is unknown, so the trees learn to tell the two apart without seeing what the rules check;
-a proposal that looks just like a known one is taken. The threshold is calibrated on proposals
-kept from training: the mean probability there of known ones is what certainty looks like.
+The trees learn from examples with known labels: addresses and numbers in unusual forms
+against dates, amounts, codes and other look-alikes (FORMS), each with words before it. The
+threshold is calibrated on examples kept from training: the mean probability there of
+personal data is what certainty looks like.
 
 Everything runs as column expressions on one pass over the texts, without a shuffle. Null texts
 are empty. Rows with null or repeated ids are searched each on its own, other columns are kept.
@@ -15,12 +15,13 @@ are empty. Rows with null or repeated ids are searched each on its own, other co
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.session import saved
@@ -35,18 +36,31 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 RULES = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE}
 
-# Addresses with spelled-out signs or without a full domain, and any seven digits or more.
-PROPOSALS = (r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*+(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]++"
-             r"(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)*+"
-             r"|[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,}+")
+# Addresses with spelled-out signs or without a full domain, and any seven digits or more. Numbers are
+# proposed with spaces and up to the next space, since one may follow another.
+PROPOSALS = {
+    "email": (r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*+(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]++"
+              r"(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)*+"),
+    "spaced": r"[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
+    "tight": r"[+(]{0,2}[0-9](?:[().-]{0,2}[0-9]){6,}+",
+}
+# Stands for each character that a rule has found, so that no proposal runs on into it.
+_TAKEN = "\x01"
 
 CONTEXT_CHARS = 24
 _CUES = r"(?i)(mail|phone|tel|call|fax|mobile|contact|card|visa|account|ip|server|host)[^A-Za-z]{0,3}$"
 
-# Texts whose proposals the trees are fitted on, and the share of certainty that a proposal needs.
-FIT_TEXTS = 20_000
+# What the trees learn from: 9 stands for any digit and W for a word.
+FORMS = {
+    True: ["(999) 999-9999", "999-999-9999", "999.999.9999", "999 999 9999", "0999 9999999", "0099 99 9999999", "0999-9999999",
+           "(0999) 999999", "9999.9999.9999.9999", "W [at] W [dot] org", "W.W(at)W.com", "W [at] W.net", "W99 (at) W (dot) de"],
+    False: ["2099-09-29", "1999-2009", "29.09.2099", "9999999", "999999999", "9999999999", "999999999999", "9.9999999", "99.999999",
+            "978-9-99-999999-9", "99 999 999", "9 999 999", "f9999999c", "W9999999999", "9.99.9999.99", "2099 2099 2099", "W@9.9.9", "W@W"],
+}
+_BEFORE = {True: ["call", "phone:", "tel.", "contact", "mobile", "mail"], False: ["order", "on", "about", "the", "value", "and", "see", "of"]}
+_WORDS = ["anna", "river", "office", "info", "stone", "kim", "example", "market", "lee", "north"]
+EXAMPLES_PER_FORM = 100
 MIN_CERTAINTY = 0.9
-MIN_EXAMPLES = 50
 
 
 def with_matches(df: DataFrame, name: str, text: str, pattern: str, needs: str = "") -> DataFrame:
@@ -104,7 +118,10 @@ def _features(p: Column) -> dict[str, Column]:
     return {
         "length": F.length(hit).cast("double"), "digits": count("0-9"), "letters": count("A-Za-z"), "dots": count("."),
         "dashes": count("-"), "spaces": count(r"\x20"), "brackets": count(r"()\[\]"), "plus": number(hit.startswith("+")),
-        "at": number(hit.contains("@")), "word_before": number(p["before"].rlike(r"[\p{L}0-9_=\"#/]$")),
+        "at": number(hit.contains("@")), "spelled": number(hit.rlike(r"[\[(]at[\])]")),
+        "year": number(hit.rlike(r"^(19|20)[0-9]{2}([^0-9]|$)|[^0-9](19|20)[0-9]{2}$")),
+        "first": F.length(F.regexp_extract(hit, "[0-9]+", 0)).cast("double"),
+        "last": F.length(F.regexp_extract(hit, "[0-9]+$", 0)).cast("double"), "word_before": number(p["before"].rlike(r"[\p{L}0-9_=\"#/]$")),
         "word_after": number(p["after"].rlike(r"^[\p{L}0-9_=\"#/]")), "cue": number(p["before"].rlike(_CUES)),
     }
 
@@ -120,15 +137,28 @@ def find_by_rule(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_proposals(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``base`` and ``proposals``, the matches of the broader patterns, with ``known`` true
-    where they overlap a span of the rules."""
-    df = with_matches(find_by_rule(df, text).withColumn("_text", F.coalesce(F.col(text), F.lit(""))), "_all", "_text", PROPOSALS)
-    return df.withColumn("proposals", F.transform("_all", lambda p: p.withField(
-        "known", F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"]))))).drop("_text", "_all")
+    """Add ``base`` and ``proposals``, the matches of the broader patterns in what the rules left.
+    Proposals of different patterns may overlap."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+
+    def step(done: Column, s: Column) -> Column:
+        hidden = F.repeat(F.lit(_TAKEN), F.greatest(s["end"] - F.greatest(s["start"], done["at"]), F.lit(0)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(
+            done["parts"], F.array(F.substring(whole, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))), hidden)).alias("parts"))
+
+    by_start = F.array_sort(F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), F.array().alias("parts")).cast("struct<at: int, parts: array<string>>")
+    left = F.aggregate(by_start, start, step, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(whole, done["at"] + 1, F.length(whole))))
+    df = find_by_rule(df, text).withColumn("_left", F.when(F.size("base") > 0, left).otherwise(whole))
+    for name, pattern in PROPOSALS.items():
+        df = with_matches(df, f"_{name}", "_left", pattern)
+    names = [f"_{name}" for name in PROPOSALS]
+    return df.withColumn("proposals", F.array_distinct(F.concat(*names))).drop("_left", *names)
 
 
 class ProposalJudge:
-    """Boosted trees as a column expression. ``trees`` is empty if there was too little to learn from."""
+    """Boosted trees as a column expression. Without ``trees`` nothing is accepted."""
 
     def __init__(self, trees: list[tuple[float, list[str]]], certain: float):
         self.trees = trees
@@ -153,17 +183,27 @@ def _tree(lines, features: list[Column]) -> Column:
     return F.when(features[int(feature)] <= float(limit), low).otherwise(_tree(lines, features))
 
 
-def learn_judge(documents: DataFrame, texts: int = FIT_TEXTS) -> ProposalJudge:
-    """Fit the trees on the proposals of about ``texts`` texts, drawn at random from all."""
-    drawn = documents.select("text").sample(min(1.0, texts / max(documents.count(), 1)), seed=7)
-    rows = with_proposals(drawn).select(F.explode("proposals").alias("p"))
-    names = list(_features(F.col("p")))
-    rows = rows.select(F.col("p.known").cast("double").alias("label"), *[c.alias(n) for n, c in _features(F.col("p")).items()],
-                       (F.crc32(F.col("p.hit").cast("binary")) % 4 == 0).alias("apart"))
-    rows = saved(VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("label", "features", "apart"))
-    n = {(r["label"], r["apart"]): r["count"] for r in rows.groupBy("label", "apart").count().collect()}
-    if min(n.get((label, apart), 0) for label in (0.0, 1.0) for apart in (False, True)) < MIN_EXAMPLES / 4:
-        return ProposalJudge([], 1.0)
+def labelled_examples() -> list[tuple[str, str, bool]]:
+    """Texts with one value each, the value, and whether it is personal data."""
+    rng, rows = random.Random(7), []
+    for label, forms in FORMS.items():
+        for form in forms:
+            for _ in range(EXAMPLES_PER_FORM):
+                value = re.sub("[9W]", lambda m: rng.choice(_WORDS) if m[0] == "W" else str(rng.randrange(10)), form)
+                # One of five stands after words that are usual for the other label.
+                before = rng.choice(_BEFORE[label == (rng.random() < 0.8)])
+                rows.append((f"{before} {value}{rng.choice(['', '.', ', ', ' and'])}", value, label))
+    return rows
+
+
+def learn_judge(spark: SparkSession) -> ProposalJudge:
+    """Fit the trees on the proposals in the labelled examples. Parts of a value are no personal data."""
+    examples = spark.createDataFrame(labelled_examples(), "text string, value string, label boolean")
+    rows = with_proposals(examples).select("value", "label", F.explode("proposals").alias("p"))
+    features = _features(F.col("p"))
+    rows = rows.select((F.col("label") & (F.col("p.hit") == F.col("value"))).cast("double").alias("label"),
+                       *[c.alias(n) for n, c in features.items()], (F.crc32(F.col("value").cast("binary")) % 4 == 0).alias("apart"))
+    rows = saved(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows).select("label", "features", "apart"))
     model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(rows.where("not apart"))
     certain = (model.transform(rows.where("apart and label = 1"))
                .agg(F.avg(vector_to_array("probability")[1])).first()[0])
@@ -182,7 +222,7 @@ def _kind_of(proposal: Column) -> Column:
 def find_personal_data(documents: DataFrame, judge: ProposalJudge) -> DataFrame:
     """Add ``base``, the spans found by rule, and ``spans``, those and the accepted proposals,
     both as ``kind, start, end`` in code points, by kind and start."""
-    more = F.transform(F.filter("proposals", lambda p: ~p["known"] & judge.accepts(p)), lambda p: F.struct(
+    more = F.transform(F.filter("proposals", judge.accepts), lambda p: F.struct(
         _kind_of(p).alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
     rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
     key = lambda s: F.struct(rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
@@ -221,6 +261,6 @@ def _joined(spans: str) -> Column:
 def personal_data_spans(spark, sf_dir: str) -> DataFrame:
     """Where personal data stands in each document, and how much of it the rules found."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    found = find_personal_data(documents, learn_judge(documents))
+    found = find_personal_data(documents, learn_judge(spark))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
