@@ -23,6 +23,7 @@ CASES = [
     (Q.step_size_quantiles, Q.STEP_SIZE_QUANTILES_SQL, ["run_id", "varname"]),
     (Q.assign_chains, Q.ASSIGN_CHAINS_SQL, ["run_id", "varname", "chain", "draw"]),
     (Q.save_model_summary, Q.SAVE_MODEL_SUMMARY_SQL, ["run_key", "varname", "year"]),
+    (Q.convergence_diagnostics, Q.CONVERGENCE_DIAGNOSTICS_SQL, ["run_id", "varname"]),
 ]
 
 

@@ -1,8 +1,9 @@
 """Tail probabilities that Spark has no built-in for.
 
-Only the Student-t tail is needed (for correlation tests). It runs as a
-vectorised pandas UDF over the small table of test statistics (one row per
-pair of measures), never over observation rows.
+These are the Student-t tail (for correlation tests) and the normal tail (for
+differences between AUCs). They run as vectorised pandas UDFs over small tables
+of test statistics (one row per pair of measures or methods), never over
+observation rows.
 """
 
 from __future__ import annotations
@@ -99,3 +100,13 @@ def student_t_two_sided(t: Column, df: Column) -> Column:
     """Two-sided Student-t tail probability as a column expression (NULL in, NULL out)."""
     p = _student_t_two_sided(t.cast("double"), df.cast("double"))
     return F.when(t.isNotNull() & df.isNotNull(), F.nanvl(p, F.lit(None).cast("double")))
+
+
+@F.pandas_udf(T.DoubleType())
+def _normal_two_sided(z: pd.Series) -> pd.Series:
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)), na_action="ignore")
+
+
+def normal_two_sided_p(z: Column) -> Column:
+    """Two-sided tail probability of the standard normal distribution (NULL in, NULL out)."""
+    return F.when(z.isNotNull(), F.nanvl(_normal_two_sided(z.cast("double")), F.lit(None).cast("double")))

@@ -78,6 +78,22 @@ def pooled_zscores(df: DataFrame, cols: dict[str, str], fit_filter=None) -> Data
     return joined.select(*keep, *[v.alias(k) for k, v in z.items()])
 
 
+def scaled_features(rows: DataFrame, preds: list[str], versions: tuple | list = ()) -> DataFrame:
+    """Complete rows with ``features``: 1 and the z-score of each predictor, by the mean and sample
+    deviation of its known values (within each version). A constant predictor becomes 0.
+
+    ``rows`` are read twice, so they should be stored. The statistics are one row per version."""
+    keys = [*versions, "_all"]
+    keyed = rows.withColumn("_all", F.lit(0))
+    stats = keyed.groupBy(*keys).agg(
+        *[f(p).alias(f"_{k}_{p}") for p in preds
+          for k, f in (("m", F.avg), ("s", F.stddev_samp), ("lo", F.min), ("hi", F.max))])
+    joined = keyed.na.drop(subset=preds).join(F.broadcast(stats), keys)
+    z = [F.when(F.col(f"_lo_{p}") == F.col(f"_hi_{p}"), 0.0)
+         .otherwise((F.col(p) - F.col(f"_m_{p}")) / F.col(f"_s_{p}")) for p in preds]
+    return joined.select(*[c for c in rows.columns if c not in preds], F.array(F.lit(1.0), *z).alias("features"))
+
+
 def distinct_value_counts(df: DataFrame, cols: list[str], name_col: str = "predictor") -> DataFrame:
     """Number of distinct non-null values of each column, one row per column.
 

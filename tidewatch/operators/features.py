@@ -88,7 +88,7 @@ def two_year_differences(panel: DataFrame) -> DataFrame:
 
 
 def winsorize_within(df: DataFrame, cols: list[str], lo: float = 0.05, hi: float = 0.95,
-                     by: str = "iso") -> DataFrame:
+                     by: str | list[str] = "iso") -> DataFrame:
     """Clamp each column to its own group's ``lo`` and ``hi`` quantiles.
 
     Quantiles are exact (linear interpolation between order statistics). The
@@ -134,7 +134,7 @@ def real_equity_growth(panel: DataFrame, lo: float = 0.05, hi: float = 0.95) ->
     return winsorize_within(raw, ["growth_equity"], lo, hi)
 
 
-def peer_mean(df: DataFrame, cols: list[str], time: str = "year", suffix: str = "_glo",
+def peer_mean(df: DataFrame, cols: list[str], time: str | list[str] = "year", suffix: str = "_glo",
               strip: str | None = None) -> DataFrame:
     """For each row, the mean of each column over the **other** rows of the
     same period with a non-null value (NULL if there are none).
@@ -144,9 +144,22 @@ def peer_mean(df: DataFrame, cols: list[str], time: str = "year", suffix: str =
     which the row's own value is taken out. No period is gathered in one task.
     """
     df = saved(df, "peers")
-    totals = df.groupBy(F.col(time).alias("_time")).agg(
-        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_n_{c}") for c in cols])
-    joined = df.join(F.broadcast(totals), F.col(time).eqNullSafe(F.col("_time")))
+    return with_peer_means(df, period_totals(df, cols, time), cols, time, suffix, strip)
+
+
+def period_totals(df: DataFrame, cols: list[str], time: str | list[str] = "year") -> DataFrame:
+    """Sum ``_s_<col>`` and count ``_n_<col>`` of each column's known values per period."""
+    periods = [time] if isinstance(time, str) else time
+    return df.groupBy(*periods).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols],
+                                    *[F.count(c).alias(f"_n_{c}") for c in cols])
+
+
+def with_peer_means(df: DataFrame, totals: DataFrame, cols: list[str], time: str | list[str] = "year",
+                    suffix: str = "_glo", strip: str | None = None) -> DataFrame:
+    """Peer means from the totals of each period, which are broadcast: there are as many as periods."""
+    periods = [time] if isinstance(time, str) else time
+    named = totals.withColumnsRenamed({t: f"_of_{t}" for t in periods})
+    joined = df.join(F.broadcast(named), [F.col(t).eqNullSafe(F.col(f"_of_{t}")) for t in periods])
     out = {}
     for c in cols:
         own = F.col(c)

@@ -19,6 +19,7 @@ for all folds and penalties together, instead of one fit per pair.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,21 +28,35 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+# Numbers (rows x models) that a task holds at once in each of its work arrays.
+BLOCK_VALUES = 1 << 20
+
 
 @dataclass
 class ModelBatch:
     """Models evaluated together. ``holdout[m]`` is the fold a model does not
     train on (-1: trains on every row); ``lam[m]`` and ``weights[m]`` give the
-    L1 penalty ``lam * sum_j weights_j * |b_j|`` (weight 0: unpenalised)."""
+    L1 penalty ``lam * sum_j weights_j * |b_j|`` (weight 0: unpenalised).
+    With ``span``, model m trains on the folds ``span[m, 0]`` to ``span[m, 1]`` instead."""
 
     beta: np.ndarray                    # (m, p)
     holdout: np.ndarray                 # (m,)
     lam: np.ndarray                     # (m,)
     weights: np.ndarray                 # (m, p)
+    span: np.ndarray | None = None      # (m, 2)
+
+    def at(self, beta: np.ndarray, models: np.ndarray) -> ModelBatch:
+        """Some of the models, at other coefficients."""
+        return ModelBatch(beta[models], self.holdout[models], self.lam[models], self.weights[models],
+                          None if self.span is None else self.span[models])
 
-    @property
-    def size(self) -> int:
-        return self.beta.shape[0]
+    def trains_on(self, fold: np.ndarray) -> np.ndarray:
+        """Whether each row (by its fold) is a training row of each model."""
+        if self.span is None:
+            return fold[:, None] != self.holdout[None, :]
+        return (fold[:, None] >= self.span[:, 0]) & (fold[:, None] <= self.span[:, 1])
 
 
 def _stats_width(p: int) -> int:
@@ -49,21 +64,20 @@ def _stats_width(p: int) -> int:
     return 4 + p + p * p
 
 
-def _partition_stats(beta: np.ndarray, holdout: np.ndarray, features: str, label: str,
-                     fold: str | None):
+def _partition_stats(batch: ModelBatch, features: str, label: str, fold: str | None):
+    beta = batch.beta
     m, p = beta.shape
     width = _stats_width(p)
+    block = max(BLOCK_VALUES // m, 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((m, width))
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in (b[k:k + block] for b in batches for k in range(0, len(b), block)):
             X = np.stack(pdf[features].to_numpy()).astype(float)
             y = pdf[label].to_numpy(dtype=float)
             f = pdf[fold].to_numpy(dtype=np.int64) if fold else np.zeros(len(pdf), dtype=np.int64)
             eta = X @ beta.T                                    # (n, m)
-            train = (f[:, None] != holdout[None, :]).astype(float)
+            train = batch.trains_on(f).astype(float)
             test = 1.0 - train
             prob = 1.0 / (1.0 + np.exp(-eta))
             ll = y[:, None] * eta - np.logaddexp(0.0, eta)      # (n, m)
@@ -89,7 +103,7 @@ def batch_statistics(df: DataFrame, batch: ModelBatch, features: str = "features
     width = _stats_width(p)
     cols = [features, label] + ([fold] if fold else [])
     partial = df.select(*cols).mapInPandas(
-        _partition_stats(batch.beta, batch.holdout.astype(np.int64), features, label, fold),
+        _partition_stats(batch, features, label, fold),
         "stats array<double>")
     summed = (partial.select(F.posexplode("stats").alias("i", "v"))
               .groupBy("i").agg(F.sum("v").alias("v")))
@@ -174,9 +188,7 @@ def fit_batch(df: DataFrame, batch: ModelBatch, features: str = "features", labe
     for it in range(1, max_iter + 1):
         # Only models still iterating are evaluated, so late passes are cheap.
         active = np.flatnonzero(~done)
-        sub = batch_statistics(df, ModelBatch(candidate[active], batch.holdout[active],
-                                              batch.lam[active], batch.weights[active]),
-                               features, label, fold)
+        sub = batch_statistics(df, batch.at(candidate, active), features, label, fold)
         stats = np.zeros((m, sub.shape[1]))
         stats[active] = sub
         n, ll, grad, hess, nt, llt = _split(stats, p)
@@ -213,6 +225,8 @@ def fit_batch(df: DataFrame, batch: ModelBatch, features: str = "features", labe
             candidate[k] = current[k] + d
         if done.all():
             break
+    if not done.all():
+        log.warning("%d of %d logistic fits still improve after %d passes", (~done).sum(), m, it)
     return FitResult(current, cur_obj, n_train, n_test, ll_test, it, done)
 
 
@@ -223,6 +237,16 @@ def fit_logit(df: DataFrame, p: int, features: str = "features", label: str = "l
     return fit_batch(df, batch, features, label, max_iter=max_iter).beta[0]
 
 
+def fit_spans(df: DataFrame, p: int, fold: str, spans: list[tuple[int, int]], features: str = "features",
+              label: str = "label", max_iter: int = 50) -> FitResult:
+    """One unpenalised logistic regression per span, on the rows whose ``fold`` (an integer such as
+    the year) lies in it, bounds included. All are fitted in the same passes over the rows."""
+    m = len(spans)
+    batch = ModelBatch(np.zeros((m, p)), np.full(m, -1), np.zeros(m), np.zeros((m, p)),
+                       np.array(spans, np.int64).reshape(m, 2))
+    return fit_batch(df, batch, features, label, fold, max_iter=max_iter)
+
+
 def fit_lasso(df: DataFrame, p: int, lam: float, weights: np.ndarray, features: str = "features",
               label: str = "label", max_iter: int = 100) -> np.ndarray:
     """L1-penalised logistic regression: minimises -loglik/n + lam * sum w_j |b_j|."""

@@ -19,11 +19,13 @@ from tidewatch.functions.columns import all_known_zero
 EXCLUDED_ERAS = ((1914, 1918), (1933, 1945))
 
 
-def entity_window(entity: str = "iso", time: str = "year"):
+def entity_window(entity: str | list[str] = "iso", time: str = "year"):
+    """Each entity's rows by time. Several columns together can name an entity, such as an
+    economy as it was known on some day."""
     return Window.partitionBy(entity).orderBy(time)
 
 
-def pre_event_label(event: str, leads=(1, 2), entity: str = "iso", time: str = "year") -> Column:
+def pre_event_label(event: str, leads=(1, 2), entity: str | list[str] = "iso", time: str = "year") -> Column:
     """1 if the event is 1 in any of the next ``leads`` rows, 0 if all of them
     exist and are 0, NULL otherwise. The row's own event plays no part."""
     w = entity_window(entity, time)
@@ -34,7 +36,7 @@ def pre_event_label(event: str, leads=(1, 2), entity: str = "iso", time: str = "
     return cond.cast("int")
 
 
-def clean_history(event: str, n: int = 4, entity: str = "iso", time: str = "year") -> Column:
+def clean_history(event: str, n: int = 4, entity: str | list[str] = "iso", time: str = "year") -> Column:
     """True iff the event is known 0 in the row and each of the ``n`` rows before it.
 
     A missing row (start of the series) or a NULL flag counts as unknown."""

@@ -38,8 +38,8 @@ def domestic_feature_names() -> list[str]:
             + [f"growth_{n}_dom" for n in GROWTH_SERIES])
 
 
-def _domestic_columns() -> dict[str, Column]:
-    w = entity_window()
+def _domestic_columns(entity: str | list[str]) -> dict[str, Column]:
+    w = entity_window(entity)
     cols: dict[str, Column] = {}
     for name, src in LEVEL_SOURCES.items():
         cols[f"level_{name}_dom"] = (F.col("ltrate") - F.col("stir")) if src is None else F.col(src)
@@ -54,16 +54,25 @@ def _domestic_columns() -> dict[str, Column]:
     return cols
 
 
-def build_master(panel_flags: DataFrame) -> DataFrame:
-    """Panel rows with flags -> ``iso, year, jst, joint, bvx``, the 24
-    domestic features (``*_dom``) and their 24 global twins (``*_glo``)."""
-    dom = _domestic_columns()
-    raw = panel_flags.select("iso", "year", *FLAGS, *[v.alias(k) for k, v in dom.items()])
-    growth = [f"growth_{n}_dom" for n in GROWTH_SERIES]
-    wins = winsorize_within(raw, growth)
+def global_feature_names() -> list[str]:
+    return [n[:-4] + "_glo" for n in domestic_feature_names()]
+
+
+def domestic_features(panel_flags: DataFrame, versions: tuple | list = ()) -> DataFrame:
+    """Panel rows with flags -> ``iso, year, jst, joint, bvx`` and the 24 domestic features
+    (``*_dom``). They depend on rows of the same economy only. Where the panel holds several
+    versions of an economy's rows, ``versions`` names the columns that tell them apart."""
+    entity = [*versions, "iso"]
+    raw = panel_flags.select(*entity, "year", *FLAGS, *[v.alias(k) for k, v in _domestic_columns(entity).items()])
+    return winsorize_within(raw, [f"growth_{n}_dom" for n in GROWTH_SERIES], by=entity)
+
+
+def build_master(panel_flags: DataFrame, versions: tuple | list = ()) -> DataFrame:
+    """The domestic features with their 24 global twins (``*_glo``), the means over all other
+    economies of the year (and version)."""
     names = domestic_feature_names()
-    return peer_mean(wins, names, strip="_dom").select("iso", "year", *FLAGS, *names,
-                                                       *[n[:-4] + "_glo" for n in names])
+    return peer_mean(domestic_features(panel_flags, versions), names, [*versions, "year"], strip="_dom").select(
+        *versions, "iso", "year", *FLAGS, *names, *global_feature_names())
 
 
 # The 16 core indicators, in report order, with their display labels.
@@ -110,6 +119,17 @@ def spec_predictors(total_credit: bool = True, drop: list[str] | tuple = ()) ->
     return [c for c in out if c not in drop]
 
 
+def labelled_rows(core: DataFrame, target: str, preds: list[str], cutoff: int = 1990,
+                  versions: tuple | list = ()) -> DataFrame:
+    """The staying rows of a target with their label ``crisis``, ``split`` and predictors."""
+    flag, entity = TARGETS.get(target, target), [*versions, "iso"]
+    marked = core.select(*entity, "year", *preds,
+                         pre_event_label(flag, entity=entity).alias("crisis"),
+                         clean_history(flag, entity=entity).alias("_clean"))
+    return (marked.where(F.col("_clean") & ~in_excluded_era(F.col("year")) & F.col("crisis").isNotNull())
+            .drop("_clean").withColumn("split", split_by_time(F.col("year"), cutoff)))
+
+
 def build_design(core: DataFrame, target: str = "joint", total_credit: bool = True,
                  drop: list[str] | tuple = (), cutoff: int = 1990,
                  fit_filter: Column | None = None) -> tuple[DataFrame, list[str]]:
@@ -122,13 +142,8 @@ def build_design(core: DataFrame, target: str = "joint", total_credit: bool = Tr
     pooled mean and sample sd of the staying rows (or of ``fit_filter`` rows);
     finally drop rows with any missing predictor. Returns the table
     ``iso, year, crisis, split, <predictors>`` and the predictor names."""
-    flag = TARGETS.get(target, target)
     preds = spec_predictors(total_credit, drop)
-    marked = core.select("iso", "year", *preds,
-                         pre_event_label(flag).alias("crisis"),
-                         clean_history(flag).alias("_clean"))
-    rows = (marked.where(F.col("_clean") & ~in_excluded_era(F.col("year")) & F.col("crisis").isNotNull())
-            .drop("_clean").withColumn("split", split_by_time(F.col("year"), cutoff)))
+    rows = labelled_rows(core, target, preds, cutoff)
     # The labelled rows feed the constant-column check, the pooled statistics
     # and the scaled output; written once, none of them rebuilds the panel.
     rows, kept = design_ops.drop_constant(materialise(rows), preds)

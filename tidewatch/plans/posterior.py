@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import posterior
+from tidewatch.operators.convergence import convergence
 from tidewatch.plans.sql import RUN_YEARS_CTE
 from tidewatch.session import work_root
 from tidewatch.sources import models as store
@@ -210,3 +211,26 @@ SELECT r.sample, r.run_key, q.varname, CAST(y.year AS INTEGER) AS year,
        q.p05, q.p16, q.median, q.p84, q.p95
 FROM q JOIN model_runs r ON q.run_id = r.run_id
 LEFT JOIN run_years y ON y.run_id = q.run_id AND y.time_id = q.time_id"""
+
+
+# --- convergence_diagnostics ------------------------------------------------------------
+
+def convergence_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """R-hat of every saved coefficient path (its worst period) and step size."""
+    return convergence(_beta(spark, root), _theta(spark, root))
+
+
+def _rhat_sql(table: str, keys: str) -> str:
+    return f"""(SELECT {keys}, CASE WHEN count(*) >= 2 AND min(n) >= 2 AND avg(v) > 0
+      THEN sqrt(((avg(n) - 1) / avg(n) * avg(v) + var_samp(m)) / avg(v)) END AS rhat
+    FROM (SELECT {keys}, chain, count(*) AS n, avg(value) AS m, var_samp(value) AS v FROM {table} GROUP BY {keys}, chain)
+    GROUP BY {keys})"""
+
+
+CONVERGENCE_DIAGNOSTICS_SQL = f"""WITH b AS {_rhat_sql("beta_draws", "run_id, varname, time_id")},
+t AS {_rhat_sql("theta_draws", "run_id, varname")},
+w AS (SELECT run_id, varname, max(rhat) AS beta_rhat FROM b GROUP BY run_id, varname)
+SELECT w.run_id, w.varname, w.beta_rhat,
+       (SELECT min(b.time_id) FROM b WHERE b.run_id = w.run_id AND b.varname = w.varname AND b.rhat = w.beta_rhat) AS worst_time_id,
+       t.rhat AS theta_rhat
+FROM w LEFT JOIN t ON t.run_id = w.run_id AND t.varname = w.varname"""

@@ -19,7 +19,7 @@ from tidewatch.functions.ranks import exact_quantiles
 from tidewatch.operators import evaluation, glm, master, posterior, scoring
 from tidewatch.plans import baselines
 from tidewatch.plans.master import core_panel
-from tidewatch.session import checkpoint_root
+from tidewatch.session import checkpoint_root, saved
 from tidewatch.sources.tables import read_table
 
 SAMPLE = "train1990"
@@ -135,16 +135,20 @@ def compare_predictions(spark: SparkSession, root: str) -> DataFrame:
         "iso", "year", "split", "crisis", "tvp", "logit", "lasso")
 
 
-def auc_table(spark: SparkSession, root: str) -> DataFrame:
-    """In-sample and out-of-sample AUC of every training run and of both baselines."""
+def method_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each design row by every training run and both baselines, in long form."""
     design, preds = prediction_design(spark, root)
     tvp = _tvp_scores(spark, root, design, preds).select(
-        F.col("run_key").alias("method"), "split", "crisis", F.col("probability").alias("score"))
-    static = _static_scores(design, static_fits(design, preds))
-    base = static.select(F.lit("logit").alias("method"), "split", "crisis",
-                         F.col("logit").alias("score")).unionByName(
-        static.select(F.lit("lasso").alias("method"), "split", "crisis", F.col("lasso").alias("score")))
-    auc = evaluation.roc_auc(tvp.unionByName(base), ["method", "split"], "score", "crisis")
+        F.col("run_key").alias("method"), "split", "iso", "year", "crisis", F.col("probability").alias("score"))
+    static = _static_scores(design, static_fits(design, preds)).unpivot(
+        ["split", "iso", "year", "crisis"], ["logit", "lasso"], "method", "score")
+    return tvp.unionByName(static)
+
+
+def auc_table(spark: SparkSession, root: str) -> DataFrame:
+    """In-sample and out-of-sample AUC of every training run and of both baselines."""
+    scores = saved(method_scores(spark, root), "method_scores")
+    auc = evaluation.roc_auc(scores, ["method", "split"], "score", "crisis")
     return auc.groupBy("method").agg(
         F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("in_sample"),
         F.max(F.when(F.col("split") == "test", F.col("auc"))).alias("out_of_sample"))

@@ -37,9 +37,13 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Export the table behind a chart or report (parquet, csv or json)."""
-    writer = df.write.mode("overwrite").format(fmt)
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", folder_per: str | None = None) -> None:
+    """Export the table behind a chart or report (parquet, csv or json) in place of the former one,
+    with a folder for each value of ``folder_per``."""
+    # A session that replaces partitions one by one would leave those that this table no longer has.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+    if folder_per:
+        writer = writer.partitionBy(folder_per)
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)
