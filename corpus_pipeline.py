@@ -20,10 +20,11 @@ from tidewatch.session import saved, work_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language that the labelled documents teach."""
+    """Drop documents without letters, and those mostly in scripts of languages that the labelled
+    documents don't teach."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
     labelled = identify_languages(rows, learn_languages(docs), key="row")
-    return labelled.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("foreign") <= 0.5)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

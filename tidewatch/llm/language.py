@@ -8,9 +8,9 @@ language costs a fixed penalty: single odd words don't break a span, while a
 quotation of some words in another language does.
 
 The model is a table of fixed size, so it can be sent to every task whatever the
-size of the corpus it was learned from. A text that is null, has no letter, or is mostly
-written in scripts that no learned language uses gets ``und`` with score 0. Rows with a
-null or repeated document id are labelled each on its own; other columns are ignored.
+size of the corpus it was learned from. A text that is null or has no letter gets ``und``
+with score 0. Any other text gets the best learned language; how much of it is written in
+scripts that none of them uses is told by a share of its own. Rows with a null or repeated document id are labelled each on its own; other columns are ignored.
 Without any labelled text everything is ``und``.
 """
 
@@ -32,8 +32,8 @@ BUCKETS = 1 << 17
 SWITCH_PENALTY = 12.0
 # A language is a candidate for a script if at least this share of its words is written in it.
 SCRIPT_SHARE = 0.001
-# Scores (words times languages) that one round of Viterbi holds in memory.
-SCORES_AT_ONCE = 8_000_000
+# Bytes of text that are labelled together. The work arrays of a task are about 30 times as large.
+BLOCK_BYTES = 2 << 20
 
 # First bytes of UTF-8 letters that begin each script's ranges, in order.
 SCRIPTS = {
@@ -172,9 +172,10 @@ def word_scores(model: LanguageModel, f: _Features) -> np.ndarray:
 
 def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "doc_id",
                        penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The column ``key`` with ``lang_pred, score, spans``: the language of most letters, its share
-    of them, and each stretch of one language as ``start, end, lang`` in code points. A key can be a
-    struct of all columns, to keep them beside the labels."""
+    """The column ``key`` with ``lang_pred, score, foreign, spans``: the language of most letters, its
+    share of them, the share of characters in words of untaught scripts, and each stretch of one
+    language as ``start, end, lang`` in code points. A key can be a struct of all columns, to keep
+    them beside the labels."""
     sent = documents.sparkSession.sparkContext.broadcast(model)
     spans_type = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
     names = np.array([*model.languages, UNKNOWN], object)
@@ -189,8 +190,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
         foreign = (_TELLING & ~model.allowed.any(axis=1))[f.scripts]
         letters = np.bincount(text * k + found, size * ~foreign, n * k).reshape(n, k)
         total = np.bincount(text, size, n)
-        mostly_foreign = 2 * np.bincount(text, length * foreign, n) > np.bincount(text, length, n)
-        known = lettered & (total > 0) & ~mostly_foreign & bool(model.languages)
+        untaught = np.bincount(text, length * foreign, n) / np.maximum(np.bincount(text, length, n), 1)
+        known = lettered & (total > 0) & bool(model.languages)
         best = np.where(known, letters.argmax(1), len(model.languages))
         score = np.where(known, letters.max(1) / np.maximum(total, 1), 0.0)
         changes = np.flatnonzero(np.diff(text * k + found, prepend=-1)) if len(text) else np.empty(0, int)
@@ -201,21 +202,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
             [pa.array(chars[f.start[changes]] - origin), pa.array(chars[f.end[until]] - origin),
              pa.array(names[found[changes]], pa.string())], fields=list(spans_type))
         offsets = np.searchsorted(text[changes], np.arange(n + 1)).astype(np.int32)
-        return [pa.array(names[best], pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), runs)]
+        return [pa.array(names[best], pa.string()), pa.array(score), pa.array(untaught), pa.ListArray.from_arrays(pa.array(offsets), runs)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = SCORES_AT_ONCE * 6 // max(len(sent.value.languages), 1)
         for batch in batches:
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-            for texts in W.blocks(batch.column("text"), size):
+            for texts in W.blocks(batch.column("text"), BLOCK_BYTES):
                 rows = slice(texts.first_row, texts.first_row + len(texts.bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(key)[rows], *label(texts, lettered[rows])], [key, "lang_pred", "score", "spans"])
+                    [batch.column(key)[rows], *label(texts, lettered[rows])], [key, "lang_pred", "score", "foreign", "spans"])
 
     kind = documents.schema[key].dataType.simpleString()
     return (documents.select(key, "text",
                              F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-            .mapInArrow(run, f"{key} {kind}, lang_pred string, score double, "
+            .mapInArrow(run, f"{key} {kind}, lang_pred string, score double, foreign double, "
                              "spans array<struct<start: bigint, end: bigint, lang: string>>"))
 
 
@@ -223,4 +223,4 @@ def document_languages(spark, sf_dir: str) -> DataFrame:
     """Learn from three of four documents and label them all."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = learn_languages(documents.where(~held_out(2, 4)))
-    return identify_languages(documents, model).select("doc_id", held_out(2, 4).alias("held_out"), "lang_pred", "score", "spans")
+    return identify_languages(documents, model).select("doc_id", held_out(2, 4).alias("held_out"), "lang_pred", "score", "foreign", "spans")
