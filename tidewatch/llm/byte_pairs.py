@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,7 +164,7 @@ def codec(path: str) -> BytePairs:
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
     """Rows of about ``BLOCK_CHARS`` bytes together, with the number of the first."""
-    size = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(size, (size[row - 1] if row else 0) + BLOCK_CHARS, "right")))
