@@ -34,7 +34,7 @@ def test_ids_equal_those_of_the_library(codec, library):
     expected = library.encode_ordinary_batch([t or "" for t in texts])
     for _ in range(2):
         assert [ids.tolist() for ids in codec.encode(texts)] == expected
-    assert [codec.decode(ids) for ids in expected] == [(t or "").encode() for t in texts]
+    assert [byte_pairs.decode(ids, codec.tokens) for ids in expected] == [(t or "").encode() for t in texts]
 
 
 def test_both_ways_to_encode_a_piece_agree(codec):

@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: Cuts a text into pieces that are encoded each on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces that a Python worker remembers, and the longest one worth it: at most about 150 MB.
+# Pieces that a Python worker remembers, and the longest one worth it: at most about 100 MB.
 KEPT_PIECES = 500_000
 KEPT_LENGTH = 40
 # Bytes up to which pieces are encoded side by side.
@@ -42,22 +42,32 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of each token of a rank file; ids that it leaves out are empty."""
+    with open(path, "rb") as lines:
+        found = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
 class BytePairs:
-    """Encodes and decodes with the rank file at ``path``."""
+    """Encodes with the rank file at ``path``. Ids are kept as the bytes of 32-bit numbers, which take a
+    quarter of the memory of lists."""
 
     def __init__(self, path: str, pattern: str = PATTERN):
         import regex
 
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = token_bytes(path)
+        self.ranks = {token: rank for rank, token in enumerate(self.tokens) if token}
         self.pieces = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         # Every way to put a token together from two others, as one number for the pair.
-        self.base = max(self.tokens) + 2
-        pairs = sorted((self.ranks[t[:k]] * self.base + self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
-                       for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks)
-        self.pairs, self.merged = np.array([*pairs, (1 << 62, 0)], np.int64).T.copy()
+        self.base = len(self.tokens) + 1
+        pairs = np.fromiter((x for t, rank in self.ranks.items() for k in range(1, len(t))
+                             if t[:k] in self.ranks and t[k:] in self.ranks
+                             for x in (self.ranks[t[:k]] * self.base + self.ranks[t[k:]], rank)), np.int64).reshape(-1, 2)
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        self.pairs, self.merged = np.append(pairs[:, 0], 1 << 62), np.append(pairs[:, 1], 0)
         self.bytes = np.array([self.ranks[bytes((b,))] for b in range(256)], np.int64)
 
     def _entries(self, token: np.ndarray, after: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -67,7 +77,7 @@ class BytePairs:
         found = self.pairs[slot] == pair
         return self.merged[slot[found]] << 32 | at[found]
 
-    def replay(self, pieces: list[bytes]) -> list[list[int]]:
+    def replay(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece, by replaying the merges on all pieces at once.
 
         The index holds the places of every possible merge in the order of ranks. Pieces don't
@@ -99,11 +109,12 @@ class BytePairs:
             changed[here] = changed[right] = changed[left] = False
             new = self._entries(token, after, np.concatenate((here, left[left < end])))
             index = np.sort(np.concatenate((kept, new)), kind="stable")
-        ids = token[:-1][token[:-1] >= 0].tolist()
-        count = np.concatenate(([0], np.cumsum(np.bincount(piece, token[:-1] >= 0, len(pieces)).astype(int)))).tolist()
-        return [ids[a:b] for a, b in zip(count, count[1:])]
+        alive = token[:-1] >= 0
+        ids = token[:-1][alive].astype("<i4").tobytes()
+        ends = (np.cumsum(np.bincount(piece[alive], minlength=len(pieces))) * 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def replay_one(self, piece: bytes) -> list[int]:
+    def replay_one(self, piece: bytes) -> bytes:
         """The same for a single long piece, where one merge a step would take too many steps."""
         token: list[bytes | None] = [bytes((b,)) for b in piece]
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
@@ -128,12 +139,12 @@ class BytePairs:
                 before[after[at]] = at
             note(at)
             note(before[at])
-        return [self.ranks[t] for t in token if t is not None]
+        return np.array([self.ranks[t] for t in token if t is not None], "<i4").tobytes()
 
-    def learn(self, pieces: list[str]) -> dict[str, list[int]]:
+    def learn(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of pieces that are not known yet. Those that are a token themselves need no merge."""
         data = [p.encode() for p in pieces]
-        found = {p: [self.ranks[d]] for p, d in zip(pieces, data) if d in self.ranks}
+        found = {p: self.ranks[d].to_bytes(4, "little") for p, d in zip(pieces, data) if d in self.ranks}
         rest = [(p, d) for p, d in zip(pieces, data) if d not in self.ranks]
         short = [(p, d) for p, d in rest if len(d) <= SHORT_PIECE]
         found.update(zip((p for p, _ in short), self.replay([d for _, d in short])))
@@ -146,14 +157,16 @@ class BytePairs:
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
         new = list(set(chain.from_iterable(split)).difference(self.known))
-        found = self.learn(new)
-        self.known.update((p, ids) for p, ids in found.items() if len(p) <= KEPT_LENGTH)
-        ids_of = {p: ids for p, ids in found.items() if len(p) > KEPT_LENGTH}
-        look = self.known.get if not ids_of else lambda p: self.known.get(p) or ids_of[p]
-        return [np.fromiter(chain.from_iterable(map(look, parts)), np.int32) for parts in split]
+        self.known.update(self.learn(new))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<i4") for parts in split]
+        for piece in new:
+            if len(piece) > KEPT_LENGTH:
+                del self.known[piece]
+        return out
+
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+def decode(ids: list[int], tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
@@ -195,8 +208,8 @@ def decode_ids(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
-            ids, offsets = lists.values.to_pylist(), lists.offsets.to_pylist()
-            texts = [codec(path).decode(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
+            ids, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
+            texts = [decode(ids[a:b].tolist(), token_bytes(path)) for a, b in zip(offsets, offsets[1:])]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
