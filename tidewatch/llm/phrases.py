@@ -5,11 +5,11 @@ A phrase is two to five neighbouring words with no punctuation between them. Onl
 each a pass over the texts that looks only where the one before it left a chance:
 
 1. count the words, and keep the frequent ones;
-2. count the pairs of frequent words, and keep the frequent ones;
-3. take a pointer to every place where three or more words follow each other in frequent pairs, send
-   the pointers to tasks by their first three words, and sort them there by three-way quicksort, word by
-   word to the greatest depth. The parts equal to a pivot are as large as the phrase is frequent, and
-   infrequent parts are given up at once.
+2. count the pairs of frequent words by their hashes, and keep the frequent ones;
+3. take a pointer to every place where words follow each other in frequent pairs, send the pointers to
+   tasks by their first three words, and sort them there by three-way quicksort, word by word to the
+   greatest depth. The parts equal to a pivot are as large as the phrase is frequent, and infrequent
+   parts are given up at once.
 
 What a step keeps reaches the next one as a bitmap of fixed size, whatever the corpus. A wrongly set bit
 lets a rare word or pair through, which the exact counts then drop. Tasks add up equal words, pairs and
@@ -113,35 +113,38 @@ def _in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(documents: DataFrame, frequent_words: np.ndarray, least: int = LEAST) -> DataFrame:
-    """``pair, first, second, n`` of every pair of neighbouring words with at least ``least`` occurrences."""
+    """Hash and number of every pair of neighbouring words with at least ``least`` occurrences."""
     sent = documents.sparkSession.sparkContext.broadcast(frequent_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, ids, follows, _ in _read(batches):
             common = _in(sent.value, ids)
             at = np.flatnonzero(follows[:-1] & common[:-1] & common[1:])
-            pair, one, n = np.unique(_pair(ids[at], ids[at + 1]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pair, ids[at[one]], ids[at[one] + 1], n)],
-                                             ["pair", "first", "second", "n"])
+            pair, n = np.unique(_pair(ids[at], ids[at + 1]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
-    return (documents.mapInArrow(run, "pair bigint, first bigint, second bigint, n bigint")
-            .groupBy("pair", "first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return (documents.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def pointers(documents: DataFrame, frequent_pairs: np.ndarray, longest: int = LONGEST) -> DataFrame:
-    """Every place where at least three words follow each other in frequent pairs, as these words (up to
-    ``longest``, then 0) with the number of equal places, and ``route``, which the first three decide."""
+    """Every place where words follow each other in frequent pairs: these words (up to ``longest``, then
+    0), the number of equal places, and ``route``, which the first three decide. The first two words of
+    every place also come alone, so that their row counts the pair."""
     sent = documents.sparkSession.sparkContext.broadcast(frequent_pairs)
     names = [f"w{k}" for k in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, ids, follows, _ in _read(batches):
             linked = np.append(follows[:-1] & _in(sent.value, _pair(ids[:-1], ids[1:])), np.zeros(longest, bool))
-            at = np.flatnonzero(linked[:-1] & linked[1:])
-            columns, goes_on, whole = [ids[at]], np.ones(len(at), bool), ids[at]
+            at = np.flatnonzero(linked)
+            at = np.concatenate((at, at[linked[at + 1]]))
+            goes_on = np.ones(len(at), bool)
+            columns, whole = [ids[at]], ids[at]
             ids = np.append(ids, np.zeros(longest, np.int64))
             for k in range(1, longest):
-                goes_on = goes_on & linked[at + k - 1]
+                goes_on &= linked[at + k - 1]
+                if k == 2:
+                    goes_on[:np.count_nonzero(linked)] = False
                 columns.append(np.where(goes_on, ids[at + k], 0))
                 whole = _pair(whole, columns[-1])
                 if k == 2:
@@ -184,14 +187,18 @@ def frequent_prefixes(words: np.ndarray, weight: np.ndarray, least: int) -> tupl
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 3
 
 
-def long_phrases(routed: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
-    """``words, a`` of every phrase of three or more words with at least ``least`` occurrences."""
+def frequent_phrases(routed: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
+    """``words, a`` of every phrase of two or more words with at least ``least`` occurrences."""
     names = [f"w{k}" for k in range(longest)]
 
     def phrases(rows: np.ndarray) -> pa.RecordBatch:
-        one, depth, total = frequent_prefixes(rows[1:-1], rows[-1], least)
+        # Rows of two words are complete counts already; the others count phrases from three words on.
+        pair = np.flatnonzero((rows[3] == 0) & (rows[-1] >= least))
+        rest = np.flatnonzero(rows[3])
+        one, depth, total = frequent_prefixes(rows[1:-1, rest], rows[-1, rest], least)
         keep = depth >= 3
-        one, depth, total = one[keep], depth[keep], total[keep]
+        one, depth, total = (np.concatenate(x) for x in (
+            (pair, rest[one[keep]]), (np.full(len(pair), 2), depth[keep]), (rows[-1, pair], total[keep])))
         taken = rows[1:-1, one].T[np.arange(longest) < depth[:, None]]
         offsets = np.concatenate(([0], np.cumsum(depth))).astype(np.int32)
         return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(taken)), pa.array(total)], ["words", "a"])
@@ -244,9 +251,8 @@ def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP, longe
     """The ``top`` phrases of each language by score: ``lang, rank, phrase, a, l, r, n, score``."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = saved(count_words(texts, least), "phrase-words")
-    pairs = saved(count_pairs(texts, bitmap(words.where("word IS NOT NULL"), "id"), least), "phrase-pairs")
-    longer = long_phrases(pointers(texts, bitmap(pairs, "pair"), longest), least, longest)
-    phrases = saved(pairs.select(F.array("first", "second").alias("words"), F.col("n").alias("a")).unionByName(longer), "phrases")
+    pairs = count_pairs(texts, bitmap(words.where("word IS NOT NULL"), "id"), least)
+    phrases = saved(frequent_phrases(pointers(texts, bitmap(pairs, "pair"), longest), least, longest), "phrases")
     found = scored(phrases, words).select("*", F.posexplode("words").alias("at", "id"))
     columns = ["lang", "words", "a", "l", "r", "n", "score"]
     spelled = (found.join(words.where("word IS NOT NULL").select("id", "word"), "id").groupBy(*columns)
