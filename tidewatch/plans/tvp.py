@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.ranks import QUANTILE_BANDS, exact_quantiles
 from tidewatch.operators import evaluation, glm, master, posterior, scoring, tvp
+from tidewatch.operators.convergence import convergence
 from tidewatch.operators.design import pooled_zscores
+from tidewatch.operators.draw_likelihood import pointwise_fit, predictive_accuracy
 from tidewatch.operators.features import forward_return
 from tidewatch.operators.labels import in_excluded_era
 from tidewatch.plans import study
@@ -46,7 +48,7 @@ def _prior(row) -> tvp.Prior:
 
 
 def run_designs(spark: SparkSession, root: str, runs: DataFrame):
-    """The design rows (``variant, time_id, year, features, label``), one spec per run, and the
+    """The design rows (``variant, time_id, iso, year, features, label``), one spec per run, and the
     calendar of every run (``run_id, time_id, year``).
 
     Runs with the same crisis definition, credit choice and sample share a variant, so their
@@ -61,7 +63,7 @@ def run_designs(spark: SparkSession, root: str, runs: DataFrame):
             if train:
                 design = design.where(F.col("split") == "train")
             design = materialise(_numbered(design).select(
-                F.lit(len(variants)).alias("variant"), "time_id", "year", F.col("crisis").alias("label"),
+                F.lit(len(variants)).alias("variant"), "time_id", "iso", "year", F.col("crisis").alias("label"),
                 F.array(F.lit(1.0), *[F.col(p) for p in preds]).alias("features")))
             parts.append(design)
             variants[key] = len(variants), ["intercept", *preds], design.agg(F.max("time_id")).first()[0] or 0
@@ -117,6 +119,29 @@ def period_likelihood(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "year", "n", "loglik", "gradient", "hessian")
 
 
+# --- compare_run_fit --------------------------------------------------------------
+
+def compare_run_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Expected predictive accuracy of every saved run, from the exact likelihood of each design row
+    under each of its draws. A variable without saved draws counts with coefficient 0."""
+    runs = _runs(spark, root)
+    design, specs, _ = run_designs(spark, root, runs)
+    names = F.broadcast(spark.createDataFrame([(s.run_id, s.variant, s.names) for s in specs.values()],
+                                              "run_id long, variant int, names array<string>"))
+    beta = read_table(spark, root, "beta_draws")
+    numbers = beta.select("run_id", "chain", "draw").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("draws"))
+    draws = materialise(
+        beta.groupBy("run_id", "time_id", "chain", "draw")
+        .agg(F.map_from_entries(F.collect_list(F.struct("varname", "value"))).alias("value"))
+        .join(F.broadcast(posterior.period_years(runs)), ["run_id", "time_id"]).join(names, "run_id")
+        .select("run_id", "year", "chain", "draw", F.transform(
+            "names", lambda n: F.coalesce(F.try_element_at("value", n), F.lit(0.0))).alias("beta")))
+    rows = design.join(names, "variant").select("run_id", "iso", "year", "label", "features")
+    found = predictive_accuracy(pointwise_fit(rows, draws))
+    return (found.join(numbers.where(F.col("draws") >= 2), "run_id").join(F.broadcast(runs.select("run_id", "run_key")), "run_id")
+            .select("run_id", "run_key", "rows", "draws", "elpd", "effective_parameters", "std_error"))
+
+
 # --- fits ----------------------------------------------------------------------------
 
 def fit_runs(spark: SparkSession, root: str, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -236,3 +261,14 @@ def fit_tvp_linear(spark: SparkSession, root: str) -> DataFrame:
     years = design.select(F.col("variant").cast("long").alias("run_id"), "time_id", "year").distinct()
     return fitted.join(F.broadcast(years), ["run_id", "time_id"]).select(
         F.col("run_id").cast("int").alias("horizon"), "varname", "year", *BANDS)
+
+
+# --- fit_convergence ----------------------------------------------------------------------
+
+def fit_convergence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the chains of our own fits agree: R-hat of every coefficient path (its worst period) and
+    step size, over all draws of all runs."""
+    draws = posterior_draws(spark, root)
+    keys = ["run_id", "varname", "chain", "draw"]
+    beta = draws.select(*keys, F.posexplode("path").alias("time_id", "value")).withColumn("time_id", F.col("time_id") + 1)
+    return convergence(beta, draws.select(*keys, F.col("step").alias("value")))
