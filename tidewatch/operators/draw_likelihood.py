@@ -3,17 +3,25 @@
 Every row meets every draw of its period. Rows and draws are cut into blocks, and a task multiplies one
 block of rows with one of draws, so its memory is bounded however many there are of either. What leaves
 the task is a few sums per row, which are put together over the blocks of draws.
+
+The same product corrects draws that were made from an approximate likelihood: :func:`draw_weights` sums
+up per draw how far the approximation is off, and :func:`weighted_bands` weighs the draws by it.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.ranks import QUANTILE_BANDS
+
 BLOCK = 1024
+#: Draws whose whole paths a task holds at once, and rows that meet them.
+PATHS, ROWS = 256, 1 << 14
 _PARTS = "n bigint, top double, mass double, mean double, squares double"
 
 
@@ -75,3 +83,81 @@ def predictive_accuracy(fits: DataFrame) -> DataFrame:
     return fits.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(gain).alias("elpd"), F.sum("penalty").alias("effective_parameters"),
         F.sqrt(F.count(F.lit(1)) * F.var_samp(gain)).alias("std_error"))
+
+
+# --- correcting draws of an approximate likelihood ---------------------------------------------
+
+def _path_gaps(rows: pa.Table, draws: pa.Table) -> pa.Table:
+    """Sum over the rows of the exact minus the expanded log-likelihood, for each draw."""
+    draws = draws.sort_by([("chain", "ascending"), ("draw", "ascending"), ("place", "ascending")])
+    variables = pc.max(draws["place"]).as_py() or 0
+    one = draws.filter(pc.equal(draws["place"], 1)).select(["run_id", "chain", "draw"])
+    gap = np.zeros(one.num_rows)
+    if rows.num_rows and one.num_rows:
+        paths = _matrix(draws, "path").reshape(one.num_rows, variables, -1)
+        x, y, centre = _matrix(rows, "features"), rows["label"].to_numpy()[:, None], rows["centre"].to_numpy()[:, None]
+        period = rows["time_id"].to_numpy()
+        p = 1 / (1 + np.exp(-centre))
+        for t in np.unique(period):
+            here = period == t
+            eta = x[here] @ paths[:, :, t - 1].T
+            move = eta - centre[here]
+            # Both sides hold y * eta, which cancels.
+            gap += (np.logaddexp(0, centre[here]) + p[here] * move + p[here] * (1 - p[here]) / 2 * move ** 2 - np.logaddexp(0, eta)).sum(0)
+    return one.append_column("gap", pa.array(gap))
+
+
+def draw_weights(rows: DataFrame, draws: DataFrame) -> DataFrame:
+    """``run_id, chain, draw, weight`` of draws made from a likelihood expanded to second order. The
+    weights, exact over expanded likelihood, add up to 1 in each run.
+
+    ``rows`` has ``run_id, iso, time_id, label, features, centre``, where ``centre`` is the linear predictor at
+    which the row's likelihood was expanded; ``draws`` has ``run_id, chain, draw, place, path``: a row for each
+    variable, with its place among the features from 1 on and its coefficient in every period."""
+    most = lambda df: df.groupBy("run_id").count().agg(F.max("count")).first()[0] or 0
+    row_blocks = max(-(-most(rows) // ROWS), 1)
+    draw_blocks = max(-(-most(draws.where("place = 1")) // PATHS), 1)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = (rows.withColumn("_r", F.pmod(F.xxhash64("iso", "time_id"), F.lit(row_blocks)).cast("int"))
+            .withColumn("_d", every(draw_blocks)))
+    right = (draws.select("run_id", "chain", "draw", "place", "path")
+             .withColumn("_d", F.pmod(F.xxhash64("chain", "draw"), F.lit(draw_blocks)).cast("int")).withColumn("_r", every(row_blocks)))
+    keys = ["run_id", "_r", "_d"]
+    gaps = (left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_path_gaps, "run_id bigint, chain int, draw int, gap double")
+            .groupBy("run_id", "chain", "draw").agg(F.sum("gap").alias("gap")))
+    top = gaps.groupBy("run_id").agg(F.max("gap").alias("top"))
+    raw = gaps.join(F.broadcast(top), "run_id").withColumn("raw", F.exp(F.col("gap") - F.col("top")))    # one row per run
+    total = F.broadcast(raw.groupBy("run_id").agg(F.sum("raw").alias("total")))
+    return raw.join(total, "run_id").select("run_id", "chain", "draw", (F.col("raw") / F.col("total")).alias("weight"))
+
+
+def effective_draws(weights: DataFrame) -> DataFrame:
+    """``run_id, draws, effective_draws``: how many equally weighted draws would be as precise."""
+    return weights.groupBy("run_id").agg(F.count(F.lit(1)).alias("draws"), (1 / F.sum(F.col("weight") ** 2)).alias("effective_draws"))
+
+
+def _weighted_quantiles(values: np.ndarray, weight: np.ndarray, levels: list[float]) -> np.ndarray:
+    """Quantiles of each column: the middle of each value's share of the weight is its level, with
+    straight lines in between."""
+    order = np.argsort(values, axis=0, kind="stable")
+    shares = weight[order]
+    middle = np.cumsum(shares, axis=0) - shares / 2
+    ranked = np.take_along_axis(values, order, axis=0)
+    return np.stack([np.interp(levels, middle[:, t], ranked[:, t]) for t in range(values.shape[1])])
+
+
+def weighted_bands(draws: DataFrame, weights: DataFrame) -> DataFrame:
+    """``run_id, varname, time_id`` and the quantiles of the weighted draws. A task takes all paths of one
+    variable of a run, the size of which the sampler sets."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["chain", "draw"])
+        found = _weighted_quantiles(np.stack(pdf["path"]), pdf["weight"].to_numpy(), list(QUANTILE_BANDS.values()))
+        out = pd.DataFrame(found, columns=list(QUANTILE_BANDS))
+        out.insert(0, "run_id", pdf["run_id"].iloc[0])
+        out.insert(1, "varname", pdf["varname"].iloc[0])
+        out.insert(2, "time_id", np.arange(1, len(out) + 1))
+        return out
+
+    return (draws.select("run_id", "varname", "chain", "draw", "path").join(weights, ["run_id", "chain", "draw"])
+            .groupBy("run_id", "varname").applyInPandas(
+                run, f"run_id bigint, varname string, time_id int, {', '.join(f'{q} double' for q in QUANTILE_BANDS)}"))

@@ -94,14 +94,18 @@ def coefficient_heat(quantiles: DataFrame, runs: DataFrame) -> DataFrame:
     return _calendar_grid(q, runs).select("run_id", "varname", "year", "median")
 
 
+def calendar_bands(quantiles: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bands of every year 1874..L, NULL in years that aren't modelled, with war and
+    depression years flagged ``shaded``."""
+    return _calendar_grid(quantiles, runs).select(
+        "run_id", "varname", "year", *BAND_COLUMNS, in_excluded_era(F.col("year"), SHADED_ERAS).alias("shaded"))
+
+
 def credible_bands(quantiles: DataFrame, runs: DataFrame) -> DataFrame:
     """Median with 68% and 90% bands for each run's significant variables,
     every year 1874..L, with war and depression years flagged ``shaded``."""
     sig = significant_terms(quantiles).where("significant").select("run_id", "varname")
-    q = quantiles.join(sig, ["run_id", "varname"], "left_semi")
-    shaded = in_excluded_era(F.col("year"), SHADED_ERAS)
-    return _calendar_grid(q, runs).select("run_id", "varname", "year", *BAND_COLUMNS,
-                                          shaded.alias("shaded"))
+    return calendar_bands(quantiles.join(sig, ["run_id", "varname"], "left_semi"), runs)
 
 
 def extend_horizon(quantiles: DataFrame, runs: DataFrame, until: int = 2020) -> DataFrame:

@@ -189,24 +189,29 @@ def tidy_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def comparison_series(spark: SparkSession, root: str, terms: list[str] | None = None) -> DataFrame:
     """Long table per training run and selected variable: the posterior median
-    and bands by year, carried flat to 2020, beside flat logit and LASSO lines."""
+    and bands by year, carried flat to 2020, beside flat logit and LASSO lines.
+
+    Every calendar year has a row. Years that aren't modelled have no estimate, so
+    that lines break there, and ``shaded`` marks the eras around them."""
     terms = terms or COMPARED_TERMS
     design, preds = prediction_design(spark, root)
-    static = _static_table(spark, static_fits(design, preds)).where(F.col("varname").isin(terms))
+    static = _static_table(spark, static_fits(design, preds))
     runs = _runs(spark, root)
     q = posterior.coefficient_quantiles(_beta(spark, root, runs).where(F.col("varname").isin(terms)))
-    path = posterior.coefficients_by_year(q, runs).select(
-        "run_id", "varname", "year", *posterior.BAND_COLUMNS, F.lit(False).alias("extended"))
-    ahead = posterior.extend_horizon(q, runs, HORIZON).where("extended")
-    bayes = path.unionByName(ahead).select(
-        "run_id", "varname", "year", F.lit("bayes").alias("method"),
-        F.col("median").alias("estimate"), *posterior.BAND_COLUMNS, "extended")
-    grid = bayes.select("run_id", "varname", "year", "extended")
-    flat = [grid.join(F.broadcast(static), "varname").select(
-        "run_id", "varname", "year", F.lit(m).alias("method"), F.col(m).alias("estimate"),
-        *[F.lit(None).cast("double").alias(c) for c in posterior.BAND_COLUMNS], "extended")
-        for m in ("logit", "lasso")]
-    out = bayes.unionByName(flat[0]).unionByName(flat[1])
-    return out.join(_run_keys(spark, root), "run_id").select(
+    return compared_lines(q, runs, static).join(_run_keys(spark, root), "run_id").select(
         "run_id", "run_key", "varname", "year", "method", "estimate",
-        *[c for c in posterior.BAND_COLUMNS if c != "median"], "extended")
+        *[c for c in posterior.BAND_COLUMNS if c != "median"], "extended", "shaded")
+
+
+def compared_lines(quantiles: DataFrame, runs: DataFrame, static: DataFrame) -> DataFrame:
+    """The lines of :func:`comparison_series` from coefficient quantiles and the table
+    ``varname, logit, lasso``."""
+    path = posterior.calendar_bands(quantiles, runs).withColumn("extended", F.lit(False))
+    ahead = posterior.extend_horizon(quantiles, runs, HORIZON).where("extended").withColumn("shaded", F.lit(False))
+    both = path.unionByName(ahead).join(F.broadcast(static), "varname", "left")
+    bands = [c for c in posterior.BAND_COLUMNS if c != "median"]
+    modelled = F.col("median").isNotNull()
+    lines = [F.struct(F.lit("bayes").alias("method"), F.col("median").alias("estimate"), *bands)]
+    lines += [F.struct(F.lit(m).alias("method"), F.when(modelled, F.col(m)).alias("estimate"),
+                       *[F.lit(None).cast("double").alias(c) for c in bands]) for m in ("logit", "lasso")]
+    return both.select("run_id", "varname", "year", "extended", "shaded", F.inline(F.array(*lines)))

@@ -20,7 +20,7 @@ from tidewatch.functions.ranks import QUANTILE_BANDS, exact_quantiles
 from tidewatch.operators import evaluation, glm, master, posterior, scoring, tvp
 from tidewatch.operators.convergence import convergence
 from tidewatch.operators.design import pooled_zscores
-from tidewatch.operators.draw_likelihood import pointwise_fit, predictive_accuracy
+from tidewatch.operators.draw_likelihood import draw_weights, effective_draws, pointwise_fit, predictive_accuracy, weighted_bands
 from tidewatch.operators.features import forward_return
 from tidewatch.operators.labels import in_excluded_era
 from tidewatch.plans import study
@@ -272,3 +272,29 @@ def fit_convergence(spark: SparkSession, root: str) -> DataFrame:
     keys = ["run_id", "varname", "chain", "draw"]
     beta = draws.select(*keys, F.posexplode("path").alias("time_id", "value")).withColumn("time_id", F.col("time_id") + 1)
     return convergence(beta, draws.select(*keys, F.col("step").alias("value")))
+
+
+# --- reweight_draws -----------------------------------------------------------------------
+
+def reweight_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Bands of our own fits under the exact likelihood, per run, variable and year.
+
+    The sampler draws from a likelihood expanded to second order. Each draw is weighted by how far that is
+    off over all its design rows. ``p05`` to ``p95`` are the weighted bands, ``drawn_p05`` to ``drawn_p95`` those of the
+    draws as they are. ``effective_draws`` tells how far to trust the correction: with few left, the
+    weighted bands rest on few draws."""
+    design, specs, calendar = run_designs(spark, root, _runs(spark, root))
+    paths, stats = tvp.fit_paths(design, specs)
+    places = spark.createDataFrame([(s.run_id, name, j + 1) for s in specs.values() for j, name in enumerate(s.names)],
+                                   "run_id long, varname string, place int")
+    draws = saved(tvp.posterior_paths(stats, specs, paths).join(F.broadcast(places), ["run_id", "varname"]), "posterior_draws")
+    centre = F.aggregate(F.zip_with("features", "beta", lambda x, b: x * b), F.lit(0.0), lambda a, x: a + x)
+    rows = design.join(F.broadcast(tvp.coefficient_paths(spark, specs, paths)), ["variant", "time_id"]).select(
+        "run_id", "iso", "time_id", "label", "features", centre.alias("centre"))
+    weights = saved(draw_weights(rows, draws), "draw_weights")
+    even = weights.withColumn("weight", 1 / F.count(F.lit(1)).over(Window.partitionBy("run_id")))
+    keys = ["run_id", "varname", "time_id"]
+    drawn = weighted_bands(draws, even).select(*keys, *[F.col(b).alias(f"drawn_{b}") for b in BANDS])
+    return (weighted_bands(draws, weights).join(drawn, keys).join(F.broadcast(calendar), ["run_id", "time_id"])
+            .join(F.broadcast(effective_draws(weights)), "run_id").join(F.broadcast(_runs(spark, root).select("run_id", "run_key")), "run_id")
+            .select("run_id", "run_key", "varname", "year", *BANDS, *[f"drawn_{b}" for b in BANDS], "draws", "effective_draws"))
