@@ -5,9 +5,10 @@ A phrase is two to five neighbouring words with no punctuation between them. Onl
 each a pass over the texts that looks only where the one before it left a chance:
 
 1. count the words, and keep the frequent ones;
-2. count the pairs of frequent words by their hashes, and keep the frequent ones;
-3. take a pointer to every place where words follow each other in frequent pairs, send the pointers to
-   tasks by their first three words, and sort them there by three-way quicksort, word by word to the
+2. count the pairs of frequent words by their hashes, keep the frequent ones, and do the same for three
+   words whose pairs are frequent;
+3. take a pointer to every place where a frequent pair or three frequent words begin, send the pointers
+   to tasks by their first three words, and sort them there by three-way quicksort, word by word to the
    greatest depth. The parts equal to a pivot are as large as the phrase is frequent, and infrequent
    parts are given up at once.
 
@@ -112,39 +113,49 @@ def _in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
 
 
-def count_pairs(documents: DataFrame, frequent_words: np.ndarray, least: int = LEAST) -> DataFrame:
-    """Hash and number of every pair of neighbouring words with at least ``least`` occurrences."""
-    sent = documents.sparkSession.sparkContext.broadcast(frequent_words)
+def _runs(ids: np.ndarray, follows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``size`` words from each place on, and whether no punctuation parts them."""
+    whole, linked = ids, np.ones(len(ids), bool)
+    for k in range(1, size):
+        whole, linked = _pair(whole[:-1], ids[k:]), linked[:-1] & follows[k - 1:-1]
+    return whole, linked
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def count_runs(documents: DataFrame, frequent: np.ndarray, size: int, least: int = LEAST) -> DataFrame:
+    """``run, n``: hash and number of every run of ``size`` words with at least ``least`` occurrences.
+    ``frequent`` is the bitmap of the runs with a word less."""
+    sent = documents.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, ids, follows, _ in _read(batches):
-            common = _in(sent.value, ids)
-            at = np.flatnonzero(follows[:-1] & common[:-1] & common[1:])
-            pair, n = np.unique(_pair(ids[at], ids[at + 1]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+            common = _in(sent.value, _runs(ids, follows, size - 1)[0])
+            whole, linked = _runs(ids, follows, size)
+            found, n = np.unique(whole[linked & common[:-1] & common[1:]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["run", "n"])
 
-    return (documents.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return documents.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def pointers(documents: DataFrame, frequent_pairs: np.ndarray, longest: int = LONGEST) -> DataFrame:
-    """Every place where words follow each other in frequent pairs: these words (up to ``longest``, then
-    0), the number of equal places, and ``route``, which the first three decide. The first two words of
-    every place also come alone, so that their row counts the pair."""
-    sent = documents.sparkSession.sparkContext.broadcast(frequent_pairs)
+def pointers(documents: DataFrame, pairs: np.ndarray, triples: np.ndarray, longest: int = LONGEST) -> DataFrame:
+    """Every place where three frequent words begin: the words that go on in such threes (up to
+    ``longest``, then 0), the number of equal places, and ``route``, which the first three decide.
+    Places of frequent pairs come with their two words alone, so that their row counts the pair."""
+    sent = documents.sparkSession.sparkContext.broadcast((pairs, triples))
     names = [f"w{k}" for k in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, ids, follows, _ in _read(batches):
-            linked = np.append(follows[:-1] & _in(sent.value, _pair(ids[:-1], ids[1:])), np.zeros(longest, bool))
-            at = np.flatnonzero(linked)
-            at = np.concatenate((at, at[linked[at + 1]]))
-            goes_on = np.ones(len(at), bool)
-            columns, whole = [ids[at]], ids[at]
+            two, three = (np.flatnonzero(linked & _in(bits, whole)) for bits, (whole, linked) in
+                          zip(sent.value, (_runs(ids, follows, size) for size in (2, 3))))
             ids = np.append(ids, np.zeros(longest, np.int64))
-            for k in range(1, longest):
-                goes_on &= linked[at + k - 1]
-                if k == 2:
-                    goes_on[:np.count_nonzero(linked)] = False
+            linked = np.zeros(len(ids), bool)
+            linked[three] = True
+            at = np.concatenate((two, three))
+            goes_on = np.arange(len(at)) >= len(two)
+            columns = [ids[at], ids[at + 1]]
+            whole = _pair(*columns)
+            for k in range(2, longest):
+                goes_on &= linked[at + k - 2]
                 columns.append(np.where(goes_on, ids[at + k], 0))
                 whole = _pair(whole, columns[-1])
                 if k == 2:
@@ -251,8 +262,9 @@ def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP, longe
     """The ``top`` phrases of each language by score: ``lang, rank, phrase, a, l, r, n, score``."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = saved(count_words(texts, least), "phrase-words")
-    pairs = count_pairs(texts, bitmap(words.where("word IS NOT NULL"), "id"), least)
-    phrases = saved(frequent_phrases(pointers(texts, bitmap(pairs, "pair"), longest), least, longest), "phrases")
+    pairs = bitmap(count_runs(texts, bitmap(words.where("word IS NOT NULL"), "id"), 2, least), "run")
+    triples = bitmap(count_runs(texts, pairs, 3, least), "run")
+    phrases = saved(frequent_phrases(pointers(texts, pairs, triples, longest), least, longest), "phrases")
     found = scored(phrases, words).select("*", F.posexplode("words").alias("at", "id"))
     columns = ["lang", "words", "a", "l", "r", "n", "score"]
     spelled = (found.join(words.where("word IS NOT NULL").select("id", "word"), "id").groupBy(*columns)
