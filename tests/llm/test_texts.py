@@ -138,6 +138,41 @@ def test_tiling_finds_reordered_passages(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4] and kept.columns == ["doc_id", "text", "row"]
 
 
+def test_short_items_match_whole_texts_only(spark):
+    documents = spark.createDataFrame([(1, "Yes, it is!"), (2, "yes it is so"), (3, "I say yes it is and mean it"), (4, "...")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "yes it is"), (8, "!")], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"], r["coverage"]) for r in tiling.leaked_items(documents, items).collect()] == [(1, 7, 1.0)]
+
+
+def test_tiling_agrees_with_a_naive_version():
+    rng = np.random.default_rng(8)
+    draw = lambda n: [f"w{k}" for k in rng.integers(0, 3, n)]
+
+    def naive(text, item):
+        """Words of the item that are covered, marking one longest free common run after the other."""
+        in_text, in_item, covered = [False] * len(text), [False] * len(item), 0
+        while True:
+            best = (0, 0, 0)
+            for i, j in np.ndindex(len(text), len(item)):
+                k = 0
+                while i + k < len(text) and j + k < len(item) and text[i + k] == item[j + k] and not in_text[i + k] and not in_item[j + k]:
+                    k += 1
+                best = max(best, (k, -i, -j))
+            size, i, j = best[0], -best[1], -best[2]
+            if size < tiling.SEED_WORDS:
+                return covered
+            in_text[i:i + size] = in_item[j:j + size] = [True] * size
+            covered += size
+
+    opening = draw(6)
+    items = [opening + draw(10) for _ in range(8)] + [draw(12)]
+    texts = [opening + draw(20) for _ in range(8)] + [items[0][8:] + draw(4) + items[0][:8], items[8] * 2]
+    found = {(leak.row, leak.item): leak.coverage for leak in tiling.find_leaks(
+        pa.array([" ".join(t) for t in texts]), tiling.index_items(list(range(9)), [" ".join(i) for i in items]), 0.6)}
+    expected = {(t, i): naive(texts[t], items[i]) / len(items[i]) for t in range(len(texts)) for i in range(9)}
+    assert found == {pair: c for pair, c in expected.items() if c >= 0.6} and len(found) >= 2
+
+
 def test_word_scores_match_counts(spark, odd_documents):
     documents = odd_documents.withColumn("learn", F.coalesce(F.col("doc_id") != 12, F.lit(True)))
     rows = {r["doc_id"]: r for r in language_model.score_documents(documents).where("doc_id > 1").collect()}

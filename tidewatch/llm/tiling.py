@@ -7,8 +7,9 @@ tiling: the longest common run first, then the longest one that doesn't overlap
 and so on. Common runs are found by their rolling hashes: hashes of SEED_WORDS words
 that the item and the document share, joined where they follow each other.
 
-Case and ASCII punctuation don't count. Items shorter than SEED_WORDS words, empty or
-null never match, nor do null or empty texts. Repeated items and documents are each
+Case and ASCII punctuation don't count. An item shorter than SEED_WORDS words is leaked only by
+a text that has the same words and no others, since such short runs stand in many texts by chance.
+Empty and null items never match, nor do null or empty texts. Repeated items and documents are each
 reported. Items are sent to the tasks in slices of bounded size, so the benchmark may
 be of any size; each slice is one pass over the documents.
 """
@@ -71,10 +72,9 @@ def index_items(ids: list, texts: list[str | None]) -> Items:
     for block in W.blocks(pa.array(texts, pa.string())):
         hashes, first, words = _seeds(block)
         runs = np.diff(first)
-        long = np.repeat(words >= SEED_WORDS, runs)
-        seeds.append(hashes[long])
-        item.append(np.repeat(np.arange(len(words)) + block.first_row, runs)[long])
-        place.append((np.arange(len(hashes)) - np.repeat(first[:-1], runs))[long])
+        seeds.append(hashes)
+        item.append(np.repeat(np.arange(len(words)) + block.first_row, runs))
+        place.append(np.arange(len(hashes)) - np.repeat(first[:-1], runs))
         counts.append(words)
     join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
     hashes = join(seeds).astype(np.uint64)
@@ -120,13 +120,20 @@ def find_leaks(texts: pa.Array, items: Items, min_coverage: float = MIN_COVERAGE
         at = np.repeat(at, n)
         seed = np.arange(len(at)) - np.repeat(np.cumsum(n) - n - low, n)
         row, item = np.searchsorted(first, at, "right") - 1, items.item[seed]
-        order = np.lexsort((item, row))
+        order = np.lexsort((items.place[seed], item, row))
         row, item, text_at, item_at = row[order], item[order], (at - first[row])[order], items.place[seed][order]
-        cuts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
-        for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(row)]):
+        new_pair = (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)
+        cuts = np.flatnonzero(new_pair)
+        if not len(cuts):
+            continue
+        ends = np.append(cuts[1:], len(row))
+        places = np.add.reduceat((new_pair | (np.diff(item_at, prepend=-1) != 0)).astype(int), cuts)
+        # Seeds at too few places of an item can't cover enough of it. Most pairs only share a common phrase, and end here.
+        enough = places * SEED_WORDS >= min_coverage * items.words[item[cuts]]
+        for a, b in zip(cuts[enough].tolist(), ends[enough].tolist()):
             words = int(items.words[item[a]])
-            # Seeds at so many places of the item can't cover enough of it.
-            if len(np.unique(item_at[a:b])) * SEED_WORDS < min_coverage * words:
+            if words < SEED_WORDS:
+                yield Leak(block.first_row + int(row[a]), int(item[a]), 1.0, [(0, 0, words)])
                 continue
             tiles = lay_tiles(text_at[a:b], item_at[a:b])
             coverage = sum(t[2] for t in tiles) / words
