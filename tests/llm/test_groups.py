@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -135,3 +138,43 @@ def test_pipeline_runs_on_odd_and_empty_tables(spark, odd):
             before, docs = docs, corpus_pipeline.saved(stage(spark, docs, odd))
             assert name == "packing" or docs.columns == before.columns
         assert docs.where("length > 4096").count() == 0
+
+
+def response(page: bytes, *headers: str) -> bytes:
+    http = "\r\n".join(["HTTP/1.1 200 OK", *headers]).encode() + b"\r\n\r\n" + page
+    return f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {len(http)}\r\n\r\n".encode() + http
+
+
+def test_pages_are_unpacked_and_decoded():
+    # Made-up pages.
+    page = "<p>Café naïve</p>"
+    plain, packed = page.encode(), gzip.compress(page.encode())
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(packed[k:k + 9]), packed[k:k + 9]) for k in range(0, len(packed), 9)) + b"0\r\n\r\n"
+    deflate = zlib.compress(plain)
+    for record in (
+            response(plain), response(page.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"),
+            response(b'<meta charset="windows-1252">' + page.encode("cp1252")), response(plain, "Content-Type: text/html; charset=unheard-of"),
+            response(packed, "Content-Encoding: gzip"), response(chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
+            response(deflate, "Content-Encoding: deflate"), response(deflate[2:-4], "Content-Encoding: deflate"),
+            response(plain, "Transfer-Encoding: chunked", "Content-Encoding: gzip")):
+        assert warc.page_text(warc.decoded(warc.parse_response(record))) == "Café naïve"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<script><!-- x</script>text", "text"), ("<style>a{}<!--</style>text<!-- <b>no</b> -->", "text"),
+    ('<a title="a > b" href=x>text</a>', "text"), ("<a title='1 < 2'>text</a>", "text"), ("<a title=\"x<b\">text</a>", "text"),
+    ("<p title=it's>don't", "don't"), ("1 < 2 <b>and</b> 3 > 2", "1 < 2 and 3 > 2"), ('<a title="open>text', "text"), ("<template><!-- </template> -->x</template>text", "text")])
+def test_markup_stays_out_of_the_text(page, text):
+    assert warc.page_text(page) == text
+
+
+def test_archives_hold_one_member_per_record(spark, tmp_path):
+    records = spark.createDataFrame([("WARC/1.1 é",), ("WARC/1.1 b",), (None,)], "record string").coalesce(1)
+    assert warc.write_archive(records, str(tmp_path / "out")) == 2
+    [data] = [p.read_bytes() for p in (tmp_path / "out").iterdir() if p.name.endswith(".gz")]
+    members = []
+    while data:
+        member = zlib.decompressobj(31)
+        members.append(member.decompress(data).decode())
+        data = member.unused_data
+    assert members == ["WARC/1.1 é\r\n\r\n", "WARC/1.1 b\r\n\r\n"]

@@ -8,21 +8,26 @@ their own blocks, so a derived archive can be traced back and checked on its own
 
 A response without a body gives an empty text. Records that are null, of another type,
 or broken off before the end of their headers give nothing. Repeated records give the
-same derived records, with the same ids, once per copy. Bytes that aren't UTF-8 become
-replacement characters.
+same derived records, with the same ids, once per copy. Chunked and compressed bodies are
+unpacked. A page is read in the charset that its headers or its first 1,024 bytes declare, or
+else as UTF-8; bytes that don't fit become replacement characters.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 CRLF = "\r\n"
@@ -33,6 +38,11 @@ _HIDDEN = {"script", "style", "noscript", "noframes", "template", "title"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "samp", "small",
            "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 _TAG_NAME = re.compile(r"/?[a-zA-Z][a-zA-Z0-9]*")
+# A tag ends at the first > outside its quoted values.
+_TAG_END = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
+_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+# Browsers read these names as the larger Windows code page.
+_WINDOWS_1252 = {"iso-8859-1", "latin1", "latin-1", "us-ascii", "ascii"}
 _TITLE = re.compile(r"<title[^>]*>([^<]*)", re.IGNORECASE)
 
 
@@ -68,14 +78,56 @@ def parse_response(record: bytes | None) -> Response | None:
     return Response(headers, status, _fields(rest), body)
 
 
+def _unchunked(body: bytes) -> bytes:
+    """Join the chunks of a body. One without chunk sizes stays as it is: some crawlers join them but keep the header."""
+    parts, at = [], 0
+    while at < len(body):
+        line = body.find(b"\r\n", at, at + 1024)
+        size = body[at:line].split(b";")[0].strip() if line >= 0 else b""
+        if not re.fullmatch(rb"[0-9A-Fa-f]{1,15}", size):
+            return b"".join(parts) if parts else body
+        if int(size, 16) == 0:
+            break
+        parts.append(body[line + 2:line + 2 + int(size, 16)])
+        at = line + 2 + int(size, 16) + 2
+    return b"".join(parts)
+
+
+def payload(source: Response) -> bytes:
+    """The body as the server meant it, without chunk sizes and compression. What can't be unpacked stays as it is."""
+    headers = {name.lower(): value.lower() for name, value in source.http_headers}
+    body = _unchunked(source.body) if "chunked" in headers.get("transfer-encoding", "") else source.body
+    packed = headers.get("content-encoding", "")
+    # Servers send deflate with and without its header.
+    for kind in {"gzip": [31], "x-gzip": [31], "deflate": [15, -15]}.get(packed, []):
+        try:
+            return zlib.decompressobj(kind).decompress(body)
+        except zlib.error:
+            continue
+    return body
+
+
+def decoded(source: Response) -> str:
+    """The page as a string, in its declared charset."""
+    body = payload(source)
+    content_type = next((value for name, value in source.http_headers if name.lower() == "content-type"), "")
+    declared = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
+    name = declared[1].lower() if declared else "utf-8"
+    try:
+        return body.decode("cp1252" if name in _WINDOWS_1252 else name, "replace")
+    except (LookupError, UnicodeError):
+        return body.decode("utf-8", "replace")
+
+
 def page_text(page: str) -> str:
     """The visible text of a page, one line per block element. Reads the page once, so its
     time grows with its length even where tags are never closed."""
-    out, hidden, comment = [], "", False
+    out, hidden, comment, in_tag = [], "", False, False
     first, *parts = page.split("<")
     out.append(first)
     for part in parts:
-        if comment or part.startswith("!--"):
+        # Within a script or a style, only its end tag counts.
+        if comment or part.startswith("!--") and hidden in ("", "template"):
             _, ended, text = part.partition("-->")
             comment = not ended
             if ended and not hidden:
@@ -83,11 +135,17 @@ def page_text(page: str) -> str:
             continue
         name = _TAG_NAME.match(part)
         if not name and not part.startswith("!"):
+            if in_tag:
+                _, ended, part = part.partition(">")
+                in_tag = not ended
+            else:
+                part = "<" + part
             if not hidden:
-                out.append("<" + part)
+                out.append(part)
             continue
         name = name[0].lower() if name else ""
-        _, _, text = part.partition(">")
+        end = _TAG_END.match(part)
+        in_tag, text = not end, part[end.end():] if end else ""
         if hidden:
             if name != "/" + hidden:
                 continue
@@ -119,7 +177,7 @@ def _record(kind: str, source: Response, content_type: str, block: str, more: li
 
 def derive(source: Response) -> list[dict]:
     """The conversion and the metadata record of one response."""
-    page = source.body.decode("utf-8", "replace")
+    page = decoded(source)
     text = _record("conversion", source, "text/plain; charset=utf-8", page_text(page), [])
     title = _TITLE.search(page)
     facts = [
@@ -153,6 +211,22 @@ def derived_records(responses: DataFrame, key: str, record: str = "record") -> D
             .mapInArrow(run, f"_key {kind}, " + ", ".join(f"{n} string" for n in names)).withColumnRenamed("_key", key))
 
 
-def write_archive(records: DataFrame, path: str) -> None:
-    """Write the ``record`` column as gzipped WARC files, one per task."""
-    (records.select("record").write.option("lineSep", END_OF_RECORD).option("compression", "gzip").text(path))
+def write_archive(records: DataFrame, path: str) -> int:
+    """Write the ``record`` column as WARC files, one per task, and return the number of records. Every
+    record is compressed on its own, so that readers can start at any of them. ``path`` is a folder
+    that all executors share. A task that is repeated replaces its own file."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = fs.FileSystem.from_uri(path)
+        task, n = TaskContext.get(), 0
+        name = f"part-{task.partitionId():05d}.warc.gz"
+        files.create_dir(folder)
+        with files.open_output_stream(f"{folder}/_{task.taskAttemptId()}-{name}", compression=None) as out:
+            for batch in batches:
+                for record in batch.column("record"):
+                    out.write(gzip.compress((record.as_py() + END_OF_RECORD).encode(), mtime=0))
+                    n += 1
+        files.move(f"{folder}/_{task.taskAttemptId()}-{name}", f"{folder}/{name}")
+        yield pa.RecordBatch.from_arrays([pa.array([n])], ["n"])
+
+    return records.select("record").where("record is not null").mapInArrow(write, "n bigint").groupBy().sum("n").first()[0] or 0
