@@ -86,3 +86,14 @@ def test_scores_beyond_64_bits_are_exact(spark):
     words = spark.createDataFrame([("en", 1, "x", l), ("en", 2, "y", r), ("en", 0, None, n)], "lang string, id bigint, word string, n bigint")
     found = phrases.scored(spark.createDataFrame([([1, 2], a)], "words array<bigint>, a bigint"), words).first()
     assert found["score"] == 1000 * a * n // (l * r)
+
+
+def test_keys_are_counted_by_range_over_all_texts(spark):
+    # Made-up texts: the word "b" is frequent only over all of them.
+    documents = spark.createDataFrame([("en", "a b. a b"), ("en", ""), (None, "b"), ("en", "b, a")] * 5, "lang string, text string").fillna("und", "lang")
+    stored = phrases.word_ids(documents)
+    words = {(r["lang"], r["word"]): r["n"] for r in phrases.spell_words(
+        documents, phrases.count_keys(stored, lambda ids, _: ids, 15)).collect()}
+    assert words == {("en", "a"): 15, ("en", "b"): 15, ("en", None): 30, ("und", None): 5}
+    pairs = phrases.count_keys(stored, lambda ids, follows: phrases._runs(ids, follows, 2)[0][phrases._runs(ids, follows, 2)[1]], 1)
+    assert [r["n"] for r in pairs.collect()] == [10]

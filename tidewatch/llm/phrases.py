@@ -2,9 +2,9 @@
 
 A phrase is two to five neighbouring words with no punctuation between them. Only phrases with at least
 ``LEAST`` occurrences count, and every part of such a phrase is as frequent. So the search goes by steps,
-each a pass over the texts that looks only where the one before it left a chance:
+each a pass over the ids of the words that looks only where the one before it left a chance:
 
-1. count the words, and keep the frequent ones;
+1. give each word an id, save these, count them, and spell out the frequent ones;
 2. count the pairs of frequent words by their hashes, keep the frequent ones, and do the same for three
    words whose pairs are frequent;
 3. take a pointer to every place where a frequent pair or three frequent words begin, send the pointers
@@ -23,7 +23,7 @@ own, whatever their ids.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,12 @@ LONGEST = 5
 TOP = 2000
 BITMAP_BITS = 26
 
-# Bytes of text that are counted together, and pointers that are sorted together.
-BLOCK_BYTES = 4 << 20
+# Words that are looked at together, keys that a task counts before it sends them, the ranges of keys
+# they are sent in, and pointers that are sorted together.
+BLOCK_WORDS = 1 << 18
+HELD_KEYS = 1 << 21
+PART_BITS = 10
+PARTS = 1 << PART_BITS
 SORTED_POINTERS = 1 << 20
 
 _BREAK = 10
@@ -52,45 +56,133 @@ def _salt(language: str) -> int:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Blocks of words: texts, words, their ids (which differ between languages), and whether the next
-    word follows without punctuation; with the languages of the rows."""
+    """Blocks of texts with their words, the ids of these (which differ between languages) and the
+    languages of the rows."""
     for batch in batches:
         languages = batch.column("lang").to_pylist()
         salts = {x: _salt(x) for x in set(languages)}
         salt = np.array([salts[x] for x in languages], np.uint64)
-        for texts in W.blocks(batch.column("text"), BLOCK_BYTES):
+        for texts in W.blocks(batch.column("text")):
             texts = texts._replace(data=_CHARS[texts.data])
             words = W.split(texts)
             rows = slice(texts.first_row, texts.first_row + len(texts.bounds) - 1)
-            ids = W.mix(words.hashes + np.repeat(salt[rows], np.diff(words.first))).view(np.int64)
-            breaks = np.concatenate(([0], np.cumsum(texts.data == _BREAK)))
-            follows = np.append(breaks[words.start[1:]] == breaks[words.end[:-1]], False)[:len(ids)]
-            last = words.first[1:][np.diff(words.first) > 0] - 1
-            follows[last] = False
-            yield texts, words, ids, follows, languages[rows]
+            yield texts, words, W.mix(words.hashes + np.repeat(salt[rows], np.diff(words.first))).view(np.int64), languages[rows]
 
 
-def count_words(documents: DataFrame, least: int = LEAST) -> DataFrame:
-    """``lang, id, word, n`` of every word with at least ``least`` occurrences in its language, and for
-    each language a row without a word that counts them all."""
+def word_ids(documents: DataFrame) -> DataFrame:
+    """A row per text: ``ids`` of its words (64 bits each), and ``follows``, a byte per word that tells
+    whether the next word follows it without punctuation."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, words, ids, _, languages in _read(batches):
-            found, at, n = np.unique(ids, return_index=True, return_counts=True)
-            row = np.searchsorted(words.first, at, "right") - 1
-            data = texts.data.tobytes()
-            word = [data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-            totals: dict[str, int] = {}
+        for texts, words, ids, _ in _read(batches):
+            follows = np.ones(len(ids) + 1, bool)
+            follows[np.searchsorted(words.start, np.flatnonzero(texts.data == _BREAK)) - 1] = False
+            follows[words.first[1:] - 1] = False
+            columns = [pa.Array.from_buffers(pa.large_binary(), len(words.first) - 1, [
+                None, pa.py_buffer((words.first * values.itemsize).astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
+                for values in (ids, follows[:len(ids)])]
+            yield pa.RecordBatch.from_arrays(columns, ["ids", "follows"])
+
+    return documents.mapInArrow(run, "ids binary, follows binary")
+
+
+def _flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column in one array, and where each row's begin."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    values = np.frombuffer(data[bounds[0]:bounds[-1]] if data is not None else b"", kind)
+    return values, (bounds - bounds[0]) // np.dtype(kind).itemsize
+
+
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of whole texts from :func:`word_ids`: the ids, and whether the next word follows."""
+    for batch in batches:
+        (ids, bounds), (follows, _) = _flat(batch.column("ids"), np.int64), _flat(batch.column("follows"), bool)
+        row = 0
+        while row < len(bounds) - 1:
+            last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_WORDS, "right")) - 1)
+            block = slice(bounds[row], bounds[last])
+            yield ids[block], follows[block]
+            row = last
+
+
+def _distinct(keys: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, in the order of the keys, and its number of places or their weight."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), ranked[1:] != ranked[:-1])))
+    if weight is None:
+        return order[new], np.diff(np.append(new, len(keys)))
+    return order[new], np.add.reduceat(weight[order], new) if len(new) else new
+
+
+def count_keys(stored: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], least: int) -> DataFrame:
+    """``run, n``: every key with at least ``least`` occurrences, where ``keys`` takes the ids of a block of
+    texts and whether words follow each other.
+
+    Sorted keys are sent in packets, one for each of ``PARTS`` ranges of keys, and a range is added up at once."""
+
+    def packets(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        part = (found >> 64 - PART_BITS) + PARTS // 2
+        cuts = np.searchsorted(part, np.arange(PARTS + 1)).astype(np.int32)
+        columns = [pa.Array.from_buffers(pa.binary(), PARTS, [
+            None, pa.py_buffer(cuts * np.int32(x.itemsize)), pa.py_buffer(x)]) for x in (found, n.astype(np.uint32))]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), *columns], ["part", "keys", "n"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for ids, follows in _stored(batches):
+            held.append(keys(ids, follows))
+            size += len(held[-1])
+            if size >= HELD_KEYS:
+                yield packets(held)
+                held, size = [], 0
+        if size:
+            yield packets(held)
+
+    def add(packets: pa.Table) -> pa.Table:
+        found, n = _flat(packets["keys"], np.int64)[0], _flat(packets["n"], np.uint32)[0]
+        one, total = _distinct(found, n.astype(np.int64))
+        often = total >= least
+        return pa.table({"run": found[one[often]], "n": total[often]})
+
+    return (stored.mapInArrow(send, "part int, keys binary, n binary").where(F.length("keys") > 0)
+            .groupBy("part").applyInArrow(add, "run bigint, n bigint"))
+
+
+def spell_words(documents: DataFrame, counts: DataFrame) -> DataFrame:
+    """``lang, id, word, n`` of every word in ``counts`` (``run, n``), and for each language a row without a
+    word that counts all of its words."""
+    sent = documents.sparkSession.sparkContext.broadcast(bitmap(counts, "run"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A slot holds the last word that was sent from it, so a task sends few words twice.
+        slots = np.zeros(1 << 18, np.int64)
+        totals: dict[str, int] = {}
+        for texts, words, ids, languages in _read(batches):
             for language, size in zip(languages, np.diff(words.first).tolist()):
                 totals[language] = totals.get(language, 0) + size
+            new = np.flatnonzero(slots[ids & len(slots) - 1] != ids)
+            new = new[_in(sent.value, ids[new])]
+            at = new[_distinct(ids[new])[0]]
+            slots[ids[at] & len(slots) - 1] = ids[at]
+            row = np.searchsorted(words.first, at, "right") - 1
+            word = [texts.data[a:b].tobytes() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([languages[r] for r in row.tolist()] + list(totals), pa.string()),
-                 pa.array(np.append(found, np.zeros(len(totals), np.int64))),
-                 pa.array(word + [None] * len(totals), pa.binary()).cast(pa.string()),
-                 pa.array(np.append(n, list(totals.values())).astype(np.int64))], ["lang", "id", "word", "n"])
+                [pa.array([languages[r] for r in row.tolist()], pa.string()), pa.array(ids[at]),
+                 pa.array(word, pa.binary()).cast(pa.string()), pa.array(np.zeros(len(at), np.int64))], ["lang", "id", "word", "total"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.string()), pa.array([0] * len(totals), pa.int64()), pa.nulls(len(totals), pa.string()),
+             pa.array(list(totals.values()), pa.int64())], ["lang", "id", "word", "total"])
 
-    return (documents.mapInArrow(run, "lang string, id bigint, word string, n bigint")
-            .groupBy("lang", "id", "word").agg(F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= least)))
+    found = (documents.mapInArrow(run, "lang string, id bigint, word string, total bigint")
+             .groupBy("lang", "id", "word").agg(F.sum("total").alias("total")))
+    return (found.join(counts.withColumnRenamed("run", "id"), "id", "left").where("word IS NULL OR n IS NOT NULL")
+            .select("lang", "id", "word", F.when(F.col("word").isNull(), F.col("total")).otherwise(F.col("n")).alias("n")))
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -121,30 +213,28 @@ def _runs(ids: np.ndarray, follows: np.ndarray, size: int) -> tuple[np.ndarray,
     return whole, linked
 
 
-def count_runs(documents: DataFrame, frequent: np.ndarray, size: int, least: int = LEAST) -> DataFrame:
+def count_runs(stored: DataFrame, frequent: np.ndarray, size: int, least: int = LEAST) -> DataFrame:
     """``run, n``: hash and number of every run of ``size`` words with at least ``least`` occurrences.
     ``frequent`` is the bitmap of the runs with a word less."""
-    sent = documents.sparkSession.sparkContext.broadcast(frequent)
+    sent = stored.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, ids, follows, _ in _read(batches):
-            common = _in(sent.value, _runs(ids, follows, size - 1)[0])
-            whole, linked = _runs(ids, follows, size)
-            found, n = np.unique(whole[linked & common[:-1] & common[1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["run", "n"])
+    def runs(ids: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        common = _in(sent.value, _runs(ids, follows, size - 1)[0])
+        whole, linked = _runs(ids, follows, size)
+        return whole[linked & common[:-1] & common[1:]]
 
-    return documents.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return count_keys(stored, runs, least)
 
 
-def pointers(documents: DataFrame, pairs: np.ndarray, triples: np.ndarray, longest: int = LONGEST) -> DataFrame:
+def pointers(stored: DataFrame, pairs: np.ndarray, triples: np.ndarray, longest: int = LONGEST) -> DataFrame:
     """Every place where three frequent words begin: the words that go on in such threes (up to
     ``longest``, then 0), the number of equal places, and ``route``, which the first three decide.
     Places of frequent pairs come with their two words alone, so that their row counts the pair."""
-    sent = documents.sparkSession.sparkContext.broadcast((pairs, triples))
+    sent = stored.sparkSession.sparkContext.broadcast((pairs, triples))
     names = [f"w{k}" for k in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, ids, follows, _ in _read(batches):
+        for ids, follows in _stored(batches):
             two, three = (np.flatnonzero(linked & _in(bits, whole)) for bits, (whole, linked) in
                           zip(sent.value, (_runs(ids, follows, size) for size in (2, 3))))
             ids = np.append(ids, np.zeros(longest, np.int64))
@@ -160,11 +250,11 @@ def pointers(documents: DataFrame, pairs: np.ndarray, triples: np.ndarray, longe
                 whole = _pair(whole, columns[-1])
                 if k == 2:
                     route = whole
-            _, one, n = np.unique(whole, return_index=True, return_counts=True)
+            one, n = _distinct(whole)
             yield pa.RecordBatch.from_arrays([pa.array(x[one]) for x in (route, *columns)] + [pa.array(n)], ["route", *names, "n"])
 
     keys = ["route", *names]
-    return (documents.mapInArrow(run, ", ".join(f"{c} bigint" for c in [*keys, "n"]))
+    return (stored.mapInArrow(run, ", ".join(f"{c} bigint" for c in [*keys, "n"]))
             .groupBy(*keys).agg(F.sum("n").alias("n")))
 
 
@@ -216,15 +306,18 @@ def frequent_phrases(routed: DataFrame, least: int = LEAST, longest: int = LONGE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by route, so all that begin alike are together; a cut is made between routes.
-        held = np.empty((longest + 2, 0), np.int64)
+        held, size, enough = [np.empty((longest + 2, 0), np.int64)], 0, SORTED_POINTERS
         for batch in batches:
-            held = np.concatenate((held, [c.to_numpy() for c in batch.columns]), axis=1)
-            if held.shape[1] >= SORTED_POINTERS:
-                cut = np.searchsorted(held[0], held[0, -1])
+            held.append(np.array([c.to_numpy() for c in batch.columns]))
+            size += batch.num_rows
+            if size >= enough:
+                rows = np.concatenate(held, axis=1)
+                cut = np.searchsorted(rows[0], rows[0, -1])
                 if cut:
-                    yield phrases(held[:, :cut])
-                    held = held[:, cut:]
-        yield phrases(held)
+                    yield phrases(rows[:, :cut])
+                held, size = [rows[:, cut:].copy()], size - cut
+                enough = max(SORTED_POINTERS, 2 * size)
+        yield phrases(np.concatenate(held, axis=1))
 
     return (routed.select("route", *names, "n").repartition("route").sortWithinPartitions("route")
             .mapInArrow(run, "words array<bigint>, a bigint"))
@@ -261,10 +354,11 @@ def scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
 def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP, longest: int = LONGEST) -> DataFrame:
     """The ``top`` phrases of each language by score: ``lang, rank, phrase, a, l, r, n, score``."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = saved(count_words(texts, least), "phrase-words")
-    pairs = bitmap(count_runs(texts, bitmap(words.where("word IS NOT NULL"), "id"), 2, least), "run")
-    triples = bitmap(count_runs(texts, pairs, 3, least), "run")
-    phrases = saved(frequent_phrases(pointers(texts, pairs, triples, longest), least, longest), "phrases")
+    stored = saved(word_ids(texts), "word-ids")
+    words = saved(spell_words(texts, saved(count_keys(stored, lambda ids, _: ids, least), "word-counts")), "phrase-words")
+    pairs = bitmap(count_runs(stored, bitmap(words.where("word IS NOT NULL"), "id"), 2, least), "run")
+    triples = bitmap(count_runs(stored, pairs, 3, least), "run")
+    phrases = saved(frequent_phrases(pointers(stored, pairs, triples, longest), least, longest), "phrases")
     found = scored(phrases, words).select("*", F.posexplode("words").alias("at", "id"))
     columns = ["lang", "words", "a", "l", "r", "n", "score"]
     spelled = (found.join(words.where("word IS NOT NULL").select("id", "word"), "id").groupBy(*columns)
