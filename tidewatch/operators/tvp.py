@@ -24,6 +24,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -43,31 +45,14 @@ QUANTILES = {"p05": 0.05, "p16": 0.16, "median": 0.5, "p84": 0.84, "p95": 0.95}
 
 # --- distributed statistics ------------------------------------------------------
 
-def _row_terms(p_max: int, linear: bool) -> list:
-    """Per-row terms: the elements of x, the linear predictor (unrolled, so it
-    stays inside generated code), the residual and the weight."""
-    x = [F.try_element_at(F.col("features"), F.lit(j + 1)) for j in range(p_max)]
-    b = [F.try_element_at(F.col("beta"), F.lit(j + 1)) for j in range(p_max)]
-    eta = F.lit(0.0)
-    for j in range(p_max):
-        eta = eta + F.coalesce(x[j] * b[j], F.lit(0.0))
-    return [*[x[j].alias(f"x_{j}") for j in range(p_max)], eta.alias("eta"),
-            F.col("label").cast("double").alias("y")]
-
-
-def _stat_columns(p_max: int, linear: bool):
-    eta, y = F.col("eta"), F.col("y")
+def _row_terms(eta: np.ndarray, y: np.ndarray, linear: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Residual, weight and log-likelihood of rows at their linear predictors."""
     if linear:
         resid = y - eta
-        ll = -0.5 * resid * resid
-        weight = F.lit(1.0)
-    else:
-        softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-        q = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        resid = y - q
-        ll = y * eta - softplus
-        weight = q * (1 - q)
-    return resid.alias("r"), weight.alias("w"), ll.alias("ll")
+        return resid, np.ones_like(eta), -0.5 * resid * resid
+    small = np.exp(-np.abs(eta))
+    q = np.where(eta >= 0, 1.0, small) / (1.0 + small)
+    return y - q, q * (1.0 - q), y * eta - np.maximum(eta, 0.0) - np.log1p(small)
 
 
 def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
@@ -77,19 +62,55 @@ def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
     the period's coefficients.
 
     ``design`` has ``variant, time_id, features, label``, where runs on the same rows
-    share a variant; ``coefs`` has ``variant, run_id, time_id, beta`` and is bounded by
-    runs x periods, so it is broadcast. For the linear model the statistics are those of least squares
-    (``sum x x'``, ``sum x (y - x.b)``, ``-1/2 sum (y - x.b)^2``)."""
-    joined = design.join(F.broadcast(coefs), ["variant", "time_id"])
-    terms = joined.select("run_id", "time_id", *_row_terms(p_max, linear))
-    rows = terms.select("run_id", "time_id", *[f"x_{j}" for j in range(p_max)],
-                        *_stat_columns(p_max, linear))
-    x = [F.col(f"x_{j}") for j in range(p_max)]
-    r, w = F.col("r"), F.col("w")
-    return rows.groupBy("run_id", "time_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("ll").alias("loglik"),
-        *[F.sum(r * x[j]).alias(f"g_{j}") for j in range(p_max)],
-        *[F.sum(w * x[a] * x[c]).alias(f"h_{a}_{c}") for a in range(p_max) for c in range(a, p_max)])
+    share a variant; ``coefs`` has ``variant, run_id, time_id, beta``, one coefficient for each feature, and is
+    bounded by runs x periods, so every task gets all of it. A task multiplies the rows of a period as one matrix,
+    which is fastest where they lie together, and returns its sums. For the linear model the statistics are those
+    of least squares (``sum x x'``, ``sum x (y - x.b)``, ``-1/2 sum (y - x.b)^2``)."""
+    paths: dict = {}
+    for r in coefs.select("variant", "run_id", "time_id", "beta").collect():
+        paths.setdefault((r["variant"], r["time_id"]), []).append((r["run_id"], r["beta"]))
+    sent = design.sparkSession.sparkContext.broadcast(
+        {key: ([run for run, _ in found], np.array([beta for _, beta in found])) for key, found in paths.items()})
+    pairs = [(a, c) for a in range(p_max) for c in range(a, p_max)]
+    names = ["loglik", *[f"g_{j}" for j in range(p_max)], *[f"h_{a}_{c}" for a, c in pairs]]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            for variant in pc.unique(batch.column("variant")).to_pylist():
+                rows = batch.filter(pc.equal(batch.column("variant"), variant))
+                period = rows.column("time_id").to_numpy()
+                order = np.argsort(period, kind="stable")
+                x = pc.fill_null(rows.column("features").flatten(), 0.0).to_numpy().reshape(len(period), -1)[order]
+                y, period = rows.column("label").to_numpy(zero_copy_only=False)[order], period[order]
+                cuts = [0, *(np.flatnonzero(np.diff(period)) + 1).tolist(), len(period)]
+                for start, end in zip(cuts[:-1], cuts[1:]):
+                    key = variant, int(period[start])
+                    if key not in sent.value:
+                        continue
+                    here, beta = x[start:end], sent.value[key][1]
+                    resid, weight, loglik = _row_terms(beta @ here.T, y[start:end], linear)
+                    found = (end - start, loglik.sum(1), resid @ here, (weight[:, None, :] * here.T) @ here)
+                    sums[key] = tuple(map(np.add, sums[key], found)) if key in sums else found
+        columns: list = [[], [], []]
+        values = []
+        for (variant, t), (n, loglik, gradient, info) in sums.items():
+            runs = sent.value[variant, t][0]
+            for column, new in zip(columns, (runs, [t] * len(runs), [int(n)] * len(runs))):
+                column += new
+            full = np.full((len(runs), p_max, p_max + 1), np.nan)
+            full[:, :gradient.shape[1], 0] = gradient
+            full[:, :gradient.shape[1], 1:gradient.shape[1] + 1] = info
+            values.append(np.column_stack([loglik, full[:, :, 0], *[full[:, a, c + 1] for a, c in pairs]]))
+        if values:
+            types = pa.int64(), pa.int32(), pa.int64()
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, columns, types), *[pa.array(v, from_pandas=True) for v in np.concatenate(values).T]],
+                ["run_id", "time_id", "n", *names])
+
+    rows = design.select("variant", "time_id", F.col("label").cast("double").alias("label"), "features")
+    return (rows.mapInArrow(add_up, f"run_id bigint, time_id int, n bigint, {', '.join(f'{c} double' for c in names)}")
+            .groupBy("run_id", "time_id").agg(*[F.sum(c).alias(c) for c in ("n", *names)]))
 
 
 def period_likelihood_table(stats: DataFrame, dims: DataFrame, p_max: int) -> DataFrame:

@@ -64,7 +64,7 @@ def run_designs(spark: SparkSession, root: str, runs: DataFrame):
                 design = design.where(F.col("split") == "train")
             design = materialise(_numbered(design).select(
                 F.lit(len(variants)).alias("variant"), "time_id", "iso", "year", F.col("crisis").alias("label"),
-                F.array(F.lit(1.0), *[F.col(p) for p in preds]).alias("features")))
+                F.array(F.lit(1.0), *[F.col(p) for p in preds]).alias("features")).sortWithinPartitions("time_id"))
             parts.append(design)
             variants[key] = len(variants), ["intercept", *preds], design.agg(F.max("time_id")).first()[0] or 0
         variant, names, periods = variants[key]
