@@ -97,3 +97,17 @@ def test_keys_are_counted_by_range_over_all_texts(spark):
     assert words == {("en", "a"): 15, ("en", "b"): 15, ("en", None): 30, ("und", None): 5}
     pairs = phrases.count_keys(stored, lambda ids, follows: phrases._runs(ids, follows, 2)[0][phrases._runs(ids, follows, 2)[1]], 1)
     assert [r["n"] for r in pairs.collect()] == [10]
+
+
+def test_pointers_travel_in_a_packet_per_range(spark):
+    # Made-up texts without any repeated place of three words.
+    documents = spark.createDataFrame([("en", " ".join(f"w{i * j % 101}" for j in range(400))) for i in range(1, 30)], "lang string, text string")
+    stored = phrases.word_ids(documents.coalesce(1))
+    every = np.full(1 << phrases.BITMAP_BITS - 3, 255, np.uint8)
+    packets = phrases.pointers(stored, every, every, part_bits=2)
+    assert packets.count() == 4
+    assert packets.selectExpr("sum(length(n)) / 4").first()[0] > 2000
+    # Cutting the ranges finer leaves the phrases as they are.
+    stored = phrases.word_ids(spark.createDataFrame(made_up_rows(1), "lang string, text string").fillna("und", "lang"))
+    found = [sorted((r["words"], r["a"]) for r in phrases.frequent_phrases(phrases.pointers(stored, every, every, part_bits=b), 20).collect()) for b in (2, 11)]
+    assert found[0] == found[1] and found[0]

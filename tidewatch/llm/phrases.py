@@ -8,7 +8,7 @@ each a pass over the ids of the words that looks only where the one before it le
 2. count the pairs of frequent words by their hashes, keep the frequent ones, and do the same for three
    words whose pairs are frequent;
 3. take a pointer to every place where a frequent pair or three frequent words begin, send the pointers
-   to tasks by their first three words, and sort them there by three-way quicksort, word by word to the
+   in packets to tasks by their first three words, and sort them there by three-way quicksort, word by word to the
    greatest depth. The parts equal to a pivot are as large as the phrase is frequent, and infrequent
    parts are given up at once.
 
@@ -38,13 +38,14 @@ LONGEST = 5
 TOP = 2000
 BITMAP_BITS = 26
 
-# Words that are looked at together, keys that a task counts before it sends them, the ranges of keys
-# they are sent in, and pointers that are sorted together.
+# Words that are looked at together, keys and pointers that a task counts before it sends them, the
+# ranges of keys they are sent in, and pointers that are sorted together.
 BLOCK_WORDS = 1 << 18
 HELD_KEYS = 1 << 21
+HELD_POINTERS = 1 << 20
 PART_BITS = 10
 PARTS = 1 << PART_BITS
-SORTED_POINTERS = 1 << 20
+SORTED_POINTERS = 1 << 19
 
 _BREAK = 10
 _CHARS = W.LOWER.copy()
@@ -119,6 +120,14 @@ def _distinct(keys: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.nd
     return order[new], np.add.reduceat(weight[order], new) if len(new) else new
 
 
+def _packets(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row per range of keys, with the bytes of its items. ``part`` is the range of each item, in order."""
+    cuts = np.searchsorted(part, np.arange(parts + 1))
+    packed = [pa.Array.from_buffers(pa.binary(), parts, [None, pa.py_buffer((cuts * x[:1].nbytes).astype(np.int32)), pa.py_buffer(x)])
+              for x in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *packed], ["part", *columns])
+
+
 def count_keys(stored: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], least: int) -> DataFrame:
     """``run, n``: every key with at least ``least`` occurrences, where ``keys`` takes the ids of a block of
     texts and whether words follow each other.
@@ -128,10 +137,7 @@ def count_keys(stored: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.nd
     def packets(held: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
         part = (found >> 64 - PART_BITS) + PARTS // 2
-        cuts = np.searchsorted(part, np.arange(PARTS + 1)).astype(np.int32)
-        columns = [pa.Array.from_buffers(pa.binary(), PARTS, [
-            None, pa.py_buffer(cuts * np.int32(x.itemsize)), pa.py_buffer(x)]) for x in (found, n.astype(np.uint32))]
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), *columns], ["part", "keys", "n"])
+        return _packets(part, PARTS, {"keys": found, "n": n.astype(np.uint32)})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -160,16 +166,20 @@ def spell_words(documents: DataFrame, counts: DataFrame) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(bitmap(counts, "run"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A slot holds the last word that was sent from it, so a task sends few words twice.
-        slots = np.zeros(1 << 18, np.int64)
+        # Words that were sent: each in its slot of the first row or, where that is taken, of the second.
+        # A task sends only those twice that lose both.
+        slots = np.zeros((2, 1 << 20), np.int64)
+        mask = slots.shape[1] - 1
         totals: dict[str, int] = {}
         for texts, words, ids, languages in _read(batches):
             for language, size in zip(languages, np.diff(words.first).tolist()):
                 totals[language] = totals.get(language, 0) + size
-            new = np.flatnonzero(slots[ids & len(slots) - 1] != ids)
+            new = np.flatnonzero((slots[0, ids & mask] != ids) & (slots[1, ids >> 20 & mask] != ids))
             new = new[_in(sent.value, ids[new])]
             at = new[_distinct(ids[new])[0]]
-            slots[ids[at] & len(slots) - 1] = ids[at]
+            free = slots[0, ids[at] & mask] == 0
+            slots[0, ids[at[free]] & mask] = ids[at[free]]
+            slots[1, ids[at[~free]] >> 20 & mask] = ids[at[~free]]
             row = np.searchsorted(words.first, at, "right") - 1
             word = [texts.data[a:b].tobytes() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
             yield pa.RecordBatch.from_arrays(
@@ -226,36 +236,55 @@ def count_runs(stored: DataFrame, frequent: np.ndarray, size: int, least: int =
     return count_keys(stored, runs, least)
 
 
-def pointers(stored: DataFrame, pairs: np.ndarray, triples: np.ndarray, longest: int = LONGEST) -> DataFrame:
+def pointers(stored: DataFrame, pairs: np.ndarray, triples: np.ndarray, longest: int = LONGEST, part_bits: int = PART_BITS) -> DataFrame:
     """Every place where three frequent words begin: the words that go on in such threes (up to
-    ``longest``, then 0), the number of equal places, and ``route``, which the first three decide.
-    Places of frequent pairs come with their two words alone, so that their row counts the pair."""
+    ``longest``, then 0) and the number of equal places. Places of frequent pairs come with their two
+    words alone, so that their numbers count the pair.
+
+    They are sent in packets, ``part, words, n``, one for each of 2^``part_bits`` ranges, which the first
+    three words decide."""
     sent = stored.sparkSession.sparkContext.broadcast((pairs, triples))
-    names = [f"w{k}" for k in range(longest)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(ids: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        two, three = (np.flatnonzero(linked & _in(bits, whole)) for bits, (whole, linked) in
+                      zip(sent.value, (_runs(ids, follows, size) for size in (2, 3))))
+        ids = np.append(ids, np.zeros(longest, np.int64))
+        linked = np.zeros(len(ids), bool)
+        linked[three] = True
+        at = np.concatenate((two, three))
+        goes_on = np.arange(len(at)) >= len(two)
+        words = np.zeros((len(at), longest), np.int64)
+        words[:, 0], words[:, 1] = ids[at], ids[at + 1]
+        whole = _pair(words[:, 0], words[:, 1])
+        for k in range(2, longest):
+            goes_on &= linked[at + k - 2]
+            words[:, k] = np.where(goes_on, ids[at + k], 0)
+            whole = _pair(whole, words[:, k])
+            if k == 2:
+                route = whole
+        # The range leads the key, so that sorted keys lie range by range.
+        key = (route >> 64 - part_bits << 64 - part_bits) | (whole.view(np.uint64) >> np.uint64(part_bits)).view(np.int64)
+        one, n = _distinct(key)
+        return key[one], words[one], n
+
+    def packets(held: list[tuple]) -> pa.RecordBatch:
+        key, words, n = map(np.concatenate, zip(*held))
+        one, n = _distinct(key, n)
+        part = (key[one] >> 64 - part_bits) + (1 << part_bits - 1)
+        return _packets(part, 1 << part_bits, {"words": words[one], "n": n.astype(np.uint32)})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for ids, follows in _stored(batches):
-            two, three = (np.flatnonzero(linked & _in(bits, whole)) for bits, (whole, linked) in
-                          zip(sent.value, (_runs(ids, follows, size) for size in (2, 3))))
-            ids = np.append(ids, np.zeros(longest, np.int64))
-            linked = np.zeros(len(ids), bool)
-            linked[three] = True
-            at = np.concatenate((two, three))
-            goes_on = np.arange(len(at)) >= len(two)
-            columns = [ids[at], ids[at + 1]]
-            whole = _pair(*columns)
-            for k in range(2, longest):
-                goes_on &= linked[at + k - 2]
-                columns.append(np.where(goes_on, ids[at + k], 0))
-                whole = _pair(whole, columns[-1])
-                if k == 2:
-                    route = whole
-            one, n = _distinct(whole)
-            yield pa.RecordBatch.from_arrays([pa.array(x[one]) for x in (route, *columns)] + [pa.array(n)], ["route", *names, "n"])
-
-    keys = ["route", *names]
-    return (stored.mapInArrow(run, ", ".join(f"{c} bigint" for c in [*keys, "n"]))
-            .groupBy(*keys).agg(F.sum("n").alias("n")))
+            held.append(places(ids, follows))
+            size += len(held[-1][0])
+            if size >= HELD_POINTERS:
+                yield packets(held)
+                held, size = [], 0
+        if size:
+            yield packets(held)
+
+    return stored.mapInArrow(send, "part int, words binary, n binary").where(F.length("n") > 0)
 
 
 def frequent_prefixes(words: np.ndarray, weight: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -288,39 +317,38 @@ def frequent_prefixes(words: np.ndarray, weight: np.ndarray, least: int) -> tupl
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 3
 
 
-def frequent_phrases(routed: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
+def frequent_phrases(packets: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """``words, a`` of every phrase of two or more words with at least ``least`` occurrences."""
-    names = [f"w{k}" for k in range(longest)]
-
-    def phrases(rows: np.ndarray) -> pa.RecordBatch:
-        # Rows of two words are complete counts already; the others count phrases from three words on.
-        pair = np.flatnonzero((rows[3] == 0) & (rows[-1] >= least))
-        rest = np.flatnonzero(rows[3])
-        one, depth, total = frequent_prefixes(rows[1:-1, rest], rows[-1, rest], least)
-        keep = depth >= 3
-        one, depth, total = (np.concatenate(x) for x in (
-            (pair, rest[one[keep]]), (np.full(len(pair), 2), depth[keep]), (rows[-1, pair], total[keep])))
-        taken = rows[1:-1, one].T[np.arange(longest) < depth[:, None]]
+    together = SORTED_POINTERS
+
+    def phrases(words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # Pointers of two words count these alone; the others count phrases from three words on.
+        found = []
+        for chosen, shortest, deepest in ((words[:, 2] == 0, 2, 2), (words[:, 2] != 0, 3, longest)):
+            rows = np.flatnonzero(chosen)
+            one, depth, total = frequent_prefixes(words[rows, :deepest].T, n[rows], least)
+            keep = depth >= shortest
+            found.append((words[rows[one[keep]]], depth[keep], total[keep]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def run(packets: pa.Table) -> pa.Table:
+        words = _flat(packets["words"], np.int64)[0].reshape(-1, longest)
+        n = _flat(packets["n"], np.uint32)[0].astype(np.int64)
+        # All pointers that begin alike are sorted together; a cut is made between their beginnings.
+        route = _pair(_pair(words[:, 0], words[:, 1]), words[:, 2])
+        order = np.argsort(route)
+        route = route[order]
+        found, start = [], 0
+        while start < len(order):
+            end = int(np.searchsorted(route, route[min(start + together, len(order)) - 1], "right"))
+            found.append(phrases(words[order[start:end]], n[order[start:end]]))
+            start = end
+        taken, depth, total = map(np.concatenate, zip(*found))
         offsets = np.concatenate(([0], np.cumsum(depth))).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(taken)), pa.array(total)], ["words", "a"])
+        return pa.table({"words": pa.ListArray.from_arrays(pa.array(offsets), pa.array(taken[np.arange(longest) < depth[:, None]])),
+                         "a": total})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by route, so all that begin alike are together; a cut is made between routes.
-        held, size, enough = [np.empty((longest + 2, 0), np.int64)], 0, SORTED_POINTERS
-        for batch in batches:
-            held.append(np.array([c.to_numpy() for c in batch.columns]))
-            size += batch.num_rows
-            if size >= enough:
-                rows = np.concatenate(held, axis=1)
-                cut = np.searchsorted(rows[0], rows[0, -1])
-                if cut:
-                    yield phrases(rows[:, :cut])
-                held, size = [rows[:, cut:].copy()], size - cut
-                enough = max(SORTED_POINTERS, 2 * size)
-        yield phrases(np.concatenate(held, axis=1))
-
-    return (routed.select("route", *names, "n").repartition("route").sortWithinPartitions("route")
-            .mapInArrow(run, "words array<bigint>, a bigint"))
+    return packets.groupBy("part").applyInArrow(run, "words array<bigint>, a bigint")
 
 
 def scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -358,8 +386,14 @@ def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP, longe
     words = saved(spell_words(texts, saved(count_keys(stored, lambda ids, _: ids, least), "word-counts")), "phrase-words")
     pairs = bitmap(count_runs(stored, bitmap(words.where("word IS NOT NULL"), "id"), 2, least), "run")
     triples = bitmap(count_runs(stored, pairs, 3, least), "run")
-    phrases = saved(frequent_phrases(pointers(stored, pairs, triples, longest), least, longest), "phrases")
-    found = scored(phrases, words).select("*", F.posexplode("words").alias("at", "id"))
+    # A range holds the pointers of about a million words, however many there are in all.
+    total = words.where("word IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    part_bits = max(PART_BITS, (total >> 20).bit_length())
+    phrases = saved(frequent_phrases(pointers(stored, pairs, triples, longest, part_bits), least, longest), "phrases")
+    # Only phrases that can be among the first, ties included, are spelled out.
+    place = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))
+    best = scored(phrases, words).withColumn("place", place).where(F.col("place") <= top)
+    found = best.select("*", F.posexplode("words").alias("at", "id"))
     columns = ["lang", "words", "a", "l", "r", "n", "score"]
     spelled = (found.join(words.where("word IS NOT NULL").select("id", "word"), "id").groupBy(*columns)
                .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("phrase")))
