@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import GroupedData
 
 from tidewatch.operators import draw_likelihood as L
 from tidewatch.plans.study import compared_lines
@@ -69,3 +70,23 @@ def test_compared_lines_break_in_years_without_a_model(spark):
             assert estimate == value if modelled else np.isnan(estimate)
         assert bayes.p95 - bayes.estimate == 2 if modelled else np.isnan(bayes.estimate)
     assert lines.loc[("bayes", 1874)].estimate == 3 and lines.loc[("bayes", 2020)].estimate == lines.loc[("bayes", 1989)].estimate
+
+
+def test_rows_are_sent_once_to_all_draws(spark, monkeypatch):
+    draws = spark.range(3000).selectExpr("1L AS run_id", "'a' AS varname", "int(id % 4) + 1 AS chain", "int(id / 4) + 1 AS draw", "1 AS place",
+                                         "transform(sequence(1, 20), t -> sin(id + t)) AS path")
+    rows = spark.range(200).selectExpr("1L AS run_id", "string(id) AS iso", "int(id % 20) + 1 AS time_id", "int(id % 2) AS label",
+                                       "array(cos(id)) AS features", "cos(id) / 2 AS centre")
+    sent, cogroup = [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda left, right: sent.append(left._df.count()) or cogroup(left, right))
+    weights = L.draw_weights(rows, draws)
+    assert sent == [200]
+    x, t, y = np.arange(3000)[:, None], np.arange(200) % 20 + 1, np.cos(np.arange(200))
+    eta, p = np.sin(x + t) * y, 1 / (1 + np.exp(-y / 2))
+    gap = (np.logaddexp(0, y / 2) + p * (eta - y / 2) + p * (1 - p) / 2 * (eta - y / 2) ** 2 - np.logaddexp(0, eta)).sum(1)
+    expected = np.exp(gap - gap.max())
+    found = weights.toPandas().sort_values(["draw", "chain"]).weight
+    assert np.allclose(found, expected / expected.sum(), rtol=1e-9)
+    both = L.weighted_bands(draws, weights, drawn=True).toPandas().sort_values("time_id")
+    paths = np.sin(x + np.arange(1, 21))
+    assert np.allclose(both.drawn_p16, np.quantile(paths, 0.16, axis=0, method="hazen"))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tidewatch.functions.ranks import QUANTILE_BANDS
 
 BLOCK = 1024
-#: Draws whose whole paths a task holds at once, and rows that meet them.
-PATHS, ROWS = 256, 1 << 14
+#: Periods, draws and rows that a task holds at once, and rows that it multiplies with all of its draws.
+PERIODS, PATHS, ROWS, STEP = 8, 1 << 13, 1 << 17, 512
 _PARTS = "n bigint, top double, mass double, mean double, squares double"
 
 
@@ -87,23 +87,30 @@ def predictive_accuracy(fits: DataFrame) -> DataFrame:
 
 # --- correcting draws of an approximate likelihood ---------------------------------------------
 
+def _softplus(x: np.ndarray) -> np.ndarray:
+    return np.maximum(x, 0) + np.log(1 + np.exp(-np.abs(x)))
+
+
 def _path_gaps(rows: pa.Table, draws: pa.Table) -> pa.Table:
-    """Sum over the rows of the exact minus the expanded log-likelihood, for each draw."""
+    """Sum over the rows of the exact minus the expanded log-likelihood, for each draw. Paths begin with
+    period 0 of the rows' ``place``."""
     draws = draws.sort_by([("chain", "ascending"), ("draw", "ascending"), ("place", "ascending")])
     variables = pc.max(draws["place"]).as_py() or 0
     one = draws.filter(pc.equal(draws["place"], 1)).select(["run_id", "chain", "draw"])
     gap = np.zeros(one.num_rows)
     if rows.num_rows and one.num_rows:
         paths = _matrix(draws, "path").reshape(one.num_rows, variables, -1)
-        x, y, centre = _matrix(rows, "features"), rows["label"].to_numpy()[:, None], rows["centre"].to_numpy()[:, None]
-        period = rows["time_id"].to_numpy()
+        x, centre = _matrix(rows, "features"), rows["centre"].to_numpy()[:, None]
+        period = rows["place"].to_numpy()
         p = 1 / (1 + np.exp(-centre))
         for t in np.unique(period):
-            here = period == t
-            eta = x[here] @ paths[:, :, t - 1].T
-            move = eta - centre[here]
-            # Both sides hold y * eta, which cancels.
-            gap += (np.logaddexp(0, centre[here]) + p[here] * move + p[here] * (1 - p[here]) / 2 * move ** 2 - np.logaddexp(0, eta)).sum(0)
+            beta, found = paths[:, :, t].T, np.flatnonzero(period == t)
+            for k in range(0, len(found), STEP):
+                here = found[k:k + STEP]
+                eta = x[here] @ beta
+                move = eta - centre[here]
+                # Both sides hold y * eta, which cancels.
+                gap += (_softplus(centre[here]) + move * (p[here] + p[here] * (1 - p[here]) / 2 * move) - _softplus(eta)).sum(0)
     return one.append_column("gap", pa.array(gap))
 
 
@@ -114,15 +121,20 @@ def draw_weights(rows: DataFrame, draws: DataFrame) -> DataFrame:
     ``rows`` has ``run_id, iso, time_id, label, features, centre``, where ``centre`` is the linear predictor at
     which the row's likelihood was expanded; ``draws`` has ``run_id, chain, draw, place, path``: a row for each
     variable, with its place among the features from 1 on and its coefficient in every period."""
-    most = lambda df: df.groupBy("run_id").count().agg(F.max("count")).first()[0] or 0
-    row_blocks = max(-(-most(rows) // ROWS), 1)
+    # Rows meet the draws of a few periods at a time, so each is sent once, unless there are very many draws.
+    most = lambda df, *keys: df.groupBy("run_id", *keys).count().agg(F.max("count")).first()[0] or 0
+    span = F.floor((F.col("time_id") - 1) / PERIODS).cast("int")
+    row_blocks = max(-(-most(rows, span) // ROWS), 1)
     draw_blocks = max(-(-most(draws.where("place = 1")) // PATHS), 1)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = (rows.withColumn("_r", F.pmod(F.xxhash64("iso", "time_id"), F.lit(row_blocks)).cast("int"))
+    left = (rows.select("run_id", span.alias("_t"), ((F.col("time_id") - 1) % PERIODS).alias("place"), "features", "centre",
+                        F.pmod(F.xxhash64("iso", "time_id"), F.lit(row_blocks)).cast("int").alias("_r"))
             .withColumn("_d", every(draw_blocks)))
-    right = (draws.select("run_id", "chain", "draw", "place", "path")
+    spans = F.sequence(F.lit(0), F.floor((F.size("path") - 1) / PERIODS).cast("int"))
+    right = (draws.select("run_id", "chain", "draw", "place", "path", F.explode(spans).alias("_t"))
+             .withColumn("path", F.slice("path", F.col("_t") * PERIODS + 1, F.lit(PERIODS)))
              .withColumn("_d", F.pmod(F.xxhash64("chain", "draw"), F.lit(draw_blocks)).cast("int")).withColumn("_r", every(row_blocks)))
-    keys = ["run_id", "_r", "_d"]
+    keys = ["run_id", "_t", "_r", "_d"]
     gaps = (left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_path_gaps, "run_id bigint, chain int, draw int, gap double")
             .groupBy("run_id", "chain", "draw").agg(F.sum("gap").alias("gap")))
     top = gaps.groupBy("run_id").agg(F.max("gap").alias("top"))
@@ -146,18 +158,22 @@ def _weighted_quantiles(values: np.ndarray, weight: np.ndarray, levels: list[flo
     return np.stack([np.interp(levels, middle[:, t], ranked[:, t]) for t in range(values.shape[1])])
 
 
-def weighted_bands(draws: DataFrame, weights: DataFrame) -> DataFrame:
-    """``run_id, varname, time_id`` and the quantiles of the weighted draws. A task takes all paths of one
-    variable of a run, the size of which the sampler sets."""
+def weighted_bands(draws: DataFrame, weights: DataFrame, drawn: bool = False) -> DataFrame:
+    """``run_id, varname, time_id`` and the quantiles of the weighted draws; with ``drawn`` also those of the
+    draws as they are, as ``drawn_p05`` and so on. A task takes all paths of one variable of a run, the size
+    of which the sampler sets."""
+    names = [*QUANTILE_BANDS, *[f"drawn_{q}" for q in QUANTILE_BANDS if drawn]]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["chain", "draw"])
-        found = _weighted_quantiles(np.stack(pdf["path"]), pdf["weight"].to_numpy(), list(QUANTILE_BANDS.values()))
-        out = pd.DataFrame(found, columns=list(QUANTILE_BANDS))
+        paths, levels = np.stack(pdf["path"]), list(QUANTILE_BANDS.values())
+        weightings = [pdf["weight"].to_numpy(), *[np.full(len(pdf), 1 / len(pdf))] * drawn]
+        out = pd.DataFrame(np.hstack([_weighted_quantiles(paths, w, levels) for w in weightings]), columns=names)
         out.insert(0, "run_id", pdf["run_id"].iloc[0])
         out.insert(1, "varname", pdf["varname"].iloc[0])
         out.insert(2, "time_id", np.arange(1, len(out) + 1))
         return out
 
-    return (draws.select("run_id", "varname", "chain", "draw", "path").join(weights, ["run_id", "chain", "draw"])
+    return (draws.select("run_id", "varname", "chain", "draw", "path").join(F.broadcast(weights), ["run_id", "chain", "draw"])
             .groupBy("run_id", "varname").applyInPandas(
-                run, f"run_id bigint, varname string, time_id int, {', '.join(f'{q} double' for q in QUANTILE_BANDS)}"))
+                run, f"run_id bigint, varname string, time_id int, {', '.join(f'{q} double' for q in names)}"))

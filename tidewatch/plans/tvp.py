@@ -292,9 +292,6 @@ def reweight_draws(spark: SparkSession, root: str) -> DataFrame:
     rows = design.join(F.broadcast(tvp.coefficient_paths(spark, specs, paths)), ["variant", "time_id"]).select(
         "run_id", "iso", "time_id", "label", "features", centre.alias("centre"))
     weights = saved(draw_weights(rows, draws), "draw_weights")
-    even = weights.withColumn("weight", 1 / F.count(F.lit(1)).over(Window.partitionBy("run_id")))
-    keys = ["run_id", "varname", "time_id"]
-    drawn = weighted_bands(draws, even).select(*keys, *[F.col(b).alias(f"drawn_{b}") for b in BANDS])
-    return (weighted_bands(draws, weights).join(drawn, keys).join(F.broadcast(calendar), ["run_id", "time_id"])
+    return (weighted_bands(draws, weights, drawn=True).join(F.broadcast(calendar), ["run_id", "time_id"])
             .join(F.broadcast(effective_draws(weights)), "run_id").join(F.broadcast(_runs(spark, root).select("run_id", "run_key")), "run_id")
             .select("run_id", "run_key", "varname", "year", *BANDS, *[f"drawn_{b}" for b in BANDS], "draws", "effective_draws"))
