@@ -51,3 +51,12 @@ def test_frequent_words_are_bounded(spark):
     assert 50 < chosen.count() <= 100 and chosen.agg({"uses": "min"}).first()[0] == least
     assert language_model.frequent_words(table, 5000)[0].count() == 2000
     assert language_model.frequent_words(table.where("false"))[0].count() == 0
+
+
+def test_every_training_text_teaches_the_mixer(spark, monkeypatch):
+    # Made-up texts, every fifth of them held out.
+    documents = spark.createDataFrame([(i, f"red w{i % 7} fox", i % 5 > 0) for i in range(100)], "doc_id bigint, text string, learn boolean")
+    taught, fit = [], word_contexts.M.fit_mixer
+    monkeypatch.setattr(word_contexts.M, "fit_mixer", lambda rows, *rest: taught.append((rows.columns, rows.count())) or fit(rows, *rest))
+    assert language_model.score_documents(documents).count() == 100
+    assert (["text"], 80) in taught

@@ -37,8 +37,6 @@ ORDERS = (1, 2, 3, 4, 6)
 SLOTS = 1 << 18
 # At most so many words are sent to every task.
 FREQUENT_WORDS = 1 << 18
-# One of so many training documents teaches the first weights of the words' contexts.
-MIXER_SHARE = 16
 
 _END = 32
 _GATES = 8 * 4
@@ -208,9 +206,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     # occur once: they show how often, and after which words, a new one is to be expected.
     coded = n >= max(least, 2)
     codes = C.assign_codes(word[coded], n[coded], total - ends - int(n[coded].sum()), ends)
-    learnt = documents.where("learn")
-    contexts = context.broadcast(C.learn_contexts(
-        learnt, learnt.where(F.xxhash64("text") % MIXER_SHARE == 0), codes))
+    contexts = context.broadcast(C.learn_contexts(documents.where("learn"), codes))
     # What a word without a code adds to the code of rare words: its share among them.
     others = np.log10(max(1 - (10 ** own[coded]).sum() - ends / max(total, 1), spelled / 2))
     table = context.broadcast((word, n > 0, base, np.where(coded, 0, np.minimum(own - others, 0))))

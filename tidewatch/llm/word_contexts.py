@@ -116,8 +116,8 @@ class ContextModel(NamedTuple):
     mixer: M.Mixer
 
 
-def learn_contexts(texts: DataFrame, sample: DataFrame, codes: Codes) -> ContextModel:
-    """Count the codes' bits in all ``texts``, and learn the first mixer from ``sample``, a share of them."""
+def learn_contexts(texts: DataFrame, codes: Codes) -> ContextModel:
+    """Count the codes' bits in all ``texts``, and learn from all of them the mixer that texts start from."""
     context = texts.sparkSession.sparkContext
     sent_codes = context.broadcast(codes)
 
@@ -132,7 +132,10 @@ def learn_contexts(texts: DataFrame, sample: DataFrame, codes: Codes) -> Context
     sent = context.broadcast(counts)
 
     def bits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[M.Bits]:
-        for tokens in _token_blocks(batches, sent_codes.value):
+        # The last texts count most, so they are taken in random order: copies often lie together.
+        rng = np.random.default_rng(0)
+        mingled = (batch.take(pa.array(rng.permutation(len(batch)))) for batch in batches)
+        for tokens in _token_blocks(mingled, sent_codes.value):
             for part in _slices(len(tokens.symbol), _FIT_WORDS_AT_ONCE):
                 _, value, slots = _bits(tokens, sent_codes.value, part)
                 # A bit's own occurrence is taken out, so that the text stands for a new one.
@@ -140,7 +143,7 @@ def learn_contexts(texts: DataFrame, sample: DataFrame, codes: Codes) -> Context
                 yield M.Bits([np.log((f[:, 1] + 0.4) / (f[:, 0] + 0.4)).astype(np.float32) for f in found],
                              _gate([np.searchsorted(LEVELS, f.sum(1), "right") for f in found[1:]]), value)
 
-    mixer = M.fit_mixer(sample.select("text"), GATES, PREDICTORS, bits_of)
+    mixer = M.fit_mixer(texts.select("text"), GATES, PREDICTORS, bits_of)
     sent.unpersist()
     votes = np.log((counts[..., 1] + np.float32(0.4)) / (counts[..., 0] + np.float32(0.4)))
     return ContextModel(codes, votes, np.searchsorted(LEVELS, counts[1:].sum(-1), "right").astype(np.uint8), mixer)
