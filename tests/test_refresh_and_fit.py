@@ -43,6 +43,21 @@ def test_refreshed_master_equals_a_full_build_after_every_batch(spark, tmp_path)
         assert table.apply(batch) == 0
 
 
+def test_a_batch_writes_only_the_economies_it_changes(spark, tmp_path):
+    releases = read_table(spark, os.path.join(data_dir(), "sf0.001"), "macro_releases")
+    bank = materialise(clean_bank_crises(read_table(spark, os.path.join(data_dir(), "sf0.001"), "bank_crises")))
+    table = MasterTable(spark, str(tmp_path / "master"), bank, buckets=1)
+    table.create(releases)
+    before = set(tmp_path.rglob("*.parquet"))
+    # A made-up revision of one economy.
+    revised = releases.where("year = 1990 AND iso <> 'ZZA'").orderBy("iso").limit(1).withColumns(
+        {"release_id": F.lit(10**9).cast("bigint"), "vintage": F.lit("2030-01-01").cast("timestamp")})
+    assert table.apply(materialise(revised)) == 1
+    written = set(tmp_path.rglob("*.parquet"))
+    assert before < written
+    assert spark.read.parquet(*[str(f) for f in written - before]).select("iso").distinct().count() == 1
+
+
 def test_fit_and_penalty_of_each_row(spark, monkeypatch):
     monkeypatch.setattr(draw_likelihood, "BLOCK", 3)
     rng = np.random.default_rng(8)

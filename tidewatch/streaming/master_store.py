@@ -1,16 +1,15 @@
 """The master panel kept current as revised releases arrive.
 
 A revised release changes its own economy's rows (lags, and the quantiles that growth rates are
-clamped to) and, through the peer means, a little of every row of the same years. So the table is
-stored in three parts, all by bucket of economies:
-
-* ``panel``: the latest release of each economy and year;
-* ``domestic``: flags and domestic features, which depend on the economy alone;
-* ``totals``: sums and counts of the features per year, from which peer means follow on reading.
-
-A batch rebuilds the economies that it really changes, and rewrites their buckets. The panel is written
-last: if a batch is cut short, the same batch finds its changes again and completes the table.
-Applying a batch twice changes nothing, since releases only ever replace older ones.
+clamped to) and, through the peer means, a little of every row of the same years. So the table stores
+what depends on an economy alone: its latest releases, flags and domestic features. Peer means follow on
+reading, from the sums of each year.
+
+A batch rebuilds the economies that it really changes and writes only these, as a folder of its own
+(``batch=1``, ``batch=2``, ...). An economy's rows are those of the newest folder that has any, so a batch costs
+as much as its economies do, however large the table is. Folders are split into buckets of economies, and a
+small batch reads only the buckets it needs. Each batch is one write: if it is cut short, the table stays as
+it was. Applying a batch twice changes nothing, since releases only ever replace older ones.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from tidewatch.operators.panel import PANEL_VALUE_COLUMNS, clean_releases, lates
 from tidewatch.session import materialise
 
 BUCKETS = 32
+PANEL_COLUMNS = ["iso", "year", *PANEL_VALUE_COLUMNS]
 
 
 class MasterTable:
@@ -33,53 +33,47 @@ class MasterTable:
     def __init__(self, spark: SparkSession, path: str, bank: DataFrame, buckets: int = BUCKETS):
         self.spark, self.path, self.bank, self.buckets = spark, path.rstrip("/"), bank, buckets
 
-    def _part(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}")
-
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        (rows.repartition("bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{self.path}/{name}"))
-
-    def _domestic(self, panel: DataFrame) -> DataFrame:
-        flags = crisis_flags(panel, self.bank, keep=panel.columns)
-        return domestic_features(flags).withColumn("bucket", self._bucket())
-
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("iso"), F.lit(self.buckets)).cast("int")
 
-    def _store(self, domestic: DataFrame, panel: DataFrame, mode: str) -> None:
-        self._write("domestic", domestic, mode)
-        self._write("totals", period_totals(domestic, domestic_feature_names(), ["bucket", "year"]), mode)
-        self._write("panel", panel, mode)
+    def _write(self, panel: DataFrame, bank: DataFrame, batch: int) -> None:
+        """Store whole economies. Their rows are brought together once, for the features and the files alike."""
+        flags = crisis_flags(panel, bank, keep=panel.columns).withColumn("bucket", self._bucket())
+        rows = domestic_features(flags.repartitionByRange("bucket", "iso"), ["bucket"], keep=PANEL_VALUE_COLUMNS)
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.path}/batch={batch}")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """The rows of ``stored`` that no later batch has replaced. Only codes of economies are broadcast."""
+        newest = stored.where("batch > 0").groupBy("iso").agg(F.max("batch").alias("_newest"))
+        return stored.join(F.broadcast(newest), "iso", "left").where(
+            F.col("batch") == F.coalesce("_newest", F.lit(0))).drop("_newest")
 
     def create(self, raw: DataFrame) -> None:
         """Build the table from all of ``raw``. There must be none yet."""
-        panel = materialise(latest_vintage(clean_releases(raw)).withColumn("bucket", self._bucket()))
-        self._store(materialise(self._domestic(panel)), panel, "errorifexists")
+        self._write(latest_vintage(clean_releases(raw)), self.bank, 0)
 
     def apply(self, raw: DataFrame) -> int:
         """Apply a batch of releases; return the number of economies that it changed."""
         incoming = materialise(latest_vintage(clean_releases(raw)).withColumn("bucket", self._bucket()))
-        stored = self._part("panel").where(F.col("bucket").isin([r[0] for r in incoming.select("bucket").distinct().collect()]))
-        known = stored.select("iso", "year", F.struct("vintage", "release_id").alias("_known"))
-        newer = incoming.join(known, ["iso", "year"], "left").where(
-            F.col("_known").isNull() | (F.struct("vintage", "release_id") > F.col("_known")))
-        changed = materialise(newer.select("iso", "bucket").distinct())
-        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]      # at most one per bucket
-        if not touched:
-            return 0
-        columns = ["iso", "year", *PANEL_VALUE_COLUMNS]
-        panel = materialise(latest_vintage(stored.where(F.col("bucket").isin(touched)).select(*columns).unionByName(
-            incoming.where(F.col("bucket").isin(touched)).select(*columns))).withColumn("bucket", self._bucket()))
-        rebuilt = self._domestic(panel.join(changed.select("iso"), "iso", "left_semi"))
-        others = self._part("domestic").where(F.col("bucket").isin(touched)).join(changed.select("iso"), "iso", "left_anti")
-        self._store(materialise(rebuilt.unionByName(others)), panel, "overwrite")
-        return changed.count()
+        table = self.spark.read.parquet(self.path)
+        buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]            # at most ``self.buckets``
+        of = lambda rows, economies: rows.join(F.broadcast(economies), "iso", "left_semi")
+        stored = table.where(F.col("bucket").isin(buckets))
+        known = self._current(of(stored, incoming.select("iso").distinct())).select(
+            "iso", "year", F.struct("vintage", "release_id").alias("_known"))
+        newer = materialise(incoming.join(known, ["iso", "year"], "left").where(
+            F.col("_known").isNull() | (F.struct("vintage", "release_id") > F.col("_known"))).select(*PANEL_COLUMNS))
+        changed = materialise(newer.select("iso").distinct())
+        count = changed.count()
+        if count:
+            panel = self._current(of(stored, changed)).select(*PANEL_COLUMNS).unionByName(newer)
+            bank = self.bank.join(F.broadcast(changed), F.col("iso3") == F.col("iso"), "left_semi")
+            self._write(latest_vintage(panel), bank, table.agg(F.max("batch")).first()[0] + 1)
+        return count
 
     def read(self) -> DataFrame:
         """The whole master panel: flags, domestic features and their global twins."""
         names = domestic_feature_names()
-        totals = self._part("totals").groupBy("year").agg(
-            *[F.sum(f"_{k}_{n}").alias(f"_{k}_{n}") for n in names for k in ("s", "n")])
-        return with_peer_means(self._part("domestic"), totals, names, strip="_dom").select(
+        rows = self._current(self.spark.read.parquet(self.path)).select("iso", "year", *FLAGS, *names)
+        return with_peer_means(rows, period_totals(rows, names), names, strip="_dom").select(
             "iso", "year", *FLAGS, *names, *global_feature_names())
