@@ -70,6 +70,15 @@ def test_period_statistics_match_brute_force(spark):
                 assert abs(got[t][f"h_{a}_{c}"] - H[a, c]) < 1e-9
 
 
+def test_stored_matrices_give_the_statistics_of_their_rows(spark):
+    df, _ = _made_up_design(spark, T=4, n=30)
+    blocks = tvp.design_blocks(df.coalesce(1))
+    assert blocks.count() == 4
+    coefs = tvp.coefficient_paths(spark, {1: _spec(4)}, {1: np.full((4, 3), 0.2)})
+    rows, stored = (np.array(tvp.period_statistics(d, coefs, 3).orderBy("time_id").collect()) for d in (df, blocks))
+    np.testing.assert_allclose(stored, rows, rtol=1e-12, atol=1e-12)
+
+
 def _integrated(info, rhs, tau0):
     """Posterior means of both coefficients and of the step size of a model with one variable and
     two periods, by summing over a grid."""

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewatch.operators.path_sampler import Prior, sample_posterior
+from tidewatch.session import saved
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,44 @@ def _row_terms(eta: np.ndarray, y: np.ndarray, linear: bool) -> tuple[np.ndarray
     return y - q, q * (1.0 - q), y * eta - np.maximum(eta, 0.0) - np.log1p(small)
 
 
+def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of each variant and period that lie together in a batch: ``variant, time_id, x, y``."""
+    for batch in batches:
+        for variant in pc.unique(batch.column("variant")).to_pylist():
+            rows = batch.filter(pc.equal(batch.column("variant"), variant))
+            period = rows.column("time_id").to_numpy()
+            order = np.argsort(period, kind="stable")
+            x = pc.fill_null(rows.column("features").flatten(), 0.0).to_numpy().reshape(len(period), -1)[order]
+            y, period = rows.column("label").to_numpy(zero_copy_only=False)[order], period[order]
+            cuts = [0, *(np.flatnonzero(np.diff(period)) + 1).tolist(), len(period)]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                yield variant, int(period[start]), x[start:end], y[start:end]
+
+
+def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The blocks that :func:`design_blocks` wrote, as :func:`_row_blocks` gives them."""
+    for batch in batches:
+        for variant, t, x, y in zip(*[batch.column(c) for c in ("variant", "time_id", "x", "y")]):
+            y = np.frombuffer(y.as_buffer())
+            yield variant.as_py(), t.as_py(), np.frombuffer(x.as_buffer()).reshape(len(y), -1), y
+
+
+def _design_rows(design: DataFrame) -> DataFrame:
+    return design.select("variant", "time_id", F.col("label").cast("double").alias("label"), "features")
+
+
+def design_blocks(design: DataFrame) -> DataFrame:
+    """The design as matrices, written once: ``variant, time_id, x, y``, each with up to a batch of rows of one
+    period. A fit passes over the rows many times, and takes matrices much faster than single rows."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for variant, t, x, y in _row_blocks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([variant], pa.int32()), pa.array([t], pa.int32()), pa.array([x.tobytes()]), pa.array([y.tobytes()])],
+                ["variant", "time_id", "x", "y"])
+
+    return saved(_design_rows(design).mapInArrow(pack, "variant int, time_id int, x binary, y binary"), "design_blocks")
+
+
 def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
                       linear: bool = False) -> DataFrame:
     """Per ``(run_id, time_id)``: rows, log-likelihood, gradient ``g_j`` and the
@@ -62,7 +101,7 @@ def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
     the period's coefficients.
 
     ``design`` has ``variant, time_id, features, label``, where runs on the same rows
-    share a variant; ``coefs`` has ``variant, run_id, time_id, beta``, one coefficient for each feature, and is
+    share a variant, or is what :func:`design_blocks` makes of it; ``coefs`` has ``variant, run_id, time_id, beta``, one coefficient for each feature, and is
     bounded by runs x periods, so every task gets all of it. A task multiplies the rows of a period as one matrix,
     which is fastest where they lie together, and returns its sums. For the linear model the statistics are those
     of least squares (``sum x x'``, ``sum x (y - x.b)``, ``-1/2 sum (y - x.b)^2``)."""
@@ -71,27 +110,20 @@ def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
         paths.setdefault((r["variant"], r["time_id"]), []).append((r["run_id"], r["beta"]))
     sent = design.sparkSession.sparkContext.broadcast(
         {key: ([run for run, _ in found], np.array([beta for _, beta in found])) for key, found in paths.items()})
+    rows, blocks = (design, _stored_blocks) if "x" in design.columns else (_design_rows(design), _row_blocks)
     pairs = [(a, c) for a in range(p_max) for c in range(a, p_max)]
     names = ["loglik", *[f"g_{j}" for j in range(p_max)], *[f"h_{a}_{c}" for a, c in pairs]]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict = {}
-        for batch in batches:
-            for variant in pc.unique(batch.column("variant")).to_pylist():
-                rows = batch.filter(pc.equal(batch.column("variant"), variant))
-                period = rows.column("time_id").to_numpy()
-                order = np.argsort(period, kind="stable")
-                x = pc.fill_null(rows.column("features").flatten(), 0.0).to_numpy().reshape(len(period), -1)[order]
-                y, period = rows.column("label").to_numpy(zero_copy_only=False)[order], period[order]
-                cuts = [0, *(np.flatnonzero(np.diff(period)) + 1).tolist(), len(period)]
-                for start, end in zip(cuts[:-1], cuts[1:]):
-                    key = variant, int(period[start])
-                    if key not in sent.value:
-                        continue
-                    here, beta = x[start:end], sent.value[key][1]
-                    resid, weight, loglik = _row_terms(beta @ here.T, y[start:end], linear)
-                    found = (end - start, loglik.sum(1), resid @ here, (weight[:, None, :] * here.T) @ here)
-                    sums[key] = tuple(map(np.add, sums[key], found)) if key in sums else found
+        for variant, t, x, y in blocks(batches):
+            key = variant, t
+            if key not in sent.value:
+                continue
+            beta = sent.value[key][1]
+            resid, weight, loglik = _row_terms(beta @ x.T, y, linear)
+            found = (len(y), loglik.sum(1), resid @ x, (weight[:, None, :] * x.T) @ x)
+            sums[key] = tuple(map(np.add, sums[key], found)) if key in sums else found
         columns: list = [[], [], []]
         values = []
         for (variant, t), (n, loglik, gradient, info) in sums.items():
@@ -108,7 +140,6 @@ def period_statistics(design: DataFrame, coefs: DataFrame, p_max: int,
                 [*map(pa.array, columns, types), *[pa.array(v, from_pandas=True) for v in np.concatenate(values).T]],
                 ["run_id", "time_id", "n", *names])
 
-    rows = design.select("variant", "time_id", F.col("label").cast("double").alias("label"), "features")
     return (rows.mapInArrow(add_up, f"run_id bigint, time_id int, n bigint, {', '.join(f'{c} double' for c in names)}")
             .groupBy("run_id", "time_id").agg(*[F.sum(c).alias(c) for c in ("n", *names)]))
 
@@ -255,7 +286,7 @@ def fit_paths(design: DataFrame, specs: dict):
 
     The first expansion uses middling scales. A short sampler run then finds typical ones,
     and the path is sought again under these. Returns the paths and the per-period statistics there."""
-    spark = design.sparkSession
+    spark, design = design.sparkSession, design_blocks(design)
     p_max = max(s.p for s in specs.values())
     paths = {rid: np.zeros((s.T, s.p)) for rid, s in specs.items()}
     scales = {rid: (np.full(s.p, 0.2), np.ones(s.p)) for rid, s in specs.items()}
