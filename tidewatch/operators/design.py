@@ -108,8 +108,9 @@ def distinct_value_counts(df: DataFrame, cols: list[str], name_col: str = "predi
 def drop_constant(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
     """Drop columns with fewer than two distinct values; rows are never dropped.
 
-    Returns the narrowed frame and the kept column names. The decision needs
-    one small aggregate (one number per column) on the driver."""
-    counts = distinct_value_counts(df, cols).collect()
-    kept = [r["predictor"] for r in counts if r["kept"]]
-    return df.drop(*[c for c in cols if c not in kept]), [c for c in cols if c in kept]
+    Returns the narrowed frame and the kept column names. A column has two values
+    if its least and largest differ, so no row is shuffled, and the decision
+    needs one small aggregate (one flag per column) on the driver."""
+    varies = df.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
+    kept = [c for c in cols if varies[c]]
+    return df.drop(*[c for c in cols if c not in kept]), kept

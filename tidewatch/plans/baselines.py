@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import glm
 from tidewatch.plans.design import credit_slope_frame
-from tidewatch.session import checkpoint_root
+from tidewatch.session import materialise
 
 TERMS = ["intercept", "z_credit", "z_slope"]
 PREDICTORS = ["z_credit", "z_slope"]
@@ -23,10 +23,9 @@ def training_design(spark: SparkSession, root: str, frame: DataFrame | None = No
     """Training rows of the two-signal design (of ``frame`` when given),
     written to the checkpoint folder so that the iterative fits re-read a
     small table, not the whole lineage."""
-    checkpoint_root(spark)
     frame = credit_slope_frame(spark, root) if frame is None else frame
     train = frame.where(F.col("split") == "train")
-    return train.select("iso", "year", "label", *PREDICTORS, "features").checkpoint(eager=True)
+    return materialise(train.select("iso", "year", "label", *PREDICTORS, "features"))
 
 
 def _terms(spark: SparkSession, beta: np.ndarray) -> DataFrame:
@@ -103,7 +102,7 @@ def cross_validate_lasso(train: DataFrame, k: int = FOLDS, predictors: list[str]
     ``train`` carries ``features`` ([1, predictors...]) and the label. Each
     fold's model standardises with its own training rows' scales. Returns the
     path, mean deviance per penalty and its standard error."""
-    folded = assign_folds(train, k).checkpoint(eager=True)
+    folded = materialise(assign_folds(train, k))
     lams = penalty_path(lambda_max(train, predictors, label))
     sums = (folded.groupBy("fold")
             .agg(F.count(F.lit(1)).alias("n"),

@@ -25,7 +25,7 @@ from tidewatch.operators.features import forward_return
 from tidewatch.operators.labels import in_excluded_era
 from tidewatch.plans import study
 from tidewatch.plans.design import panel_with_flags
-from tidewatch.plans.master import core_panel
+from tidewatch.plans.master import labelled_core
 from tidewatch.session import materialise, saved, work_root
 from tidewatch.sources import models as store
 from tidewatch.sources.tables import read_table
@@ -53,13 +53,15 @@ def run_designs(spark: SparkSession, root: str, runs: DataFrame):
 
     Runs with the same crisis definition, credit choice and sample share a variant, so their
     rows are stored once."""
-    core = materialise(core_panel(spark, root))
+    grid = runs.collect()                          # a handful of rows
+    core = materialise(labelled_core(spark, root, {r["target"] for r in grid}))
     variants, parts, specs = {}, [], {}
-    for r in runs.collect():                       # the fitted grid: a handful of rows
+    for r in grid:
         train = r["sample"] == "train1990"
         key = (r["target"], r["credit"] == "tot", train)
         if key not in variants:
-            design, preds = master.build_design(core, r["target"], key[1], master.PREDICTION_DROPS if train else ())
+            preds = master.spec_predictors(key[1], master.PREDICTION_DROPS if train else ())
+            design, preds = master.scaled_design(master.staying_rows(core, r["target"], preds), preds)
             if train:
                 design = design.where(F.col("split") == "train")
             design = materialise(_numbered(design).select(

@@ -11,7 +11,7 @@ vintage, ties to the largest release id. Merging is a maximum over
 
 Storage is Parquet partitioned by ``year``. A merge reads only the partitions
 its batch touches (partition pruning), resolves them against the batch,
-checkpoints the result (cutting the lineage back to the files it replaces) and
+writes the result aside (cutting the lineage back to the files it replaces) and
 writes it with dynamic partition overwrite, so untouched years are never
 rewritten. Invalid rows are appended to a quarantine table beside it.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tidewatch.operators.panel import (
     PANEL_VALUE_COLUMNS, clean_releases, latest_vintage, quarantine_reason,
 )
-from tidewatch.session import checkpoint_root
+from tidewatch.session import materialise
 from tidewatch.sources.releases import quarantine_rows
 from tidewatch.sources.schemas import MACRO_RELEASES
 
@@ -62,7 +62,6 @@ class PanelTable:
 
     def merge(self, raw_batch: DataFrame) -> None:
         """Merge a batch of raw releases (any mix of valid and invalid rows)."""
-        checkpoint_root(self.spark)
         bad = quarantine_rows(raw_batch)
         bad.write.mode("append").parquet(self.quarantine)
         incoming = latest_vintage(clean_releases(raw_batch)).select(*PANEL_COLUMNS)
@@ -70,14 +69,14 @@ class PanelTable:
 
     def merge_panel_rows(self, incoming: DataFrame) -> None:
         """Merge rows already in panel form (one or more per key)."""
-        incoming = incoming.checkpoint(eager=True)
+        incoming = materialise(incoming)
         touched = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
         if not touched:
             return
         stored = self.read().where(F.col(PARTITION).isin(touched))
         merged = (latest_vintage(stored.unionByName(incoming)).select(*PANEL_COLUMNS)
                   .repartition(F.col(PARTITION)))
-        merged = merged.checkpoint(eager=True)
+        merged = materialise(merged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
 
