@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tidewatch.functions.ranks import exact_quantiles
 from tidewatch.operators import evaluation, glm, master, posterior, scoring
 from tidewatch.plans import baselines
-from tidewatch.plans.master import core_panel
-from tidewatch.session import checkpoint_root, saved
+from tidewatch.plans.master import labelled_core
+from tidewatch.session import materialise, saved
 from tidewatch.sources.tables import read_table
 
 SAMPLE = "train1990"
@@ -30,18 +30,18 @@ HORIZON = 2020
 
 def prediction_design(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """Scaled study design with a ``features`` array [1, predictors...],
-    checkpointed so that iterative fits re-read it cheaply."""
-    checkpoint_root(spark)
-    design, preds = master.build_design(core_panel(spark, root), "joint", True,
-                                        master.PREDICTION_DROPS, CUTOFF)
+    written once so that iterative fits re-read it cheaply."""
+    preds = master.spec_predictors(True, master.PREDICTION_DROPS)
+    rows = materialise(master.staying_rows(labelled_core(spark, root, {"joint"}), "joint", preds, CUTOFF))
+    design, preds = master.scaled_design(rows, preds)
     design = design.withColumn("features", F.array(F.lit(1.0), *[F.col(p) for p in preds]))
-    return design.checkpoint(eager=True), preds
+    return materialise(design), preds
 
 
 def static_fits(design: DataFrame, preds: list[str]) -> dict:
     """Plain logit and the LASSO at the cross-validated penalty, both on the
     training rows; coefficients on the design's (z) scale with true intercepts."""
-    train = design.where(F.col("split") == "train").checkpoint(eager=True)
+    train = materialise(design.where(F.col("split") == "train"))
     p = len(preds) + 1
     logit = glm.fit_logit(train, p, label="crisis")
     lams, dev, _ = baselines.cross_validate_lasso(train, predictors=preds, label="crisis")
