@@ -198,6 +198,16 @@ def test_personal_data_is_found_and_masked(spark):
     assert clean[2]["text"] is None and clean[3]["text"] == "" and clean[1]["base"] == "x"
 
 
+def test_spreading_proposals_searches_each_text_once(spark):
+    # Made-up texts with made-up numbers.
+    rows = spark.createDataFrame([(1, "call (555) 010-0199 or 555-010-0142"), (2, "nothing here"), (3, None)], "id long, text string")
+    spread = personal_data.one_per_proposal(personal_data.with_proposals(rows), "id")
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == len(personal_data.RULES) + len(personal_data.PROPOSALS)
+    found = {(r["id"], r["p"]["hit"]) for r in spread.collect()}
+    assert {(1, "(555) 010-0199"), (1, "555-010-0142")} <= found and {i for i, _ in found} == {1}
+
+
 def test_unusual_forms_are_found_and_look_alikes_left(spark):
     # Made-up addresses and numbers, in words and forms that the trees were not shown.
     unusual = {"write to jo.doe [at] mail-host [dot] info today": "jo.doe [at] mail-host [dot] info", "call me: (212) 555-0188 ok": "(212) 555-0188",

@@ -196,10 +196,17 @@ def labelled_examples() -> list[tuple[str, str, bool]]:
     return rows
 
 
+def one_per_proposal(found: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and one proposal, ``p``, in each row."""
+    # Rows without proposals are dropped afterwards. A plain explode has Spark test for them first, in a filter
+    # that repeats the whole search many times over.
+    return found.select(*columns, F.explode_outer("proposals").alias("p")).where("p IS NOT NULL")
+
+
 def learn_judge(spark: SparkSession) -> ProposalJudge:
     """Fit the trees on the proposals in the labelled examples. Parts of a value are no personal data."""
     examples = spark.createDataFrame(labelled_examples(), "text string, value string, label boolean")
-    rows = with_proposals(examples).select("value", "label", F.explode("proposals").alias("p"))
+    rows = one_per_proposal(with_proposals(examples), "value", "label")
     features = _features(F.col("p"))
     rows = rows.select((F.col("label") & (F.col("p.hit") == F.col("value"))).cast("double").alias("label"),
                        *[c.alias(n) for n, c in features.items()], (F.crc32(F.col("value").cast("binary")) % 4 == 0).alias("apart"))
