@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tidewatch.llm import language_model, word_contexts, words
+from tidewatch.llm import language_model, mixing, word_contexts, words
 
 
 def test_codes_can_be_told_apart():
@@ -17,6 +17,15 @@ def test_codes_can_be_told_apart():
     assert codes.length[:-2] @ n <= (np.log2(n.sum() / n) + 1.1) @ n
 
 
+def test_tables_are_sent_in_small_parts():
+    counts = np.arange(64 * 1000, dtype=np.int32).reshape(64, 1000)
+    counts[5] = 0
+    sent = list(mixing.table_parts(counts))
+    assert max(batch.nbytes for batch in sent) < 2 * counts[0].nbytes
+    found = {batch["part"][0].as_py(): np.frombuffer(batch["counts"][0].as_buffer(), np.int32) for batch in sent}
+    assert sorted(found) == [k for k in range(64) if k != 5] and all((counts[k] == found[k]).all() for k in found)
+
+
 def test_a_text_scores_alike_whatever_stands_beside_it():
     # Made-up texts, one of them long enough for the mixer to learn from it.
     rng = np.random.default_rng(5)

@@ -102,6 +102,13 @@ def fit_mixer(rows: DataFrame, gates: int, predictors: int,
     return Mixer(np.ascontiguousarray(weights), np.ascontiguousarray(refined))
 
 
+def table_parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of a table that aren't all 0, one by one, so that no task holds its table several times over."""
+    for k, values in enumerate(counts):
+        if values.any():
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([values.tobytes()], pa.binary())], ["part", "counts"])
+
+
 def sum_tables(rows: DataFrame, shape: tuple[int, ...], count: Callable[[Iterator[pa.RecordBatch], np.ndarray], None]) -> np.ndarray:
     """Let every task ``count`` its rows into a table of a fixed shape, and add up the tables."""
     size = int(np.prod(shape))
@@ -110,9 +117,7 @@ def sum_tables(rows: DataFrame, shape: tuple[int, ...], count: Callable[[Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int32)
         count(batches, counts)
-        parts = counts.reshape(-1, part)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[k].tobytes() for k in used], pa.binary())], ["part", "counts"])
+        yield from table_parts(counts.reshape(-1, part))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}

@@ -123,10 +123,10 @@ def learn_contexts(texts: DataFrame, codes: Codes) -> ContextModel:
 
     def count(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:
         for tokens in _token_blocks(batches, sent_codes.value):
-            for part in _slices(len(tokens.symbol), 1 << 18):
+            for part in _slices(len(tokens.symbol), 1 << 15):
                 _, value, slots = _bits(tokens, sent_codes.value, part)
                 for k, slot in enumerate(slots):
-                    counts[k] += np.bincount(slot * 2 + value, minlength=2 * SLOTS).astype(np.int32)
+                    np.add.at(counts[k], slot * 2 + value, np.int32(1))
 
     counts = M.sum_tables(texts.select("text"), (PREDICTORS, 2 * SLOTS), count).reshape(PREDICTORS, SLOTS, 2)
     sent = context.broadcast(counts)
