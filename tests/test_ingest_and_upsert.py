@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,33 @@ def test_late_older_vintage_never_overwrites_and_replay_is_harmless(spark):
     assert reasons == {4: "year_missing", 5: "iso_blank"}
 
 
+def test_a_merge_stores_only_its_batch_beside_the_table(spark):
+    aside = lambda: set(Path(work_root(spark, "intermediate")).parent.glob("*"))
+    table = PanelTable(spark, f"{work_root(spark, 'upsert_test')}/panel")
+    table.merge_panel_rows(build_panel(spark.createDataFrame(
+        [_release(i, f"E{i}", 1950 + i % 2, 10, 11, 2.0) for i in range(20)], MACRO_RELEASES)))
+    before = aside()
+    table.merge_panel_rows(build_panel(spark.createDataFrame(
+        [_release(i, f"E{i}", 1950 + i % 2, 12, 13, 3.0) for i in (4, 5)], MACRO_RELEASES)))
+    assert sum(spark.read.parquet(str(folder)).count() for folder in aside() - before) == 2
+    assert {r["release_id"]: r["gdp"] for r in table.read().collect()} == {i: 3.0 if i in (4, 5) else 2.0 for i in range(20)}
+
+
+def test_merging_empty_repeated_and_incomplete_rows(spark):
+    table = PanelTable(spark, f"{work_root(spark, 'upsert_test')}/panel")
+    panel = lambda *rows: spark.createDataFrame([*rows], MACRO_RELEASES).select(*PANEL_COLUMNS)
+    rows = panel(_release(1, "AA", 1950, 10, 11, 2.0), _release(2, None, 1950, 10, 11, 4.0), _release(3, "AA", None, 10, 11, 5.0))
+    table.merge_panel_rows(rows.where("false"))
+    assert table.read().count() == 0
+    for _ in range(2):
+        table.merge_panel_rows(rows.unionByName(rows))
+        table.merge_panel_rows(rows.where("false"))
+    assert {(r["iso"], r["year"], r["gdp"]) for r in table.read().collect()} == {("AA", 1950, 2.0), (None, 1950, 4.0), ("AA", None, 5.0)}
+    assert table.read().count() == 3
+    table.merge_panel_rows(panel(_release(4, "BB", None, 10, 11, None)))
+    assert {(r["iso"], r["year"]) for r in table.read().collect()} == {("AA", 1950), (None, 1950), ("BB", None)}
+
+
 def test_stream_survives_a_restart(spark, tmp_path):
     run = work_root(spark, "stream_test")
     rows = [_release(i, f"E{i % 3}", 1900 + i % 5, i % 7, i, float(i)) for i in range(1, 41)]

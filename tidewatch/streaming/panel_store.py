stream_panel_releases: merge a batch without a copy of the panel aside

Symptom: each batch of releases wrote the merged panel twice and read it back in between, so the stream read and stored far more rows than its batches hold.
Evidence: on 90,301 releases, 236,523 of 695,161 rows written were such copies. Each merge also dealt its rows out twice, by economy-year and again by year, and read the batch once more to list its years.
Fix: rows are dealt by year once, resolved there and written over the stored years, which Spark replaces only after all new files are written. The years are noted while the batch is saved. upsert_panel_releases uses the same merge.
Effect: at 1 GB of input CPU 2498 -> 2083 s, shuffle 7.89 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 15.30 -> 12.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 16849 -> 12510 s, shuffle 47.81 -> 30.77 GB, spill 0.62 -> 0.04 GB, read 90.75 -> 76.59 GB, longest task 367 -> 286 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 2016 -> 1798 s, shuffle 6.78 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 14.43 -> 11.98 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -10,15 +10,16 @@ vintage, ties to the largest release id. Merging is a maximum over
   by one in day order gives.
 
 Storage is Parquet partitioned by ``year``. A merge reads only the partitions
-its batch touches (partition pruning), resolves them against the batch,
-writes the result aside (cutting the lineage back to the files it replaces) and
-writes it with dynamic partition overwrite, so untouched years are never
-rewritten. Invalid rows are appended to a quarantine table beside it.
+its batch touches (partition pruning), resolves them against the batch and
+writes the result with dynamic partition overwrite, so untouched years are never
+rewritten. That puts the new files in place once all of them are written, so the
+stored rows are read straight from the files that they replace. Invalid rows are
+appended to a quarantine table beside it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,15 +70,15 @@ class PanelTable:
 
     def merge_panel_rows(self, incoming: DataFrame) -> None:
         """Merge rows already in panel form (one or more per key)."""
-        incoming = materialise(incoming)
-        touched = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
-        if not touched:
+        seen = Observation()
+        incoming = materialise(incoming.observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION).alias("touched")))
+        if not seen.get["rows"]:
             return
-        stored = self.read().where(F.col(PARTITION).isin(touched))
-        merged = (latest_vintage(stored.unionByName(incoming)).select(*PANEL_COLUMNS)
-                  .repartition(F.col(PARTITION)))
-        merged = materialise(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stored = self.read().where(F.col(PARTITION).isin(seen.get["touched"]))
+        # Dealt by partition before they are resolved, the rows need no second exchange for the files.
+        merged = latest_vintage(stored.unionByName(incoming).repartition(PARTITION), keys=(PARTITION, "iso"))
+        (merged.select(*PANEL_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
 
 
