@@ -16,6 +16,7 @@ from tidewatch.operators.chronology import clean_bank_crises, crisis_flags
 from tidewatch.operators.master import build_master
 from tidewatch.operators.panel import build_panel
 from tidewatch.session import materialise
+from tidewatch.sources.schemas import BANK_CRISES, MACRO_RELEASES
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.master_store import MasterTable
 
@@ -58,6 +59,26 @@ def test_a_batch_writes_only_the_economies_it_changes(spark, tmp_path):
     assert spark.read.parquet(*[str(f) for f in written - before]).select("iso").distinct().count() == 1
 
 
+def test_a_batch_reads_the_stored_table_once(spark, tmp_path, monkeypatch):
+    # Made-up releases: a late copy, an outdated one, one with the same vintage and a larger id, a new year and a missing year.
+    columns = ["release_id", "iso", "year", "vintage", "gdp"]
+    released = lambda *rows: spark.createDataFrame([*rows], columns).select(
+        *[(F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in MACRO_RELEASES])
+    bank = materialise(spark.createDataFrame([("AA", 1951, 1, 0)], BANK_CRISES))
+    table = MasterTable(spark, str(tmp_path / "master"), bank, buckets=2)
+    table.create(released(*[(i, iso, 1950 + i % 3, "2020-01-01", 1.0) for i, iso in enumerate(["AA"] * 3 + ["BB"] * 3)]))
+    reads, current = [], MasterTable._current
+    monkeypatch.setattr(MasterTable, "_current", lambda self, stored: reads.append(1) or current(self, stored))
+    batch = released((0, "aa ", 1950, "2020-01-01", 1.0), (0, "AA", 1950, "2020-01-01", 1.0), (7, "BB", 1950, "2019-01-01", 9.0),
+                     (8, "AA", 1951, "2020-01-01", 5.0), (9, "AA", 1960, "2020-01-01", 6.0), (10, "BB", None, "2021-01-01", 7.0))
+    assert table.apply(batch) == 1 and len(reads) == 1
+    assert table.apply(batch) == 0 and table.apply(batch.where("false")) == 0
+    stored = current(table, spark.read.parquet(table.path)).select("iso", "year", "release_id", "gdp", "joint", "batch").collect()
+    assert {tuple(r) for r in stored} == {("AA", 1950, 0, 1.0, None, 1), ("AA", 1951, 8, 5.0, 1, 1), ("AA", 1952, 2, 1.0, None, 1),
+                                          ("AA", 1960, 9, 6.0, None, 1), ("BB", 1950, 3, 1.0, None, 0), ("BB", 1951, 4, 1.0, None, 0),
+                                          ("BB", 1952, 5, 1.0, None, 0)}
+
+
 def test_fit_and_penalty_of_each_row(spark, monkeypatch):
     monkeypatch.setattr(draw_likelihood, "BLOCK", 3)
     rng = np.random.default_rng(8)

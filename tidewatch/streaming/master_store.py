@@ -48,6 +48,13 @@ class MasterTable:
         return stored.join(F.broadcast(newest), "iso", "left").where(
             F.col("batch") == F.coalesce("_newest", F.lit(0))).drop("_newest")
 
+    def _last_batch(self) -> int:
+        """The number of the newest folder, by the names of the folders alone."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = [f.getPath().getName() for f in files]
+        return max(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+
     def create(self, raw: DataFrame) -> None:
         """Build the table from all of ``raw``. There must be none yet."""
         self._write(latest_vintage(clean_releases(raw)), self.bank, 0)
@@ -55,20 +62,20 @@ class MasterTable:
     def apply(self, raw: DataFrame) -> int:
         """Apply a batch of releases; return the number of economies that it changed."""
         incoming = materialise(latest_vintage(clean_releases(raw)).withColumn("bucket", self._bucket()))
-        table = self.spark.read.parquet(self.path)
         buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]            # at most ``self.buckets``
         of = lambda rows, economies: rows.join(F.broadcast(economies), "iso", "left_semi")
-        stored = table.where(F.col("bucket").isin(buckets))
-        known = self._current(of(stored, incoming.select("iso").distinct())).select(
-            "iso", "year", F.struct("vintage", "release_id").alias("_known"))
-        newer = materialise(incoming.join(known, ["iso", "year"], "left").where(
-            F.col("_known").isNull() | (F.struct("vintage", "release_id") > F.col("_known"))).select(*PANEL_COLUMNS))
-        changed = materialise(newer.select("iso").distinct())
+        stored = self.spark.read.parquet(self.path).where(F.col("bucket").isin(buckets))
+        known = self._current(of(stored, incoming.select("iso").distinct()))
+        # The table is read once, for the comparison and for the rows to write. A stored release stays if it comes again.
+        marked = lambda rows, known: rows.select(*PANEL_COLUMNS, F.lit(known).alias("_known"))
+        panel = materialise(latest_vintage(
+            marked(known, True).unionByName(marked(incoming, False)),
+            order=("vintage", "release_id", "_known"), values=[*PANEL_VALUE_COLUMNS, "_known"]))
+        changed = materialise(panel.where(~F.col("_known")).select("iso").distinct())
         count = changed.count()
         if count:
-            panel = self._current(of(stored, changed)).select(*PANEL_COLUMNS).unionByName(newer)
             bank = self.bank.join(F.broadcast(changed), F.col("iso3") == F.col("iso"), "left_semi")
-            self._write(latest_vintage(panel), bank, table.agg(F.max("batch")).first()[0] + 1)
+            self._write(of(panel, changed).select(*PANEL_COLUMNS), bank, self._last_batch() + 1)
         return count
 
     def read(self) -> DataFrame:
