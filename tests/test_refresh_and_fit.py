@@ -15,8 +15,9 @@ from tidewatch.operators import draw_likelihood
 from tidewatch.operators.chronology import clean_bank_crises, crisis_flags
 from tidewatch.operators.master import build_master
 from tidewatch.operators.panel import build_panel
+from tidewatch.plans import tvp
 from tidewatch.session import materialise
-from tidewatch.sources.schemas import BANK_CRISES, MACRO_RELEASES
+from tidewatch.sources.schemas import BANK_CRISES, BETA_DRAWS, MACRO_RELEASES
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.master_store import MasterTable
 
@@ -99,3 +100,20 @@ def test_fit_and_penalty_of_each_row(spark, monkeypatch):
     total = draw_likelihood.predictive_accuracy(fits).first()
     assert total["rows"] == 15 and np.isclose(total["elpd"], gain.sum()) and np.isclose(total["effective_parameters"], expected.penalty.sum())
     assert np.isclose(total["std_error"], math.sqrt(15 * gain.var(ddof=1)))
+
+
+def test_saved_draws_are_read_once_and_all_count(spark, monkeypatch):
+    root = os.path.join(data_dir(), "sf0.001")
+    runs = read_table(spark, root, "model_runs").orderBy("run_id").limit(1)
+    run = runs.first()["run_id"]
+    saved = read_table(spark, root, "beta_draws").where(F.col("run_id") == run)
+    # Made-up draws without a period (one comes twice) and of a period that the run does not have.
+    odd = spark.createDataFrame([(run, "intercept", t, 99, d, 1.0) for t, d in ((None, 1), (None, 1), (9999, 2))], BETA_DRAWS)
+    beta = materialise(saved.unionByName(odd))
+    monkeypatch.setattr(tvp, "_runs", lambda *_: runs)
+    monkeypatch.setattr(tvp, "read_table", lambda spark, root, name: beta)
+    result = tvp.compare_run_fit(spark, root)
+    found = result.collect()
+    assert [r["draws"] for r in found] == [saved.select("chain", "draw").distinct().count() + 2]
+    assert math.isfinite(found[0]["elpd"])
+    assert not set(result.inputFiles()) & set(beta.inputFiles())        # all else comes from what is stored per draw

@@ -131,15 +131,16 @@ def compare_run_fit(spark: SparkSession, root: str) -> DataFrame:
     names = F.broadcast(spark.createDataFrame([(s.run_id, s.variant, s.names) for s in specs.values()],
                                               "run_id long, variant int, names array<string>"))
     beta = read_table(spark, root, "beta_draws")
-    numbers = beta.select("run_id", "chain", "draw").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("draws"))
+    # Draws of periods outside a run's calendar meet no rows, but count as draws, so that one pass serves both.
+    value = F.map_from_entries(F.collect_list(F.struct("varname", "value")))
     draws = materialise(
-        beta.groupBy("run_id", "time_id", "chain", "draw")
-        .agg(F.map_from_entries(F.collect_list(F.struct("varname", "value"))).alias("value"))
-        .join(F.broadcast(posterior.period_years(runs)), ["run_id", "time_id"]).join(names, "run_id")
+        beta.groupBy("run_id", "time_id", "chain", "draw").agg(F.when(F.col("time_id").isNotNull(), value).alias("value"))
+        .join(F.broadcast(posterior.period_years(runs)), ["run_id", "time_id"], "left").join(names, "run_id")
         .select("run_id", "year", "chain", "draw", F.transform(
             "names", lambda n: F.coalesce(F.try_element_at("value", n), F.lit(0.0))).alias("beta")))
+    numbers = draws.select("run_id", "chain", "draw").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("draws"))
     rows = design.join(names, "variant").select("run_id", "iso", "year", "label", "features")
-    found = predictive_accuracy(pointwise_fit(rows, draws))
+    found = predictive_accuracy(pointwise_fit(rows, draws.where("year IS NOT NULL")))
     return (found.join(numbers.where(F.col("draws") >= 2), "run_id").join(F.broadcast(runs.select("run_id", "run_key")), "run_id")
             .select("run_id", "run_key", "rows", "draws", "elpd", "effective_parameters", "std_error"))
 
